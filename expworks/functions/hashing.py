@@ -1,0 +1,62 @@
+"""32-bit MurmurHash3 (x86 variant) of UTF-8 text, for hashed term features.
+
+This is the hash Spark ML's HashingTF applies to terms (seed 42), so a term's
+bucket computed here equals the index HashingTF gives it.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from expworks.functions.shipping import ship_by_value
+
+_C1, _C2, _MASK = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3_x86_32 of the bytes."""
+    h = seed & _MASK
+    n = len(data)
+    body = n - n % 4
+    for i in range(0, body, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (_rotl((k * _C1) & _MASK, 15) * _C2) & _MASK
+        h = (_rotl(h ^ k, 13) * 5 + 0xE6546B64) & _MASK
+    k = 0
+    tail = data[body:]
+    for j, b in enumerate(tail):
+        k |= b << (8 * j)
+    if tail:
+        k = (_rotl((k * _C1) & _MASK, 15) * _C2) & _MASK
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket(term: Column, num_buckets: int, seed: int = 42) -> Column:
+    """Non-negative bucket of each term: murmur3(utf8(term), seed) mod num_buckets.
+
+    Hashing runs per Arrow batch on the distinct terms of the batch only.
+    """
+
+    @F.pandas_udf("int")
+    def bucket(terms: pd.Series) -> pd.Series:
+        uniq = terms.dropna().unique()
+        table = {t: murmur3_32(t.encode("utf-8"), seed) % num_buckets for t in uniq}
+        return terms.map(table).astype("Int32")
+
+    return bucket(term)
+
+
+ship_by_value(__name__)

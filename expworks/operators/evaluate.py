@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from expworks.functions.shipping import ship_by_value
+
 REPORT_SCHEMA = "name string, value double"
 
 
@@ -168,3 +170,6 @@ def silhouette(df: DataFrame, features: str, cluster: str, max_clusters: int = 1
 
     per_row = data.mapInPandas(score, schema=T.StructType([T.StructField("s", T.DoubleType())]))
     return per_row.agg(F.avg("s").alias("value")).select(F.lit("silhouette").alias("name"), "value")
+
+
+ship_by_value(__name__)
