@@ -164,3 +164,21 @@ def hot_position(vec: Column) -> Column:
 
     pos = F.array_position(vector_to_array(vec), F.lit(1.0))
     return F.when(pos > 0, (pos - 1).cast("int"))
+
+
+class ReviewTextCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Stage form of the review text cleaning (see expworks.functions.text.clean_text)."""
+
+    inputCol = Param(Params._dummy(), "inputCol", "raw text column", typeConverter=TypeConverters.toString)
+    outputCol = Param(Params._dummy(), "outputCol", "cleaned text column", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, inputCol: str = "review", outputCol: str = "review_clean"):
+        super().__init__()
+        self._setDefault(inputCol="review", outputCol="review_clean")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        from expworks.functions.text import clean_text
+
+        return dataset.withColumn(self.getOrDefault(self.outputCol), clean_text(F.col(self.getOrDefault(self.inputCol))))

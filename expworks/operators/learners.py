@@ -4,7 +4,7 @@ vectors of the input tables, and extraction of class-1 scores."""
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -143,3 +143,30 @@ class FeatureCompactorModel:
         udf = F.udf(compact, VectorUDT(), useArrow=True)
         p = self.params
         return df.withColumn(p.output_col, udf(F.col(p.indices_col), F.col(p.values_col)))
+
+
+class FeatureCompactorStage(Estimator):
+    """Pipeline stage form of FeatureCompactor, for preprocessor lists."""
+
+    indicesCol = Param(Params._dummy(), "indicesCol", "1-based feature indices", TypeConverters.toString)
+    valuesCol = Param(Params._dummy(), "valuesCol", "feature values", TypeConverters.toString)
+    outputCol = Param(Params._dummy(), "outputCol", "output vector column", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, *, indicesCol: str = "feat_idx", valuesCol: str = "feat_val", outputCol: str = "compact"):
+        super().__init__()
+        self._setDefault(indicesCol="feat_idx", valuesCol="feat_val", outputCol="compact")
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> "CompactedFeatures":
+        g = self.getOrDefault
+        return CompactedFeatures(FeatureCompactor(g(self.indicesCol), g(self.valuesCol), g(self.outputCol)).fit(dataset))
+
+
+class CompactedFeatures(Model):
+    def __init__(self, fitted: FeatureCompactorModel | None = None):
+        super().__init__()
+        self.fitted = fitted
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.fitted.transform(dataset)
