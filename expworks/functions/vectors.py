@@ -25,4 +25,22 @@ def sparse_vector(size: int, indices: Column, values: Column, one_based: bool =
     return F.udf(build, VectorUDT(), useArrow=True)(indices, values)
 
 
+
+def vector_stats(vec: Column) -> Column:
+    """struct(nnz int, value_sum double) of a vector, read without densifying it."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("nnz", T.IntegerType()), T.StructField("value_sum", T.DoubleType())])
+
+    def stats(v):
+        if v is None:
+            return None
+        if hasattr(v, "indices"):
+            return (int(len(v.indices)), float(sum(v.values)))
+        arr = v.toArray()
+        return (int((arr != 0).sum()), float(arr.sum()))
+
+    return F.udf(stats, schema, useArrow=True)(vec)
+
+
 ship_by_value(__name__)

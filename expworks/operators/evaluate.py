@@ -34,21 +34,26 @@ def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "pre
     ).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def per_class_scores(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Support, predicted count, precision, recall and F1 of every class that occurs
-    as a label or a prediction."""
+def _class_counts(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """(cls, support, predicted, tp) for every class that occurs as a label or a prediction."""
     conf = confusion_counts(df, label, prediction)
     by_label = conf.groupBy(F.col("label").alias("cls")).agg(
         F.sum("n_rows").alias("support"),
         F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n_rows")).otherwise(0)).alias("tp"),
     )
     by_pred = conf.groupBy(F.col("prediction").alias("cls")).agg(F.sum("n_rows").alias("predicted"))
-    j = by_label.join(by_pred, "cls", "full_outer").select(
+    return by_label.join(by_pred, "cls", "full_outer").select(
         "cls",
         F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
         F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted"),
         F.coalesce("tp", F.lit(0)).cast("bigint").alias("tp"),
     )
+
+
+def per_class_scores(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Support, predicted count, precision, recall and F1 of every class that occurs
+    as a label or a prediction."""
+    j = _class_counts(df, label, prediction)
     return j.select(
         "cls", "support", "predicted",
         F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0).alias("precision"),
@@ -63,14 +68,14 @@ def multiclass_scores(df: DataFrame, label: str = "label", prediction: str = "pr
 
     An empty input gives 0.0 for both.
     """
-    pc = per_class_scores(df, label, prediction)
-    pc = pc.withColumn("tp", F.col("recall") * F.col("support"))
+    pc = _class_counts(df, label, prediction)
+    f1_c = F.when(F.col("support") > 0, 2.0 * F.col("tp") / (F.col("support") + F.col("predicted"))).otherwise(0.0)
     totals = pc.agg(
         F.sum("support").alias("n"),
-        F.sum(F.col("support") * F.col("f1")).alias("f1_num"),
+        F.sum(F.col("support") * f1_c).alias("f1_num"),
         F.sum("tp").alias("correct"),
     )
-    n = F.col("n")
+    n = F.coalesce(F.col("n"), F.lit(0))
     return totals.select(
         _stack([
             ("f1", F.when(n > 0, F.col("f1_num") / n).otherwise(0.0)),
