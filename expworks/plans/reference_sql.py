@@ -1,0 +1,112 @@
+"""DuckDB SQL stating the results of the deterministic jobs, over views named like
+the input tables. Tests compare each job with its statement."""
+
+from expworks.sources.tables import SEIZURE_FEATURES
+
+# Keyed 80/20 split of the collision events (seed 42).
+SPLIT_KEYED_SQL = """
+SELECT event_id,
+       CASE WHEN ('0x' || substr(md5('42:' || event_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 < 0.8
+            THEN 'train' ELSE 'test' END AS part,
+       ('0x' || substr(md5('42:' || event_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS u
+FROM collider_events
+"""
+
+# Without a splitter both parts are the whole table.
+SPLIT_NONE_SQL = """
+SELECT 'train' AS part, count(*) AS n_rows FROM eeg_segments
+UNION ALL SELECT 'test', count(*) FROM eeg_segments
+"""
+
+# Category indexes of drug_name and condition: frequency descending, ties by value; null last.
+INDEX_DRUG_CATEGORIES_SQL = """
+WITH stacked AS (
+  SELECT 'drug_name' AS column_name, drug_name AS value FROM drug_reviews
+  UNION ALL SELECT 'condition', condition FROM drug_reviews
+), counts AS (
+  SELECT column_name, value, count(*) AS n_rows FROM stacked GROUP BY ALL
+), seen AS (
+  SELECT column_name, value, n_rows,
+         (row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value) - 1)::INTEGER AS idx
+  FROM counts WHERE value IS NOT NULL
+)
+SELECT * FROM seen
+UNION ALL
+SELECT c.column_name, NULL, coalesce((SELECT n_rows FROM counts k WHERE k.column_name = c.column_name
+                                      AND k.value IS NULL), 0),
+       count(*)::INTEGER
+FROM seen c GROUP BY c.column_name
+"""
+
+# Rows per useful_count bucket among favourable reviews.
+STAGE_CHAIN_BUCKET_SQL = """
+SELECT CASE WHEN useful_count < 0 THEN 0.0 WHEN useful_count < 5 THEN 1.0 WHEN useful_count < 20 THEN 2.0
+            WHEN useful_count < 100 THEN 3.0 ELSE 4.0 END AS bucket,
+       count(*) AS n_rows
+FROM drug_reviews WHERE rating >= 7 GROUP BY 1
+"""
+
+# Rows kept and NaN cells of the skip and keep null policies.
+ASSEMBLE_NULL_POLICY_SQL = """
+SELECT 'skip' AS policy, count(*) FILTER (WHERE condition IS NOT NULL) AS rows_out, 0::BIGINT AS nan_cells
+FROM drug_reviews
+UNION ALL
+SELECT 'keep', count(*), count(*) FILTER (WHERE condition IS NULL) FROM drug_reviews
+"""
+
+# Summary of the numbered feature vector of every reading row.
+ASSEMBLE_NUMBERED_SQL = """
+SELECT segment_id, y::DOUBLE AS label, 178 AS n, x1::DOUBLE AS f0, x10::DOUBLE AS f9, x178::DOUBLE AS f177,
+       ({total})::DOUBLE AS total
+FROM eeg_segments
+""".format(total=" + ".join(SEIZURE_FEATURES))
+
+RENAME_COLUMN_SQL = "SELECT segment_id, x1, y AS label FROM eeg_segments"
+
+# Per document: vector size, stored entries, total count and smallest word id.
+BAG_OF_WORDS_VECTORS_SQL = """
+WITH pairs AS (SELECT DISTINCT doc_id, word_id, cnt FROM word_triples)
+SELECT doc_id, 20000 AS size, count(*)::INTEGER AS nnz, sum(cnt)::BIGINT AS total, min(word_id) AS first_word
+FROM pairs GROUP BY doc_id
+"""
+
+# Documents and occurrences of every vocabulary word.
+WORD_DOCUMENT_FREQUENCY_SQL = """
+WITH pairs AS (SELECT DISTINCT doc_id, word_id, cnt FROM word_triples),
+     d AS (SELECT count(DISTINCT doc_id) AS n FROM pairs),
+     w AS (SELECT word_id, count(*) AS n_docs, sum(cnt) AS occurrences FROM pairs GROUP BY word_id)
+SELECT v.word_id, v.word, coalesce(w.n_docs, 0) AS n_docs, coalesce(w.occurrences, 0)::BIGINT AS occurrences,
+       coalesce(w.n_docs, 0)::DOUBLE / d.n AS df_share
+FROM vocabulary v LEFT JOIN w USING (word_id), d
+"""
+
+# Reviews and mean rating per month of the review date.
+REVIEW_DATES_BY_MONTH_SQL = """
+WITH r AS (SELECT DISTINCT ON (review_id) review_id, rating, review_date FROM drug_reviews),
+     p AS (SELECT rating, try_strptime(lower(trim(review_date)), '%B %-d, %Y')::DATE AS d FROM r)
+SELECT date_trunc('month', d)::DATE AS month, count(*) AS n_reviews, avg(rating) AS mean_rating FROM p GROUP BY 1
+"""
+
+# Condition index (fitted on all rows) and keyed part of every review.
+TRANSFORM_ALL_THEN_SPLIT_SQL = """
+WITH counts AS (SELECT condition, count(*) AS n FROM drug_reviews WHERE condition IS NOT NULL GROUP BY 1),
+     idx AS (SELECT condition, (row_number() OVER (ORDER BY n DESC, condition) - 1)::DOUBLE AS i FROM counts),
+     r AS (SELECT DISTINCT ON (review_id) review_id, condition FROM drug_reviews)
+SELECT r.review_id,
+       CASE WHEN ('0x' || substr(md5('42:' || r.review_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 < 0.8
+            THEN 'train' ELSE 'test' END AS part,
+       coalesce(idx.i, (SELECT count(*) FROM counts)::DOUBLE) AS condition_idx
+FROM r LEFT JOIN idx USING (condition)
+"""
+
+# drug_name index fitted on train rows only, applied to every review.
+INDEX_FIT_ON_TRAIN_SQL = """
+WITH t AS (SELECT *, ('0x' || substr(md5('42:' || review_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS u
+           FROM drug_reviews),
+     counts AS (SELECT drug_name, count(*) AS n FROM t WHERE u < 0.8 AND drug_name IS NOT NULL GROUP BY 1),
+     idx AS (SELECT drug_name, (row_number() OVER (ORDER BY n DESC, drug_name) - 1)::DOUBLE AS i FROM counts),
+     r AS (SELECT DISTINCT ON (review_id) review_id, drug_name, u FROM t)
+SELECT r.review_id, CASE WHEN r.u < 0.8 THEN 'train' ELSE 'test' END AS part,
+       coalesce(idx.i, (SELECT count(*) FROM counts)::DOUBLE) AS drug_idx
+FROM r LEFT JOIN idx USING (drug_name)
+"""

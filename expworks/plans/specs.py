@@ -56,7 +56,7 @@ def _is_number(v: Any) -> bool:
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
-def validate_document(text: str) -> list[str]:
+def validate_document(text: str, extra_classes: tuple[str, ...] = ()) -> list[str]:
     """Sorted error codes of one specification document; empty when valid."""
     try:
         doc = json.loads(text)
@@ -149,7 +149,7 @@ def validate_document(text: str) -> list[str]:
             errors.add("bad_shape")
             continue
         name = c["classname"]
-        if name not in OWN_COMPONENTS and ml_class(name) is None:
+        if name not in OWN_COMPONENTS and name not in extra_classes and ml_class(name) is None:
             errors.add("unknown_class")
     return sorted(errors)
 
