@@ -1,0 +1,34 @@
+"""Deterministic jobs equal their DuckDB statements, on the scaled tables and on the
+table copy with nulls, repeated rows and repeated keys."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from expworks.plans import corpus, preparation, reference_sql, reviews, splits
+from tests.duck import duck_rows, same_rows
+
+CASES = [
+    (splits.split_keyed, reference_sql.SPLIT_KEYED_SQL),
+    (splits.split_none, reference_sql.SPLIT_NONE_SQL),
+    (preparation.index_drug_categories, reference_sql.INDEX_DRUG_CATEGORIES_SQL),
+    (preparation.stage_chain_bucket_sql, reference_sql.STAGE_CHAIN_BUCKET_SQL),
+    (preparation.assemble_with_null_policy, reference_sql.ASSEMBLE_NULL_POLICY_SQL),
+    (preparation.assemble_numbered_features, reference_sql.ASSEMBLE_NUMBERED_SQL),
+    (preparation.rename_column_checked, reference_sql.RENAME_COLUMN_SQL),
+    (corpus.bag_of_words_vectors, reference_sql.BAG_OF_WORDS_VECTORS_SQL),
+    (corpus.word_document_frequency, reference_sql.WORD_DOCUMENT_FREQUENCY_SQL),
+    (reviews.review_dates_by_month, reference_sql.REVIEW_DATES_BY_MONTH_SQL),
+    (splits.transform_all_then_split, reference_sql.TRANSFORM_ALL_THEN_SPLIT_SQL),
+    (splits.index_fit_on_train, reference_sql.INDEX_FIT_ON_TRAIN_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, data_root, folder, job, sql):
+    sf = os.path.join(data_root, folder)
+    got = [tuple(r) for r in job(spark, sf).collect()]
+    assert same_rows(got, duck_rows(sf, sql))
