@@ -102,13 +102,23 @@ def drug_review_experiment_as_shipped(spark: SparkSession, data_dir: str) -> Dat
 
 def drug_review_rating_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating predicted from indexed drug and condition plus useful_count by a depth-10
-    tree with enough bins for every category; the run report."""
+    tree with enough bins for every category; the run report.
+
+    Leaves hold at least 2% of the training rows: drug and condition carry little
+    signal about the rating, and smaller leaves fit noise, scoring below the
+    most-common-rating baseline on held-out rows."""
     from pyspark.ml.feature import StringIndexer, VectorAssembler
 
     from expworks.operators.features import ColumnRenamer
 
+    from expworks.functions.keyed import key_unit
+
     reviews = load(spark, data_dir, "drug_reviews")
-    widest = reviews.agg(F.greatest(F.countDistinct("drug_name"), F.countDistinct("condition")).alias("n")).first()["n"]
+    sizes = reviews.agg(
+        F.greatest(F.countDistinct("drug_name"), F.countDistinct("condition")).alias("widest"),
+        F.count_if(key_unit(F.col("review_id"), SEED) < 0.8).alias("train_rows"),
+    ).first()
+    widest, min_leaf = int(sizes["widest"]), max(1, int(0.02 * sizes["train_rows"]))
     out_dir = fresh_dir(spark, "drug_review_rating_tree")
     exp = Experiment(
         reader=reviews,
@@ -119,7 +129,8 @@ def drug_review_rating_tree(spark: SparkSession, data_dir: str) -> DataFrame:
             ColumnRenamer(existingName="rating", newName="label"),
         ],
         splitter=KeyedSplitter("review_id", [0.8, 0.2], SEED),
-        estimators=[DecisionTreeClassifier(maxDepth=10, maxBins=max(32, int(widest) + 2), seed=SEED)],
+        estimators=[DecisionTreeClassifier(maxDepth=10, maxBins=max(32, widest + 2), seed=SEED,
+                                           minInstancesPerNode=min_leaf)],
         evaluators=multiclass_evaluators(),
         report_writer=csv_writer(f"{out_dir}/report"),
         metrics_level="task",
@@ -302,6 +313,9 @@ def postprocess_fit_on_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 # URL experiments
 
 def url_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> RunResult:
+    """Sparse URL vectors (labels mapped to 0/1 by a transformer stage), keyed split on
+    url_id, features re-indexed to those seen in training, linear SVM without
+    standardisation (rare binary tokens would otherwise be inflated)."""
     from pyspark.ml.classification import LinearSVC
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import SQLTransformer
@@ -318,7 +332,7 @@ def url_experiment(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         ],
         splitter=KeyedSplitter("url_id", [0.8, 0.2], SEED),
         preprocessors=[FeatureCompactorStage(outputCol="compact")],
-        estimators=[LinearSVC(maxIter=20, regParam=0.01, featuresCol="compact")],
+        estimators=[LinearSVC(maxIter=20, regParam=0.01, featuresCol="compact", standardization=False)],
         evaluators={
             "auc": BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0),
             "accuracy": MulticlassClassificationEvaluator(metricName="accuracy"),
@@ -346,7 +360,7 @@ def cross_validated_svm(spark: SparkSession, data_dir: str, reg_params=(0.001, 0
         "fold", F.floor(key_unit(F.col("url_id"), SEED) * 3).cast("int"))
     data = FeatureCompactor().fit(data).transform(data).select("compact", "label", "fold").persist()
     try:
-        svm = LinearSVC(maxIter=20, featuresCol="compact")
+        svm = LinearSVC(maxIter=20, featuresCol="compact", standardization=False)
         grid = ParamGridBuilder().addGrid(svm.regParam, list(reg_params)).build()
         cv = CrossValidator(estimator=svm, estimatorParamMaps=grid, foldCol="fold", numFolds=3,
                             evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0),

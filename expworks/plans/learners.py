@@ -55,12 +55,15 @@ def one_vs_rest_svm_seizure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_regression_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out malicious probabilities from regularised logistic regression on sparse URL vectors."""
+    """Held-out malicious probabilities from regularised logistic regression on sparse URL vectors.
+
+    Features are used as given (no standardisation): dividing rare binary token
+    features by their small deviations inflates them and hurts held-out quality."""
     data = url_examples(load(spark, data_dir, "url_vectors"))
     train, test = keyed_train_test(data, "url_id")
     compactor = FeatureCompactor().fit(train)
-    model = LogisticRegression(regParam=0.001, elasticNetParam=0.0, maxIter=50,
-                               featuresCol="compact").fit(compactor.transform(train))
+    model = LogisticRegression(regParam=0.001, elasticNetParam=0.0, maxIter=50, featuresCol="compact",
+                               standardization=False).fit(compactor.transform(train))
     scored = model.transform(compactor.transform(test))
     return scored.select("url_id", "day", "label", class1("probability").alias("p1"))
 
@@ -150,7 +153,10 @@ def mlp_seizure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_regression_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out error of least squares on useful count, review length and one-hot condition."""
+    """Held-out error of least squares on useful count, review length and one-hot condition.
+
+    Coefficients are penalised on the raw feature scale: standardising would inflate
+    the one-hot columns of rare conditions and let them fit noise."""
     rows = load(spark, data_dir, "drug_reviews").dropDuplicates()
     data = rows.withColumn("n_chars", F.char_length(clean_text(F.col("review"))).cast("double")) \
         .withColumn("label", F.col("rating"))
@@ -164,7 +170,7 @@ def linear_regression_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         model = Pipeline(stages=[
             VectorAssembler(inputCols=["useful_count", "n_chars", "condition_vec"], outputCol="features"),
-            LinearRegression(regParam=0.01),
+            LinearRegression(regParam=0.01, standardization=False),
         ]).fit(train)
         scored = model.transform(test).select("label", "prediction")
         scores = {r["name"]: r["value"] for r in regression_scores(scored).collect()}
@@ -210,7 +216,7 @@ def isotonic_margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame
     data = url_examples(load(spark, data_dir, "url_vectors"))
     train, test = keyed_train_test(data, "url_id")
     compactor = FeatureCompactor().fit(train)
-    svm = LinearSVC(maxIter=20, regParam=0.01, featuresCol="compact").fit(compactor.transform(train))
+    svm = LinearSVC(maxIter=20, regParam=0.01, featuresCol="compact", standardization=False).fit(compactor.transform(train))
     margins = svm.transform(compactor.transform(test)).select("url_id", "label", class1("rawPrediction").alias("margin"))
     v = key_unit(F.col("url_id"), 7)
     fit_part, rest = margins.filter(v < 0.5), margins.filter(v >= 0.5)

@@ -158,12 +158,12 @@ def run_experiment(spark: SparkSession, exp: Experiment) -> RunResult:
     results = results.persist(level)
     cached.append(results)
     try:
-        if results.isEmpty():
-            raise ValueError("the experiment produced no result rows (empty test part?)")
-        values = {name: _evaluate(ev, results) for name, ev in exp.evaluators.items()}
         if exp.lazily:
             counts["trainCount"] = float(train.count())
             counts["testCount"] = float(test.count())
+        if counts["testCount"] == 0:
+            raise ValueError("the experiment produced no result rows: the test part is empty")
+        values = {name: _evaluate(ev, results) for name, ev in exp.evaluators.items()}
         values.update({
             "fitTime": fit_ms,
             "transformTime": transform_ms,

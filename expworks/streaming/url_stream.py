@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 URL_SCHEMA = ("url_id bigint, day int, label int, feat_idx array<int>, feat_val array<double>, "
-              "logged_at timestamp")
+              "logged_at timestamp_ntz")
 
 
 def stream_urls(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -15,8 +15,12 @@ def stream_urls(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
 
 
 def late_flag(collection_start: str, allowed_hours: int) -> F.Column:
-    """True when a row was logged more than allowed_hours after the end of its day."""
-    day_end = F.timestamp_add("DAY", F.col("day") + 1, F.to_timestamp(F.lit(collection_start)))
+    """True when a row was logged more than allowed_hours after the end of its day.
+
+    Times are zone-free (timestamp_ntz), so the rule does not depend on the session
+    time zone; day 0 starts at collection_start."""
+    start = F.to_timestamp_ntz(F.lit(collection_start))
+    day_end = F.timestamp_add("DAY", F.col("day") + 1, start)
     return F.col("logged_at") > F.timestamp_add("HOUR", F.lit(allowed_hours), day_end)
 
 
@@ -79,7 +83,7 @@ def url_svm_scorer(spark: SparkSession, train_rows: DataFrame, test_only: bool =
 
     examples = url_examples(train_rows)
     compactor = FeatureCompactor().fit(examples)
-    model = LinearSVC(maxIter=20, regParam=0.01, featuresCol="compact").fit(compactor.transform(examples))
+    model = LinearSVC(maxIter=20, regParam=0.01, featuresCol="compact", standardization=False).fit(compactor.transform(examples))
 
     def score(rows: DataFrame) -> DataFrame:
         if test_only:
