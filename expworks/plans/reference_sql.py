@@ -110,3 +110,89 @@ SELECT r.review_id, CASE WHEN r.u < 0.8 THEN 'train' ELSE 'test' END AS part,
        coalesce(idx.i, (SELECT count(*) FROM counts)::DOUBLE) AS drug_idx
 FROM r LEFT JOIN idx USING (drug_name)
 """
+
+# Task ends of fit- and score- jobs, parsed straight from the JSON lines. A stage
+# belongs to the lowest job listing it; invalid lines are skipped.
+_EVENTS_CTE = """
+WITH v AS (
+  SELECT app_id, line_no, line::JSON AS j FROM event_log_lines WHERE json_valid(line)
+), js AS (
+  SELECT app_id, (j->>'Job ID')::INTEGER AS job_id, j->'Properties'->>'spark.jobGroup.id' AS grp,
+         unnest(from_json(j->'Stage IDs', '["INTEGER"]')) AS stage_id
+  FROM v WHERE j->>'Event' = 'SparkListenerJobStart'
+), sj AS (
+  SELECT app_id, stage_id, arg_min(grp, job_id) AS job_group FROM js GROUP BY app_id, stage_id
+), te AS (
+  SELECT v.app_id, sj.job_group, (j->>'Stage ID')::INTEGER AS stage_id,
+         (j->>'Stage Attempt ID')::INTEGER AS stage_attempt, j
+  FROM v JOIN sj ON sj.app_id = v.app_id AND sj.stage_id = (v.j->>'Stage ID')::INTEGER
+  WHERE j->>'Event' = 'SparkListenerTaskEnd'
+    AND (sj.job_group LIKE 'fit-%' OR sj.job_group LIKE 'score-%')
+)
+"""
+
+TASK_METRICS_SQL = _EVENTS_CTE + """
+SELECT app_id, job_group, stage_id, stage_attempt,
+       (j->'Task Info'->>'Task ID')::BIGINT AS task_id,
+       (j->'Task Info'->>'Attempt')::INTEGER AS task_attempt,
+       (j->'Task Info'->>'Index')::INTEGER AS task_index,
+       j->'Task Info'->>'Executor ID' AS executor_id,
+       j->'Task Info'->>'Host' AS host,
+       (j->'Task Info'->>'Launch Time')::BIGINT AS launch_time_ms,
+       (j->'Task Info'->>'Finish Time')::BIGINT AS finish_time_ms,
+       (j->'Task Info'->>'Finish Time')::BIGINT - (j->'Task Info'->>'Launch Time')::BIGINT AS duration_ms,
+       (j->'Task Metrics'->>'Executor Run Time')::BIGINT AS executor_run_time_ms,
+       (j->'Task Metrics'->>'Executor CPU Time')::BIGINT AS executor_cpu_time_ns,
+       (j->'Task Metrics'->>'JVM GC Time')::BIGINT AS jvm_gc_time_ms,
+       (j->'Task Metrics'->>'Result Size')::BIGINT AS result_size_bytes,
+       (j->'Task Metrics'->>'Peak Execution Memory')::BIGINT AS peak_execution_memory_bytes,
+       (j->'Task Metrics'->>'Memory Bytes Spilled')::BIGINT AS memory_bytes_spilled,
+       (j->'Task Metrics'->>'Disk Bytes Spilled')::BIGINT AS disk_bytes_spilled,
+       coalesce((j->'Task Metrics'->'Shuffle Read Metrics'->>'Remote Bytes Read')::BIGINT, 0)
+         + coalesce((j->'Task Metrics'->'Shuffle Read Metrics'->>'Local Bytes Read')::BIGINT, 0) AS shuffle_read_bytes,
+       (j->'Task Metrics'->'Shuffle Read Metrics'->>'Total Records Read')::BIGINT AS shuffle_records_read,
+       (j->'Task Metrics'->'Shuffle Write Metrics'->>'Shuffle Bytes Written')::BIGINT AS shuffle_bytes_written,
+       (j->'Task Metrics'->'Shuffle Write Metrics'->>'Shuffle Records Written')::BIGINT AS shuffle_records_written,
+       (j->'Task Metrics'->'Shuffle Write Metrics'->>'Shuffle Write Time')::BIGINT AS shuffle_write_time_ns,
+       (j->'Task Metrics'->'Input Metrics'->>'Bytes Read')::BIGINT AS input_bytes,
+       (j->'Task Metrics'->'Input Metrics'->>'Records Read')::BIGINT AS input_records,
+       (j->'Task Metrics'->'Output Metrics'->>'Bytes Written')::BIGINT AS output_bytes,
+       (j->'Task End Reason'->>'Reason') = 'Success' AS successful,
+       (j->'Task Info'->>'Speculative')::BOOLEAN AS speculative
+FROM te
+"""
+
+STAGE_METRICS_SQL = _EVENTS_CTE + """
+, sums AS (
+  SELECT app_id, stage_id, stage_attempt, count(*) AS task_ends,
+         sum((j->'Task Metrics'->>'Executor Run Time')::BIGINT) AS run_ms,
+         sum((j->'Task Metrics'->>'Executor CPU Time')::BIGINT) AS cpu_ns,
+         sum((j->'Task Metrics'->>'JVM GC Time')::BIGINT) AS gc_ms,
+         max((j->'Task Metrics'->>'Peak Execution Memory')::BIGINT) AS peak,
+         sum(coalesce((j->'Task Metrics'->'Shuffle Read Metrics'->>'Remote Bytes Read')::BIGINT, 0)
+             + coalesce((j->'Task Metrics'->'Shuffle Read Metrics'->>'Local Bytes Read')::BIGINT, 0)) AS sr,
+         sum((j->'Task Metrics'->'Shuffle Write Metrics'->>'Shuffle Bytes Written')::BIGINT) AS sw,
+         sum((j->'Task Metrics'->'Input Metrics'->>'Bytes Read')::BIGINT) AS ib,
+         sum((j->'Task Metrics'->'Input Metrics'->>'Records Read')::BIGINT) AS ir
+  FROM te GROUP BY ALL
+), sc AS (
+  SELECT v.app_id, sj.job_group, (j->'Stage Info'->>'Stage ID')::INTEGER AS stage_id,
+         (j->'Stage Info'->>'Stage Attempt ID')::INTEGER AS stage_attempt, j
+  FROM v JOIN sj ON sj.app_id = v.app_id AND sj.stage_id = (v.j->'Stage Info'->>'Stage ID')::INTEGER
+  WHERE j->>'Event' = 'SparkListenerStageCompleted'
+    AND (sj.job_group LIKE 'fit-%' OR sj.job_group LIKE 'score-%')
+)
+SELECT sc.app_id, sc.job_group, sc.stage_id, sc.stage_attempt,
+       j->'Stage Info'->>'Stage Name' AS stage_name,
+       (j->'Stage Info'->>'Number of Tasks')::INTEGER AS num_tasks,
+       (j->'Stage Info'->>'Submission Time')::BIGINT AS submission_time_ms,
+       (j->'Stage Info'->>'Completion Time')::BIGINT AS completion_time_ms,
+       (j->'Stage Info'->>'Completion Time')::BIGINT - (j->'Stage Info'->>'Submission Time')::BIGINT AS duration_ms,
+       (j->'Stage Info'->>'Failure Reason') IS NOT NULL AS failed,
+       coalesce(task_ends, 0) AS task_ends, coalesce(run_ms, 0)::BIGINT AS executor_run_time_ms,
+       coalesce(cpu_ns, 0)::BIGINT AS executor_cpu_time_ns, coalesce(gc_ms, 0)::BIGINT AS jvm_gc_time_ms,
+       coalesce(peak, 0)::BIGINT AS peak_execution_memory_bytes, coalesce(sr, 0)::BIGINT AS shuffle_read_bytes,
+       coalesce(sw, 0)::BIGINT AS shuffle_bytes_written, coalesce(ib, 0)::BIGINT AS input_bytes,
+       coalesce(ir, 0)::BIGINT AS input_records
+FROM sc LEFT JOIN sums USING (app_id, stage_id, stage_attempt)
+"""

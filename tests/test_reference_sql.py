@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from expworks.plans import corpus, preparation, reference_sql, reviews, splits
+from expworks.plans import corpus, preparation, reference_sql, reviews, runlogs, splits
 from tests.duck import duck_rows, same_rows
 
 CASES = [
@@ -23,6 +23,8 @@ CASES = [
     (reviews.review_dates_by_month, reference_sql.REVIEW_DATES_BY_MONTH_SQL),
     (splits.transform_all_then_split, reference_sql.TRANSFORM_ALL_THEN_SPLIT_SQL),
     (splits.index_fit_on_train, reference_sql.INDEX_FIT_ON_TRAIN_SQL),
+    (runlogs.task_metrics_table, reference_sql.TASK_METRICS_SQL),
+    (runlogs.stage_metrics_table, reference_sql.STAGE_METRICS_SQL),
 ]
 
 
