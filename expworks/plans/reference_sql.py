@@ -196,3 +196,44 @@ SELECT sc.app_id, sc.job_group, sc.stage_id, sc.stage_attempt,
        coalesce(ir, 0)::BIGINT AS input_records
 FROM sc LEFT JOIN sums USING (app_id, stage_id, stage_attempt)
 """
+
+# Per application and executor: run-task counts, time, and mean over the median executor.
+EXECUTOR_SKEW_SQL = _EVENTS_CTE + """
+, per AS (
+  SELECT app_id, j->'Task Info'->>'Executor ID' AS executor_id, max(j->'Task Info'->>'Host') AS host,
+         count(*) AS tasks, sum((j->'Task Metrics'->>'Executor Run Time')::BIGINT)::BIGINT AS run_ms
+  FROM te GROUP BY ALL
+), m AS (SELECT *, run_ms::DOUBLE / tasks AS mean_run_ms FROM per)
+SELECT app_id, executor_id, host, tasks, run_ms, mean_run_ms,
+       mean_run_ms / median(mean_run_ms) OVER (PARTITION BY app_id) AS ratio
+FROM m
+"""
+
+# Stage anomalies over all jobs: attempts, failed attempts, skips, failed and killed tasks.
+RETRIED_AND_SKIPPED_SQL = """
+WITH v AS (
+  SELECT app_id, line::JSON AS j FROM event_log_lines WHERE json_valid(line)
+), listed AS (
+  SELECT app_id, stage_id, count(*) > 1 AS skipped FROM (
+    SELECT app_id, unnest(from_json(j->'Stage IDs', '["INTEGER"]')) AS stage_id
+    FROM v WHERE j->>'Event' = 'SparkListenerJobStart') GROUP BY ALL
+), att AS (
+  SELECT app_id, (j->'Stage Info'->>'Stage ID')::INTEGER AS stage_id, count(*) AS attempts,
+         count(j->'Stage Info'->>'Failure Reason') AS failed_attempts
+  FROM v WHERE j->>'Event' = 'SparkListenerStageCompleted' GROUP BY ALL
+), tk AS (
+  SELECT app_id, (j->>'Stage ID')::INTEGER AS stage_id,
+         count(*) FILTER (WHERE (j->'Task Info'->>'Failed')::BOOLEAN) AS failed_tasks,
+         count(*) FILTER (WHERE (j->'Task Info'->>'Killed')::BOOLEAN) AS killed_tasks
+  FROM v WHERE j->>'Event' = 'SparkListenerTaskEnd' GROUP BY ALL
+), keys AS (
+  SELECT app_id, stage_id FROM listed UNION SELECT app_id, stage_id FROM att UNION SELECT app_id, stage_id FROM tk
+)
+SELECT k.app_id, k.stage_id, coalesce(attempts, 0) AS attempts, coalesce(failed_attempts, 0) AS failed_attempts,
+       coalesce(skipped, false) AS skipped, coalesce(failed_tasks, 0) AS failed_tasks,
+       coalesce(killed_tasks, 0) AS killed_tasks
+FROM keys k LEFT JOIN listed USING (app_id, stage_id) LEFT JOIN att USING (app_id, stage_id)
+     LEFT JOIN tk USING (app_id, stage_id)
+WHERE coalesce(attempts, 0) <> 1 OR coalesce(failed_attempts, 0) > 0 OR coalesce(skipped, false)
+      OR coalesce(failed_tasks, 0) > 0 OR coalesce(killed_tasks, 0) > 0
+"""

@@ -25,6 +25,8 @@ CASES = [
     (splits.index_fit_on_train, reference_sql.INDEX_FIT_ON_TRAIN_SQL),
     (runlogs.task_metrics_table, reference_sql.TASK_METRICS_SQL),
     (runlogs.stage_metrics_table, reference_sql.STAGE_METRICS_SQL),
+    (runlogs.executor_skew_report, reference_sql.EXECUTOR_SKEW_SQL),
+    (runlogs.retried_and_skipped_stages, reference_sql.RETRIED_AND_SKIPPED_SQL),
 ]
 
 
