@@ -114,8 +114,9 @@ def category_index_table(df: DataFrame, columns: list[str]) -> DataFrame:
     ties by value in binary order, indexed from 0; null (and any unseen value)
     gets n, the number of distinct non-null values. This is the order of
     StringIndexer(stringOrderType='frequencyDesc', handleInvalid='keep').
-    Values are compared as text. Counting is a partial (map-side) aggregation
-    and the ranking window is per column, whose size is the fitted model's size.
+    Values are compared as text. Counting is a partial (map-side) aggregation and
+    positions come from a distributed sort (see expworks.operators.ranking), so no
+    task holds a whole column's values.
     """
     stacked = df.select(
         F.explode(
@@ -126,11 +127,10 @@ def category_index_table(df: DataFrame, columns: list[str]) -> DataFrame:
         ).alias("kv")
     ).select("kv.column_name", "kv.value")
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    from pyspark.sql.window import Window
+    from expworks.operators.ranking import position_in_group
 
     seen = counts.filter(F.col("value").isNotNull())
-    rank = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("value").asc())
-    indexed = seen.withColumn("idx", (F.row_number().over(rank) - 1).cast("int"))
+    indexed = position_in_group(seen, "column_name", [F.col("n_rows").desc(), F.col("value").asc()], "idx")
     sizes = seen.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("n"))
     nulls = (
         counts.filter(F.col("value").isNull()).select("column_name", "n_rows")

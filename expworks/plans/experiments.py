@@ -149,7 +149,7 @@ def review_text_rating_experiment(spark: SparkSession, data_dir: str) -> DataFra
     from expworks.functions.text import TOKEN_PATTERN
     from expworks.operators.features import ReviewTextCleaner
 
-    reviews = load(spark, data_dir, "drug_reviews").dropDuplicates(["review_id"]).withColumn(
+    reviews = load(spark, data_dir, "drug_reviews").select("review_id", "review", "rating").distinct().withColumn(
         "label", F.when(F.col("rating") >= 7, 1.0).otherwise(0.0))
     out_dir = fresh_dir(spark, "review_text_rating_experiment")
     exp = Experiment(

@@ -119,7 +119,7 @@ def review_count_vectors(df: DataFrame) -> DataFrame:
 def naive_bayes_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out favourable-review predictions of multinomial naive Bayes on term counts."""
     reviews = load(spark, data_dir, "drug_reviews")
-    labels = reviews.dropDuplicates(["review_id"]).select(
+    labels = reviews.select("review_id", "rating").distinct().select(
         "review_id", F.when(F.col("rating") >= 7, 1.0).otherwise(0.0).alias("label"))
     data = review_count_vectors(reviews).join(labels, "review_id")
     train, test = keyed_train_test(data, "review_id")

@@ -94,7 +94,7 @@ def one_hot_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     ]).fit(df)
     from pyspark.ml.functions import vector_to_array as v2a
 
-    out = model.transform(df.dropDuplicates(["review_id"]))
+    out = model.transform(df.select("review_id", "condition").distinct())
     return out.select(
         "review_id",
         F.size(v2a("condition_vec")).cast("int").alias("vec_size"),

@@ -39,7 +39,8 @@ def transform_all_then_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condition index fitted on all rows, then the keyed split: part and index per review."""
     df = load(spark, data_dir, "drug_reviews")
     indexed = StringIndexer(inputCol="condition", outputCol="condition_idx", handleInvalid="keep").fit(df).transform(df)
-    parted = with_keyed_part(indexed.dropDuplicates(["review_id"]), "review_id", [0.8, 0.2], SEED, ["train", "test"])
+    one = indexed.select("review_id", "condition_idx").distinct()
+    parted = with_keyed_part(one, "review_id", [0.8, 0.2], SEED, ["train", "test"])
     return parted.select("review_id", "part", "condition_idx")
 
 
@@ -48,7 +49,8 @@ def index_fit_on_train(spark: SparkSession, data_dir: str) -> DataFrame:
     df = with_keyed_part(load(spark, data_dir, "drug_reviews"), "review_id", [0.8, 0.2], SEED, ["train", "test"])
     model = StringIndexer(inputCol="drug_name", outputCol="drug_idx", handleInvalid="keep").fit(
         df.filter(F.col("part") == "train"))
-    return model.transform(df.dropDuplicates(["review_id"])).select("review_id", "part", "drug_idx")
+    return model.transform(df.select("review_id", "part", "drug_name").distinct()).select(
+        "review_id", "part", "drug_idx")
 
 
 def standardize_fit_on_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,3 +150,25 @@ def test_silhouette_brute_force(spark):
                 for o in {k for _, k in pts} if o != c)
         s.append((b - a) / max(a, b))
     assert got == pytest.approx(sum(s) / len(s))
+
+
+def test_position_in_group_matches_window(spark):
+    from pyspark.sql.window import Window
+
+    from expworks.operators.ranking import position_in_group
+
+    # One large group spanning many sorted partitions, small ones, and a one-row group.
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") < 4000, F.lit("big")).when(F.col("id") < 4999, F.lit("mid")).otherwise(F.lit("one"))
+        .alias("g"),
+        (F.col("id") % 37).alias("score"), F.col("id").alias("tie"),
+    ).repartition(13)
+    order = [F.col("score").desc(), F.col("tie").asc()]
+    spark.conf.set("spark.sql.shuffle.partitions", "17")
+    try:
+        got = {(r.g, r.tie): r.pos for r in position_in_group(df, "g", order).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    want = {(r.g, r.tie): r.p for r in df.withColumn(
+        "p", F.row_number().over(Window.partitionBy("g").orderBy(*order)) - 1).collect()}
+    assert got == want
