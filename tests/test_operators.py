@@ -172,3 +172,17 @@ def test_position_in_group_matches_window(spark):
     want = {(r.g, r.tie): r.p for r in df.withColumn(
         "p", F.row_number().over(Window.partitionBy("g").orderBy(*order)) - 1).collect()}
     assert got == want
+
+
+def test_pairs_within_groups_salted(spark):
+    from itertools import combinations
+
+    from expworks.operators.similarity import pairs_within_groups
+
+    # A hot group of 250 rows (split into salts of at most 40) and a few small groups.
+    rows = [("hot", i) for i in range(250)] + [("a", 1000), ("a", 1001), ("a", 1002), ("b", 2000)]
+    df = spark.createDataFrame(rows, "g string, id long")
+    got = sorted((r.g, r.a, r.b) for r in pairs_within_groups(df, ["g"], "id", max_side=40).collect())
+    want = sorted((g, a, b) for g in ("hot", "a", "b")
+                  for a, b in combinations(sorted(i for k, i in rows if k == g), 2))
+    assert got == want
