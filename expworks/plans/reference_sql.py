@@ -237,3 +237,42 @@ FROM keys k LEFT JOIN listed USING (app_id, stage_id) LEFT JOIN att USING (app_i
 WHERE coalesce(attempts, 0) <> 1 OR coalesce(failed_attempts, 0) > 0 OR coalesce(skipped, false)
       OR coalesce(failed_tasks, 0) > 0 OR coalesce(killed_tasks, 0) > 0
 """
+
+# One-hot position of each review's condition index (null condition: no position).
+ONE_HOT_CONDITIONS_SQL = """
+WITH counts AS (SELECT condition, count(*) AS n FROM drug_reviews WHERE condition IS NOT NULL GROUP BY 1),
+     idx AS (SELECT condition, (row_number() OVER (ORDER BY n DESC, condition) - 1)::INTEGER AS i FROM counts),
+     r AS (SELECT DISTINCT review_id, condition FROM drug_reviews)
+SELECT r.review_id, (SELECT count(*) FROM counts)::INTEGER AS vec_size, idx.i AS hot
+FROM r LEFT JOIN idx USING (condition)
+"""
+
+# Two collision features standardised with train-row mean and sample deviation.
+STANDARDIZE_FIT_ON_TRAIN_SQL = """
+WITH t AS (SELECT *, ('0x' || substr(md5('42:' || event_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS u
+           FROM collider_events),
+     s AS (SELECT avg(m_bb) AS mb, stddev_samp(m_bb) AS sb, avg(lepton_pt) AS ml, stddev_samp(lepton_pt) AS sl
+           FROM t WHERE u < 0.8)
+SELECT event_id, CASE WHEN u < 0.8 THEN 'train' ELSE 'test' END AS part,
+       CASE WHEN sb = 0 THEN 0.0 ELSE (m_bb - mb) / sb END AS z_m_bb,
+       CASE WHEN sl = 0 THEN 0.0 ELSE (lepton_pt - ml) / sl END AS z_lepton_pt
+FROM t, s
+"""
+
+# Status and first quarantine reason of every distinct review.
+QUARANTINE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM drug_reviews),
+     c AS (
+  SELECT review_id,
+         CASE WHEN condition IS NULL OR trim(condition) = '' THEN 'null_condition'
+              WHEN lower(condition) LIKE '%</span>%' THEN 'junk_condition'
+              WHEN condition = 'Not Listed / Othe' THEN 'truncated_condition'
+              WHEN rating IS NULL OR rating <> floor(rating) OR rating < 1 OR rating > 10 THEN 'bad_rating'
+              WHEN review IS NULL OR regexp_replace(
+                     CASE WHEN length(review) >= 2 AND starts_with(review, '"') AND ends_with(review, '"')
+                          THEN substr(review, 2, length(review) - 2) ELSE review END, '\\s+', '', 'g') = ''
+                THEN 'empty_review'
+         END AS reason
+  FROM r)
+SELECT review_id, CASE WHEN reason IS NULL THEN 'clean' ELSE 'quarantined' END AS status, reason FROM c
+"""

@@ -27,6 +27,9 @@ CASES = [
     (runlogs.stage_metrics_table, reference_sql.STAGE_METRICS_SQL),
     (runlogs.executor_skew_report, reference_sql.EXECUTOR_SKEW_SQL),
     (runlogs.retried_and_skipped_stages, reference_sql.RETRIED_AND_SKIPPED_SQL),
+    (preparation.one_hot_conditions, reference_sql.ONE_HOT_CONDITIONS_SQL),
+    (splits.standardize_fit_on_train, reference_sql.STANDARDIZE_FIT_ON_TRAIN_SQL),
+    (reviews.quarantine_bad_reviews, reference_sql.QUARANTINE_SQL),
 ]
 
 
