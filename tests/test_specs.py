@@ -58,3 +58,55 @@ def test_error_codes():
                                                          "parameters": {}}])) == ["unknown_class"]
     assert validate_document(_doc(workflow__reader={"classname": "reader.SparkReader"})) == ["bad_shape"]
     assert validate_document(_doc(execution__storage="NOPE", metrics__spark__level="x")) == ["bad_level", "bad_storage"]
+
+
+def _runnable(location: str) -> str:
+    feats = ["lepton_pt", "m_bb", "m_wwbb"]
+    return json.dumps({
+        "spark": {"spark.master": "local"},
+        "execution": {"storage": "MEMORY_AND_DISK_SER", "lazily": False},
+        "metrics": {
+            "applicative": {"writer": comp("writer.SparkWriter", location=f"./{location}/report.csv", format="csv",
+                                           coalesce=1, options={"header": True})},
+            "spark": {"level": "stage", "writer": comp("writer.SparkWriter", location=f"./{location}/metrics.csv",
+                                                       format="csv", coalesce=1, options={"header": True})},
+        },
+        "workflow": {
+            "reader": comp("reader.SparkReader", format="parquet", location="collider_events.parquet", options={}),
+            "transformers": [comp("org.apache.spark.ml.feature.VectorAssembler", inputCols=feats, outputCol="features")],
+            "splitter": comp("splitter.RandomSplitter", weights=[8, 2], seed=3),
+            "preprocessors": [],
+            "estimators": [comp("org.apache.spark.ml.classification.LogisticRegression", maxIter=10)],
+            "postprocessors": [],
+            "evaluators": {"auc": comp("org.apache.spark.ml.evaluation.BinaryClassificationEvaluator",
+                                       metricName="areaUnderROC")},
+        },
+    })
+
+
+def test_run_document_inline_and_from_file(spark, sf0001, tmp_path):
+    from expworks.plans.specs import run_document
+    from expworks.session import data_files
+
+    out = str(tmp_path / "runs")
+    inline = run_document(spark, _runnable("a"), sf0001, out)
+    path = tmp_path / "doc.json"
+    path.write_text(_runnable("b"))
+    from_file = run_document(spark, str(path), sf0001, out)
+    assert inline.values["auc"] == from_file.values["auc"]
+    assert inline.values["trainCount"] + inline.values["testCount"] == 150
+    assert len(data_files(spark, f"{out}/a/report.csv")) == 1
+    assert len(data_files(spark, f"{out}/b/metrics.csv")) == 1
+
+
+def test_run_specs_skips_invalid_and_records_failures(spark, sf0001, tmp_path):
+    from expworks.plans.specs import run_specs
+
+    docs = [(1, _runnable("x")), (2, '{"spark": {}'), (3, _runnable("x"))]
+    specs = spark.createDataFrame(docs, "spec_id long, spec_text string")
+    reports, failures = run_specs(spark, specs, sf0001, str(tmp_path / "runs"))
+    assert {r.spec_id for r in reports.collect()} == {1}
+    assert {r.name for r in reports.collect()} == {"auc", "fitTime", "transformTime", "trainCount", "testCount",
+                                                   "resultsFirstRowSize"}
+    failed = failures.collect()
+    assert [r.spec_id for r in failed] == [3] and "exists" in failed[0].error
