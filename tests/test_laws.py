@@ -205,3 +205,22 @@ def test_assemble_error_policy_fails(spark):
         VectorAssembler(inputCols=["a", "b"], outputCol="f", handleInvalid="error").transform(df).collect()
     keep = VectorAssembler(inputCols=["a", "b"], outputCol="f", handleInvalid="keep").transform(df).collect()
     assert math.isnan(keep[0].f[1])
+
+
+def test_libsvm_fixed_size_round_trip(spark, sf001, tmp_path):
+    from expworks.functions.vectors import vector_stats
+    from expworks.sources.exports import read_libsvm
+    from expworks.sources.tables import URL_FEATURE_SPACE
+
+    rows = duckdb.sql(
+        f"SELECT label, feat_idx, feat_val FROM '{sf001}/url_vectors.parquet'").fetchall()
+    path = tmp_path / "urls.txt"
+    path.write_text("".join(
+        ("+1" if y > 0 else "-1") + "".join(f" {i}:{v!r}" for i, v in zip(idx, val)) + "\n" for y, idx, val in rows))
+    df = read_libsvm(spark, str(path), URL_FEATURE_SPACE)
+    assert df.first().features.size == URL_FEATURE_SPACE
+    s = vector_stats(F.col("features"))
+    got = Counter((r.label, r.nnz, round(r.value_sum, 6)) for r in df.select("label", s["nnz"].alias("nnz"),
+                                                                        s["value_sum"].alias("value_sum")).collect())
+    want = Counter((1.0 if y > 0 else -1.0, len(idx), round(sum(val), 6)) for y, idx, val in rows)
+    assert got == want
