@@ -18,7 +18,7 @@ SEED = 42
 
 def bag_of_words_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: vector size, stored entries, total count and smallest word id."""
-    arrays = document_arrays(clean_triples(load(spark, data_dir, "word_triples")))
+    arrays = document_arrays(load(spark, data_dir, "word_triples"))
     return arrays.select(
         "doc_id",
         F.lit(VOCABULARY_SIZE).cast("int").alias("size"),

@@ -224,3 +224,16 @@ def test_libsvm_fixed_size_round_trip(spark, sf001, tmp_path):
                                                                         s["value_sum"].alias("value_sum")).collect())
     want = Counter((1.0 if y > 0 else -1.0, len(idx), round(sum(val), 6)) for y, idx, val in rows)
     assert got == want
+
+
+def test_document_vectors_hold_the_triples(spark, sf001):
+    from expworks.operators.corpus import document_vectors
+
+    want = {}
+    for d, w, c in duckdb.sql(f"SELECT DISTINCT doc_id, word_id, cnt FROM '{sf001}/word_triples.parquet'").fetchall():
+        want.setdefault(d, {})[w - 1] = float(c)
+    got = {}
+    for r in document_vectors(spark.read.parquet(f"{sf001}/word_triples.parquet"), 20000).collect():
+        assert r.features.size == 20000
+        got[r.doc_id] = dict(zip(r.features.indices.tolist(), r.features.values.tolist()))
+    assert got == want
