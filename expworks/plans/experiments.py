@@ -178,7 +178,7 @@ def review_text_rating_experiment(spark: SparkSession, data_dir: str) -> DataFra
 
 def collider_experiment(spark: SparkSession, data_dir: str, estimator=None, *, storage: str = "MEMORY_ONLY",
                         lazily: bool = False, splitter=None, metrics_level: str | None = "stage",
-                        out_dir: str | None = None) -> RunResult:
+                        task_metrics_too: bool = False, out_dir: str | None = None) -> RunResult:
     """28 features scaled with train statistics, keyed 80/20 split on event_id, a
     linear SVM by default; evaluators auc (from the raw margin) and accuracy."""
     from pyspark.ml.classification import LinearSVC
@@ -203,6 +203,7 @@ def collider_experiment(spark: SparkSession, data_dir: str, estimator=None, *, s
         report_writer=csv_writer(f"{out_dir}/report"),
         metrics_level=metrics_level,
         metrics_writer=csv_writer(f"{out_dir}/metrics") if metrics_level else None,
+        extra_metrics={"task": csv_writer(f"{out_dir}/task_metrics")} if task_metrics_too else {},
     )
     return run_experiment(spark, exp)
 
@@ -227,11 +228,12 @@ class TrainSubsetSplitter:
 
 
 def train_size_scaling_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit time and held-out AUC of the collision SVM on growing nested training sets."""
+    """Fit time and held-out AUC of the collision SVM on growing nested training sets;
+    the stage and task metrics of every run are written next to its report."""
     rows = []
     for fraction in (0.125, 0.25, 0.5, 1.0):
         r = collider_experiment(spark, data_dir, splitter=TrainSubsetSplitter("event_id", fraction),
-                                metrics_level="stage").values
+                                metrics_level="stage", task_metrics_too=True).values
         rows.append((fraction, int(r["trainCount"]), int(r["testCount"]), r["fitTime"], r["auc"]))
     return spark.createDataFrame(rows, "fraction double, train_count bigint, test_count bigint, fit_ms double, auc double")
 

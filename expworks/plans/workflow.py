@@ -59,19 +59,27 @@ class Experiment:
     report_writer: SparkWriter | None = None
     metrics_level: str | None = None
     metrics_writer: SparkWriter | None = None
+    extra_metrics: dict[str, SparkWriter] = field(default_factory=dict)
     run_id: str | None = None
 
+    def metric_levels(self) -> dict[str, SparkWriter | None]:
+        """Every metrics level the run records, with its writer (None: returned only)."""
+        levels: dict[str, SparkWriter | None] = dict(self.extra_metrics)
+        if self.metrics_level is not None:
+            levels[self.metrics_level] = self.metrics_writer
+        return levels
+
     def validate(self, spark: SparkSession) -> None:
         """Checks that need no data: names, levels and output folders."""
         clash = sorted(set(self.evaluators) & set(BUILT_IN_ROWS))
         if clash:
             raise ValueError(f"evaluator names clash with built-in report rows: {clash}")
         storage_level(self.storage)
-        if self.metrics_level is not None:
-            check_level(self.metrics_level)
-            if not RunEventLog.available(spark):
-                raise RuntimeError("event logging is not available in this session; metrics cannot be recorded")
-        for w in (self.report_writer, self.metrics_writer):
+        for level in self.metric_levels():
+            check_level(level)
+        if self.metric_levels() and not RunEventLog.available(spark):
+            raise RuntimeError("event logging is not available in this session; metrics cannot be recorded")
+        for w in (self.report_writer, self.metrics_writer, *self.extra_metrics.values()):
             if w is not None:
                 w.check(spark)
 
@@ -123,7 +131,16 @@ def run_experiment(spark: SparkSession, exp: Experiment) -> RunResult:
         pre = fit_transform_chain(exp.preprocessors, train)
         train, test = pre.transform(train), pre.transform(test)
 
-    cached = []
+    cached: list[DataFrame] = []
+    try:
+        return _fit_score_evaluate(spark, exp, run_id, level, train, test, cached)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
+def _fit_score_evaluate(spark: SparkSession, exp: Experiment, run_id: str, level, train: DataFrame,
+                        test: DataFrame, cached: list[DataFrame]) -> RunResult:
     counts: dict[str, float] = {}
     if not exp.lazily:
         for df in (train, test):
@@ -132,8 +149,9 @@ def run_experiment(spark: SparkSession, exp: Experiment) -> RunResult:
         counts["trainCount"] = float(train.count())
         counts["testCount"] = float(test.count())
 
+    levels = exp.metric_levels()
     capture = None
-    if exp.metrics_level is not None:
+    if levels:
         capture = RunEventLog(spark, fresh_dir(spark, f"eventlog-{run_id}"), run_id).start()
     fit_group, score_group = f"fit-{run_id}", f"score-{run_id}"
     try:
@@ -157,31 +175,27 @@ def run_experiment(spark: SparkSession, exp: Experiment) -> RunResult:
     results = post.transform(predictions) if post is not None else predictions
     results = results.persist(level)
     cached.append(results)
-    try:
-        if exp.lazily:
-            counts["trainCount"] = float(train.count())
-            counts["testCount"] = float(test.count())
-        if counts["testCount"] == 0:
-            raise ValueError("the experiment produced no result rows: the test part is empty")
-        values = {name: _evaluate(ev, results) for name, ev in exp.evaluators.items()}
-        values.update({
-            "fitTime": fit_ms,
-            "transformTime": transform_ms,
-            "trainCount": counts["trainCount"],
-            "testCount": counts["testCount"],
-            "resultsFirstRowSize": float(len(results.columns)),
-        })
-        report = spark.createDataFrame([(k, float(v)) for k, v in values.items()], REPORT_SCHEMA)
-        metrics = None
-        if capture is not None:
-            metrics = metrics_table(capture.lines(), exp.metrics_level)
-        if exp.report_writer is not None:
-            exp.report_writer.write(report)
-        if metrics is not None and exp.metrics_writer is not None:
-            exp.metrics_writer.write(metrics)
-    finally:
-        for df in cached:
-            df.unpersist()
+    if exp.lazily:
+        counts["trainCount"] = float(train.count())
+        counts["testCount"] = float(test.count())
+    if counts["testCount"] == 0:
+        raise ValueError("the experiment produced no result rows: the test part is empty")
+    values = {name: _evaluate(ev, results) for name, ev in exp.evaluators.items()}
+    values.update({
+        "fitTime": fit_ms,
+        "transformTime": transform_ms,
+        "trainCount": counts["trainCount"],
+        "testCount": counts["testCount"],
+        "resultsFirstRowSize": float(len(results.columns)),
+    })
+    report = spark.createDataFrame([(k, float(v)) for k, v in values.items()], REPORT_SCHEMA)
+    tables = {lvl: metrics_table(capture.lines(), lvl) for lvl in levels} if capture is not None else {}
+    if exp.report_writer is not None:
+        exp.report_writer.write(report)
+    for lvl, writer in levels.items():
+        if writer is not None:
+            writer.write(tables[lvl])
+    metrics = tables.get(exp.metrics_level) if exp.metrics_level else next(iter(tables.values()), None)
     return RunResult(run_id, values, report, model, results, metrics)
 
 

@@ -97,3 +97,24 @@ def test_stage_totals_match_task_totals(spark, sf0001):
     assert groups == {"fit", "score"}
     assert res.metrics.filter(F.col("job_group").startswith("fit-")).count() >= 1
     assert stage_metrics is not None and task_metrics is not None
+
+
+def test_caches_released_when_fit_fails(spark, toy):
+    from pyspark.ml.classification import LinearSVC
+
+    cached_before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    # A label of 7 is not a binary label, so the SVM fails after the parts were cached.
+    bad = _exp(toy.withColumn("label", F.lit(7.0)), estimators=[LinearSVC(maxIter=2)])
+    with pytest.raises(Exception):
+        run_experiment(spark, bad)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached_before
+
+
+def test_several_metric_levels(spark, sf0001):
+    from expworks.plans.experiments import collider_experiment
+
+    out = fresh_dir(spark, "test_levels")
+    res = collider_experiment(spark, sf0001, metrics_level="stage", task_metrics_too=True, out_dir=out)
+    assert len(data_files(spark, f"{out}/metrics")) == 1
+    assert len(data_files(spark, f"{out}/task_metrics")) == 1
+    assert "stage_name" in res.metrics.columns
