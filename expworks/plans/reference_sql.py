@@ -276,3 +276,17 @@ WITH r AS (SELECT DISTINCT * FROM drug_reviews),
   FROM r)
 SELECT review_id, CASE WHEN reason IS NULL THEN 'clean' ELSE 'quarantined' END AS status, reason FROM c
 """
+
+# Fit and score time per application and run job group, from completed stage attempts.
+RUN_TIME_BREAKDOWN_SQL = "WITH st AS (" + STAGE_METRICS_SQL + """)
+SELECT app_id, job_group, count(*) AS stage_attempts, count(*) FILTER (WHERE failed) AS failed_attempts,
+       sum(duration_ms)::BIGINT AS stage_ms, sum(task_ends)::BIGINT AS task_ends,
+       sum(executor_run_time_ms)::BIGINT AS run_ms,
+       CASE WHEN sum(executor_run_time_ms) > 0 THEN sum(executor_cpu_time_ns) / 1e6 / sum(executor_run_time_ms) END
+         AS cpu_share,
+       CASE WHEN sum(executor_run_time_ms) > 0 THEN sum(jvm_gc_time_ms)::DOUBLE / sum(executor_run_time_ms) END
+         AS gc_share,
+       sum(shuffle_read_bytes)::BIGINT AS shuffle_read_bytes, sum(shuffle_bytes_written)::BIGINT AS shuffle_bytes_written,
+       sum(input_bytes)::BIGINT AS input_bytes
+FROM st GROUP BY app_id, job_group
+"""

@@ -90,3 +90,29 @@ def approx_task_duration_quantiles(spark: SparkSession, data_dir: str, accuracy:
         F.col("q")[1].cast("bigint").alias("p90"),
         F.col("q")[2].cast("bigint").alias("p99"),
     )
+
+
+def run_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each run's fit and score time went: per application and job group, the
+    completed stage attempts and their summed duration, task ends, executor run time,
+    the CPU and GC shares of that run time, and shuffle and input volume."""
+    stages = stage_metrics(event_lines(spark, data_dir))
+    agg = stages.groupBy("app_id", "job_group").agg(
+        F.count(F.lit(1)).alias("stage_attempts"),
+        F.sum(F.col("failed").cast("int")).cast("bigint").alias("failed_attempts"),
+        F.sum("duration_ms").cast("bigint").alias("stage_ms"),
+        F.sum("task_ends").cast("bigint").alias("task_ends"),
+        F.sum("executor_run_time_ms").cast("bigint").alias("run_ms"),
+        F.sum("executor_cpu_time_ns").alias("cpu_ns"),
+        F.sum("jvm_gc_time_ms").alias("gc_ms"),
+        F.sum("shuffle_read_bytes").cast("bigint").alias("shuffle_read_bytes"),
+        F.sum("shuffle_bytes_written").cast("bigint").alias("shuffle_bytes_written"),
+        F.sum("input_bytes").cast("bigint").alias("input_bytes"),
+    )
+    run = F.col("run_ms")
+    return agg.select(
+        "app_id", "job_group", "stage_attempts", "failed_attempts", "stage_ms", "task_ends", "run_ms",
+        F.when(run > 0, F.col("cpu_ns") / 1e6 / run).alias("cpu_share"),
+        F.when(run > 0, F.col("gc_ms") / run).alias("gc_share"),
+        "shuffle_read_bytes", "shuffle_bytes_written", "input_bytes",
+    )

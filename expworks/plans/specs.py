@@ -310,3 +310,34 @@ def run_experiment_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     reports, failures = run_specs(spark, load(spark, data_dir, "experiment_specs"), data_dir, out_dir)
     failures.write.parquet(f"{out_dir}/failed_runs")
     return reports
+
+
+def spec_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each specification document would run: validity, the table it reads, its
+    splitter and learner classes, evaluator names, storage level, eagerness and metrics
+    level. Fields are read with JSON path lookups; a malformed document has nulls."""
+    from expworks.sources.tables import load
+
+    specs = load(spark, data_dir, "experiment_specs")
+    checked = validation_table(specs)
+
+    def js(path: str):
+        return F.get_json_object("spec_text", path)
+
+    def short(classname):
+        return F.element_at(F.split(classname, r"\."), -1)
+
+    location = js("$.workflow.reader.parameters.location")
+    estimators = F.from_json(js("$.workflow.estimators"), "array<struct<classname:string>>")
+    evaluators = F.from_json(js("$.workflow.evaluators"), "map<string,string>")
+    out = specs.select(
+        "spec_id", "submitted_at",
+        F.regexp_extract(location, r"([^/]+?)(\.parquet)?/?$", 1).alias("table"),
+        short(js("$.workflow.splitter.classname")).alias("splitter"),
+        F.transform(estimators, lambda e: short(e["classname"])).alias("estimators"),
+        F.array_sort(F.map_keys(evaluators)).alias("evaluators"),
+        js("$.execution.storage").alias("storage"),
+        js("$.execution.lazily").cast("boolean").alias("lazily"),
+        js("$.metrics.spark.level").alias("metrics_level"),
+    )
+    return out.join(checked, "spec_id")

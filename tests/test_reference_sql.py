@@ -30,6 +30,7 @@ CASES = [
     (preparation.one_hot_conditions, reference_sql.ONE_HOT_CONDITIONS_SQL),
     (splits.standardize_fit_on_train, reference_sql.STANDARDIZE_FIT_ON_TRAIN_SQL),
     (reviews.quarantine_bad_reviews, reference_sql.QUARANTINE_SQL),
+    (runlogs.run_time_breakdown, reference_sql.RUN_TIME_BREAKDOWN_SQL),
 ]
 
 

@@ -110,3 +110,14 @@ def test_run_specs_skips_invalid_and_records_failures(spark, sf0001, tmp_path):
                                                    "resultsFirstRowSize"}
     failed = failures.collect()
     assert [r.spec_id for r in failed] == [3] and "exists" in failed[0].error
+
+
+def test_spec_catalog(spark, sf001):
+    from expworks.plans.specs import spec_catalog
+
+    rows = {r.spec_id: r for r in spec_catalog(spark, sf001).collect()}
+    assert len(rows) == 72
+    valid = [r for r in rows.values() if r.valid]
+    assert valid and all(r.table in ("eeg_segments", "drug_reviews", "collider_events") for r in valid)
+    assert all(r.estimators for r in valid)
+    assert all(r.errors == [] for r in valid)
