@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from expworks.operators.features import NumberedAssembler, category_index_table, hot_position, rename_column
-from expworks.sources.tables import load
+from expworks.sources.tables import SEIZURE_FEATURES, load
 
 
 def rename_column_checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,60 @@ def one_hot_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(v2a("condition_vec")).cast("int").alias("vec_size"),
         hot_position(F.col("condition_vec")).alias("hot"),
     )
+
+
+# DuckDB statements of the results above, over views named like the input tables.
+
+# Category indexes of drug_name and condition: frequency descending, ties by value; null last.
+INDEX_DRUG_CATEGORIES_SQL = """
+WITH stacked AS (
+  SELECT 'drug_name' AS column_name, drug_name AS value FROM drug_reviews
+  UNION ALL SELECT 'condition', condition FROM drug_reviews
+), counts AS (
+  SELECT column_name, value, count(*) AS n_rows FROM stacked GROUP BY ALL
+), seen AS (
+  SELECT column_name, value, n_rows,
+         (row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value) - 1)::INTEGER AS idx
+  FROM counts WHERE value IS NOT NULL
+)
+SELECT * FROM seen
+UNION ALL
+SELECT c.column_name, NULL, coalesce((SELECT n_rows FROM counts k WHERE k.column_name = c.column_name
+                                      AND k.value IS NULL), 0),
+       count(*)::INTEGER
+FROM seen c GROUP BY c.column_name
+"""
+
+# Rows per useful_count bucket among favourable reviews.
+STAGE_CHAIN_BUCKET_SQL = """
+SELECT CASE WHEN useful_count < 0 THEN 0.0 WHEN useful_count < 5 THEN 1.0 WHEN useful_count < 20 THEN 2.0
+            WHEN useful_count < 100 THEN 3.0 ELSE 4.0 END AS bucket,
+       count(*) AS n_rows
+FROM drug_reviews WHERE rating >= 7 GROUP BY 1
+"""
+
+# Rows kept and NaN cells of the skip and keep null policies.
+ASSEMBLE_NULL_POLICY_SQL = """
+SELECT 'skip' AS policy, count(*) FILTER (WHERE condition IS NOT NULL) AS rows_out, 0::BIGINT AS nan_cells
+FROM drug_reviews
+UNION ALL
+SELECT 'keep', count(*), count(*) FILTER (WHERE condition IS NULL) FROM drug_reviews
+"""
+
+# Summary of the numbered feature vector of every reading row.
+ASSEMBLE_NUMBERED_SQL = """
+SELECT segment_id, y::DOUBLE AS label, 178 AS n, x1::DOUBLE AS f0, x10::DOUBLE AS f9, x178::DOUBLE AS f177,
+       ({total})::DOUBLE AS total
+FROM eeg_segments
+""".format(total=" + ".join(SEIZURE_FEATURES))
+
+RENAME_COLUMN_SQL = "SELECT segment_id, x1, y AS label FROM eeg_segments"
+
+# One-hot position of each review's condition index (null condition: no position).
+ONE_HOT_CONDITIONS_SQL = """
+WITH counts AS (SELECT condition, count(*) AS n FROM drug_reviews WHERE condition IS NOT NULL GROUP BY 1),
+     idx AS (SELECT condition, (row_number() OVER (ORDER BY n DESC, condition) - 1)::INTEGER AS i FROM counts),
+     r AS (SELECT DISTINCT review_id, condition FROM drug_reviews)
+SELECT r.review_id, (SELECT count(*) FROM counts)::INTEGER AS vec_size, idx.i AS hot
+FROM r LEFT JOIN idx USING (condition)
+"""

@@ -1,4 +1,4 @@
-"""DuckDB helpers for comparing jobs with their reference SQL."""
+"""DuckDB helpers for comparing jobs with the DuckDB statements of their results."""
 
 from __future__ import annotations
 

@@ -26,6 +26,7 @@ def _task(stage, attempt, tid, run_ms, reason="Success", failed=False, killed=Fa
 
 
 def _log(spark):
+    # A made-up event log; its last line is cut off on purpose, as in a log copied while running.
     events = [
         {"Event": "SparkListenerLogStart"},
         {"Event": "SparkListenerJobStart", "Job ID": 0, "Stage IDs": [0], "Properties": {}},

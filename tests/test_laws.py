@@ -166,6 +166,8 @@ def test_conflicting_triples_fail(spark, tmp_path):
 def test_word_triples_header_checked(spark, tmp_path):
     from expworks.sources.exports import read_word_triples
 
+    # Made-up bag-of-words exports: one consistent, one whose header promises four lines,
+    # one with a word id outside the vocabulary.
     good = tmp_path / "good.txt"
     good.write_text("2\n10\n3\n1 2 1\n1 3 4\n2 10 1\n")
     assert read_word_triples(spark, str(good)).count() == 3

@@ -12,6 +12,7 @@ def comp(classname, **params):
 
 
 def _doc(**changes):
+    """A made-up specification document, with the given keys changed or removed."""
     d = {
         "spark": {},
         "execution": {"storage": "MEMORY_ONLY", "lazily": False},
@@ -61,6 +62,7 @@ def test_error_codes():
 
 
 def _runnable(location: str) -> str:
+    """A made-up runnable document over the collision table, writing under location."""
     feats = ["lepton_pt", "m_bb", "m_wwbb"]
     return json.dumps({
         "spark": {"spark.master": "local"},
