@@ -12,26 +12,24 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs, stream checkpoints and lineage cuts.
 
-    This is the folder the session names in ``spark.checkpoint.dir``. Only a local
-    session without that setting gets a fresh temporary folder; a cluster session
-    without it is an error, because executors on other hosts could not see a
-    machine-local folder.
+    This is the folder the session names in ``spark.checkpoint.dir`` (or the
+    checkpoint folder set on its SparkContext). Only a local session without either
+    gets a fresh temporary folder; a cluster session without one is an error,
+    because executors on other hosts could not see a machine-local folder.
     """
-    conf = spark.sparkContext.getConf()
-    root = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-            )
-        root = tempfile.mkdtemp(prefix="expworks-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not (sc.master or "").startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="expworks-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
