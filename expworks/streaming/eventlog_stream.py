@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from expworks.operators.eventlog import (
-    APP_END, JOB_START, TASK_END, all_task_ends, parse_events, run_group,
-)
+from expworks.operators.eventlog import APP_END, JOB_START, all_task_ends, parse_events, run_group
 
 LINE_SCHEMA = "app_id string, line_no bigint, line string"
 
