@@ -73,8 +73,12 @@ def frequent_word_sets(spark: SparkSession, data_dir: str, min_support: float =
 
 def lda_topics(spark: SparkSession, data_dir: str, k: int = 8, top: int = 10) -> DataFrame:
     """Top words of k LDA topics learned from the document count vectors."""
-    docs = document_vectors(load(spark, data_dir, "word_triples"), VOCABULARY_SIZE)
-    model = LDA(k=k, maxIter=20, seed=SEED, featuresCol="features").fit(docs)
+    work_root(spark)
+    docs = document_vectors(load(spark, data_dir, "word_triples"), VOCABULARY_SIZE).persist()
+    try:
+        model = LDA(k=k, maxIter=20, seed=SEED, featuresCol="features", checkpointInterval=10).fit(docs)
+    finally:
+        docs.unpersist()
     topics = model.describeTopics(top).select(
         F.col("topic").cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),

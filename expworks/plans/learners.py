@@ -24,6 +24,7 @@ from expworks.functions.vectors import sparse_vector
 from expworks.operators.evaluate import binary_scores, regression_scores, report_rows
 from expworks.operators.learners import FeatureCompactor, class1, keyed_train_test, url_examples
 from expworks.plans.reviews import VOCABULARY_TERMS
+from expworks.session import work_root
 from expworks.operators.text_features import review_tokens, term_counts, top_vocabulary
 from expworks.sources.tables import COLLIDER_FEATURES, COLLIDER_MASSES, SEIZURE_FEATURES, load
 
@@ -93,8 +94,13 @@ def random_forest_collider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gradient_boosted_collider(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
-    """Held-out quality of gradient-boosted trees (depth 5, step 0.1, logistic loss)."""
-    gbt = GBTClassifier(maxIter=rounds, maxDepth=5, stepSize=0.1, lossType="logistic", seed=SEED)
+    """Held-out quality of gradient-boosted trees (depth 5, step 0.1, logistic loss).
+
+    The boosting rounds cut their lineage every 10 rounds into the work folder, so a
+    lost executor costs at most 10 rounds of recomputation."""
+    work_root(spark)
+    gbt = GBTClassifier(maxIter=rounds, maxDepth=5, stepSize=0.1, lossType="logistic", seed=SEED,
+                        checkpointInterval=10)
     return _collider_report(spark, data_dir, gbt, {"rounds": float(rounds)})
 
 
