@@ -15,7 +15,12 @@ from pyspark.sql.window import Window
 
 def position_in_group(df: DataFrame, group: str, order: list[Column], out: str = "pos") -> DataFrame:
     """Add `out`: 0-based position of each row within its group under `order`
-    (ties must be broken by the order columns for positions to be deterministic)."""
+    (ties must be broken by the order columns for positions to be deterministic).
+
+    The offsets table has one row per (sorted partition, group) pair, at most
+    partitions + groups rows, and is broadcast; this suits a few large groups (such
+    as the columns of a category index), not millions of small ones, for which a
+    window partitioned by the group is the better plan."""
     sorted_df = df.orderBy(F.col(group), *order).withColumn("_part", F.spark_partition_id())
     local = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)) - 1)
