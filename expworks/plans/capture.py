@@ -60,30 +60,57 @@ class RunEventLog:
             F.col("value").alias("line"),
         )
 
+    def _tail(self, size: int = 1 << 18) -> str:
+        """The last `size` bytes of the run's log file, read through the Hadoop file system."""
+        sc = self.spark.sparkContext
+        jvm = sc._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.folder)
+        fs = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+        files = [st for st in fs.listStatus(folder) if st.getPath().getName().startswith(self.app_id)]
+        if not files:
+            return ""
+        status = files[0]
+        stream = fs.open(status.getPath())
+        try:
+            stream.seek(max(0, status.getLen() - size))
+            data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+        finally:
+            stream.close()
+        return bytes(data).decode("utf-8", "replace")
+
+    def _ends_in_full_log(self, want: set[int]) -> int:
+        return (
+            self.spark.read.text(f"{self.folder}/{self.app_id}*")
+            .filter(F.col("value").contains('"SparkListenerJobEnd"'))
+            .select(F.get_json_object("value", "$['Job ID']").cast("int").alias("j"))
+            .filter(F.col("j").isin(list(want)))
+            .distinct()
+            .count()
+        )
+
     def wait_for_jobs(self, job_ids: list[int], timeout_s: float = 60.0) -> None:
-        """Wait, up to a time limit, until the end events of these jobs are in the log."""
+        """Wait, up to a time limit, until the end events of these jobs are in the log.
+
+        Events are written in the order the listener receives them, so the end event
+        of the last job is looked for in the tail of the file, a read of constant size
+        however long the log; after a few tries the whole log is scanned instead.
+        """
         if not job_ids:
             return
-        want = set(int(j) for j in job_ids)
+        want = {int(j) for j in job_ids}
+        marker = f'"Event":"SparkListenerJobEnd","Job ID":{max(want)},'
         deadline = time.monotonic() + timeout_s
+        tries = 0
         while True:
-            path = f"{self.folder}/{self.app_id}*"
-            try:
-                ends = (
-                    self.spark.read.text(path)
-                    .filter(F.col("value").contains('"SparkListenerJobEnd"'))
-                    .select(F.get_json_object("value", "$['Job ID']").cast("int").alias("j"))
-                    .filter(F.col("j").isin(list(want)))
-                    .distinct()
-                    .count()
-                )
-            except Exception:
-                ends = -1
-            if ends >= len(want):
+            tries += 1
+            if tries <= 40:
+                if marker in self._tail():
+                    return
+            elif self._ends_in_full_log(want) >= len(want):
                 return
             if time.monotonic() > deadline:
                 raise TimeoutError(f"event log missing end events of jobs {sorted(want)}")
-            time.sleep(0.2)
+            time.sleep(0.05)
 
     def stop(self) -> None:
         if self._listener is not None:
