@@ -127,7 +127,7 @@ FROM seen c GROUP BY c.column_name
 # Rows per useful_count bucket among favourable reviews.
 STAGE_CHAIN_BUCKET_SQL = """
 SELECT CASE WHEN useful_count < 0 THEN 0.0 WHEN useful_count < 5 THEN 1.0 WHEN useful_count < 20 THEN 2.0
-            WHEN useful_count < 100 THEN 3.0 ELSE 4.0 END AS bucket,
+            WHEN useful_count < 100 THEN 3.0 ELSE 4.0 END::DOUBLE AS bucket,
        count(*) AS n_rows
 FROM drug_reviews WHERE rating >= 7 GROUP BY 1
 """
