@@ -123,3 +123,14 @@ def test_spec_catalog(spark, sf001):
     assert valid and all(r.table in ("eeg_segments", "drug_reviews", "collider_events") for r in valid)
     assert all(r.estimators for r in valid)
     assert all(r.errors == [] for r in valid)
+
+
+def test_custom_components_in_every_slot(spark, sf001):
+    from expworks.plans.custom import custom_component_slots
+
+    rows = {r.name: r.value for r in custom_component_slots(spark, sf001).collect()}
+    assert set(rows) == {"brier", "auc", "fitTime", "transformTime", "trainCount", "testCount",
+                         "resultsFirstRowSize"}
+    assert 0.0 <= rows["brier"] <= 1.0 and rows["auc"] > 0.6
+    total = spark.read.parquet(f"{sf001}/collider_events.parquet").count()
+    assert rows["trainCount"] + rows["testCount"] == total
