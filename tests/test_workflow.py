@@ -118,3 +118,28 @@ def test_several_metric_levels(spark, sf0001):
     assert len(data_files(spark, f"{out}/metrics")) == 1
     assert len(data_files(spark, f"{out}/task_metrics")) == 1
     assert "stage_name" in res.metrics.columns
+
+
+def test_empty_test_part_is_a_clear_error(spark, toy):
+    class AllTrain:
+        def split(self, d):
+            return [d, d.filter(F.lit(False))]
+
+    with pytest.raises(ValueError, match="test part is empty"):
+        run_experiment(spark, _exp(toy, splitter=AllTrain()))
+
+
+def test_renamer_copy_and_persistence(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from expworks.operators.features import ColumnRenamer, NumberedAssembler
+
+    stage = ColumnRenamer(existingName="y", newName="label")
+    copied = stage.copy()
+    assert copied.getOrDefault(copied.existingName) == "y" and copied.getOrDefault(copied.newName) == "label"
+    df = spark.createDataFrame([(1.0, 2.0, 1)], "x1 double, x2 double, y int")
+    model = Pipeline(stages=[NumberedAssembler(prefix="x", count=2, labelSource="y", labelCol="label")]).fit(df)
+    path = str(tmp_path / "model")
+    model.write().save(path)
+    again = PipelineModel.load(path)
+    assert again.transform(df).columns == model.transform(df).columns == ["x1", "x2", "label", "features"]
