@@ -182,3 +182,43 @@ class ReviewTextCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritabl
         from expworks.functions.text import clean_text
 
         return dataset.withColumn(self.getOrDefault(self.outputCol), clean_text(F.col(self.getOrDefault(self.inputCol))))
+
+
+def fuse_string_indexers(stages: list) -> list:
+    """Replace runs of consecutive single-column StringIndexers that share their
+    settings, and do not read each other's outputs, by one multi-column indexer.
+
+    Each indexer's fit is a pass over the data; the fused indexer learns the same
+    maps (frequency order, ties by value) in one pass. Other stages are kept as they are.
+    """
+    out: list = []
+    group: list[StringIndexer] = []
+
+    def settings(s: StringIndexer) -> tuple:
+        return (s.getOrDefault(s.handleInvalid), s.getOrDefault(s.stringOrderType))
+
+    def single(s) -> bool:
+        return (type(s) is StringIndexer and s.isSet(s.inputCol) and s.isSet(s.outputCol)
+                and not s.isSet(s.inputCols))
+
+    def flush() -> None:
+        if len(group) == 1:
+            out.append(group[0])
+        elif group:
+            invalid, order = settings(group[0])
+            out.append(StringIndexer(inputCols=[g.getInputCol() for g in group],
+                                     outputCols=[g.getOutputCol() for g in group],
+                                     handleInvalid=invalid, stringOrderType=order))
+        group.clear()
+
+    for stage in stages:
+        if single(stage) and group and (settings(stage) != settings(group[0])
+                                        or stage.getInputCol() in {g.getOutputCol() for g in group}):
+            flush()
+        if single(stage):
+            group.append(stage)
+        else:
+            flush()
+            out.append(stage)
+    flush()
+    return out

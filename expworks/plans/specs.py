@@ -179,6 +179,14 @@ def load_document(doc_or_path: str) -> dict:
     return json.loads(doc_or_path)
 
 
+def java_string_hash(text: str) -> int:
+    """Java's String.hashCode of text, as a signed 32-bit integer."""
+    h = 0
+    for unit in text.encode("utf-16-be").hex(" ", 2).split():
+        h = (31 * h + int(unit, 16)) & 0xFFFFFFFF
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
 def _stage(component: dict):
     from expworks.operators.features import ColumnRenamer
 
@@ -188,7 +196,12 @@ def _stage(component: dict):
     cls = ml_class(name)
     if cls is None:
         raise ValueError(f"unknown class {name}")
-    return cls(**params)
+    stage = cls(**params)
+    if stage.hasParam("seed") and "seed" not in params:
+        # The JVM stage's default seed is the hash of its class name, the same in every
+        # process; Python's default depends on per-process string hashing.
+        stage.setSeed(java_string_hash(name))
+    return stage
 
 
 def build_experiment(doc: dict, data_dir: str, out_dir: str, registry: dict | None = None):

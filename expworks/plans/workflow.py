@@ -30,6 +30,7 @@ from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import DataFrame, SparkSession
 
 from expworks.operators.eventlog import check_level, metrics_table
+from expworks.operators.features import fuse_string_indexers
 from expworks.operators.evaluate import REPORT_SCHEMA
 from expworks.plans.capture import RunEventLog, job_group, jobs_of_group, new_run_id
 from expworks.session import fresh_dir, storage_level
@@ -103,8 +104,9 @@ def _read(spark: SparkSession, reader: Any) -> DataFrame:
 
 
 def fit_transform_chain(stages: list, fit_on: DataFrame) -> PipelineModel:
-    """Fit an ordered chain of stages; an empty chain is the identity."""
-    return Pipeline(stages=list(stages)).fit(fit_on)
+    """Fit an ordered chain of stages; an empty chain is the identity. Consecutive
+    single-column string indexers are fitted together in one pass."""
+    return Pipeline(stages=fuse_string_indexers(list(stages))).fit(fit_on)
 
 
 def _evaluate(ev: Any, results: DataFrame) -> float:

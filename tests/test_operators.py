@@ -186,3 +186,22 @@ def test_pairs_within_groups_salted(spark):
     want = sorted((g, a, b) for g in ("hot", "a", "b")
                   for a, b in combinations(sorted(i for k, i in rows if k == g), 2))
     assert got == want
+
+
+def test_fused_indexers_match_separate_ones(spark, sf001):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    from expworks.operators.features import fuse_string_indexers
+
+    df = spark.read.parquet(f"{sf001}/drug_reviews.parquet")
+    stages = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep")
+              for c in ("drug_name", "condition", "review_date")]
+    stages.append(VectorAssembler(inputCols=["drug_name_i", "condition_i"], outputCol="v"))
+    stages.append(StringIndexer(inputCol="drug_name_i", outputCol="again", handleInvalid="keep"))
+    fused = fuse_string_indexers(stages)
+    assert len(fused) == 3 and fused[0].getInputCols() == ["drug_name", "condition", "review_date"]
+    cols = ["review_id", "drug_name_i", "condition_i", "review_date_i", "again"]
+    a = Pipeline(stages=stages).fit(df).transform(df).select(*cols)
+    b = Pipeline(stages=fused).fit(df).transform(df).select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
