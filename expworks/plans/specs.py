@@ -171,14 +171,6 @@ def validation_table(specs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Building and running an experiment from a document
 
-def load_document(doc_or_path: str) -> dict:
-    """A document given inline, or as the path of a file holding it."""
-    if os.path.isfile(doc_or_path):
-        with open(doc_or_path, encoding="utf-8") as fh:
-            return json.loads(fh.read())
-    return json.loads(doc_or_path)
-
-
 def java_string_hash(text: str) -> int:
     """Java's String.hashCode of text, as a signed 32-bit integer."""
     h = 0

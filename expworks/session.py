@@ -65,17 +65,6 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    fs, jpath = _fs_and_path(spark, folder)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
-# Storage level names accepted in experiment documents. The JVM's plain levels
-# keep deserialized objects; Python's StorageLevel constants are serialized, so
-# the deserialized flag is set explicitly. The _SER names map to the serialized
-# form of the same level.
 STORAGE_LEVELS = {
     "NONE": StorageLevel(False, False, False, False, 1),
     "DISK_ONLY": StorageLevel(True, False, False, False, 1),
