@@ -143,3 +143,21 @@ def test_renamer_copy_and_persistence(spark, tmp_path):
     model.write().save(path)
     again = PipelineModel.load(path)
     assert again.transform(df).columns == model.transform(df).columns == ["x1", "x2", "label", "features"]
+
+
+def test_empty_chain_is_identity(spark, toy):
+    from expworks.plans.workflow import fit_transform_chain
+
+    out = fit_transform_chain([], toy).transform(toy)
+    assert out.columns == toy.columns
+    assert out.exceptAll(toy).count() == 0 and toy.exceptAll(out).count() == 0
+
+
+def test_unknown_format_fails_before_writing(spark, toy, tmp_path):
+    from expworks.sources.io import SparkWriter
+    from expworks.session import path_exists
+
+    target = str(tmp_path / "out")
+    with pytest.raises(ValueError):
+        SparkWriter("spreadsheet", target).write(toy)
+    assert not path_exists(spark, target)
