@@ -107,14 +107,19 @@ class FeatureCompactor:
     space size, broadcast once to the executors.
     """
 
-    def __init__(self, indices_col: str = "feat_idx", values_col: str = "feat_val", output_col: str = "compact"):
+    def __init__(self, indices_col: str = "feat_idx", values_col: str = "feat_val", output_col: str = "compact",
+                 max_features: int = URL_FEATURE_SPACE):
         self.indices_col, self.values_col, self.output_col = indices_col, values_col, output_col
+        self.max_features = max_features
 
     def fit(self, df: DataFrame) -> "FeatureCompactorModel":
         import numpy as np
 
-        used = df.select(F.explode(self.indices_col).alias("i")).distinct().orderBy("i")
-        arr = np.array([r["i"] for r in used.collect()], dtype=np.int64)
+        used = df.select(F.explode(self.indices_col).alias("i")).distinct()
+        n_used = used.count()
+        if n_used > self.max_features:
+            raise ValueError(f"{n_used} distinct feature indices exceed the feature space of {self.max_features}")
+        arr = np.array([r["i"] for r in used.orderBy("i").collect()], dtype=np.int64)
         return FeatureCompactorModel(df.sparkSession, arr, self)
 
 

@@ -84,10 +84,12 @@ def lda_topics(spark: SparkSession, data_dir: str, k: int = 8, top: int = 10) ->
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),
     )
     vocab = load(spark, data_dir, "vocabulary")
-    return topics.select(
+    top_words = topics.select(
         "topic", (F.col("pos") + 1).cast("int").alias("rank"),
         (F.col("tw.termIndices") + 1).cast("int").alias("word_id"), F.col("tw.termWeights").alias("weight"),
-    ).join(F.broadcast(vocab), "word_id").select("topic", "rank", "word", "weight")
+    )
+    # k x top rows, bounded by the parameters, so this side is the one broadcast.
+    return vocab.join(F.broadcast(top_words), "word_id").select("topic", "rank", "word", "weight")
 
 
 def bisecting_kmeans_documents(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
