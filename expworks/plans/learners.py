@@ -245,3 +245,30 @@ def chi_square_select_readings(spark: SparkSession, data_dir: str, top: int = 20
     ).withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("p_value").asc(), F.col("chi2").desc(), F.col("pos").asc())).cast("int"))
     return ranked.filter(F.col("rank") <= top).select("column_name", "chi2", "p_value", "rank")
+
+
+def boosting_rounds_curve(spark: SparkSession, data_dir: str, rounds: int = 50, every: int = 10) -> DataFrame:
+    """Held-out area under ROC of the boosted collision model after every `every` rounds.
+
+    Boosting is sequential, so the first n trees of one fitted model are the model an
+    n-round fit would give; the curve therefore needs one fit, and each point is the
+    AUC of the partial margin sum(w_i * tree_i(x), i < n) over the test rows.
+    """
+    work_root(spark)
+    df = load(spark, data_dir, "collider_events")
+    train, test = keyed_train_test(df, "event_id")
+    assembler = VectorAssembler(inputCols=COLLIDER_FEATURES, outputCol="features")
+    gbt = GBTClassifier(maxIter=rounds, maxDepth=5, stepSize=0.1, lossType="logistic", seed=SEED,
+                        checkpointInterval=10).fit(assembler.transform(train))
+    scored = assembler.transform(test).select("label", "features")
+    for i, tree in enumerate(gbt.trees):
+        scored = tree.copy().setPredictionCol(f"_t{i}").transform(scored)
+    weights = gbt.treeWeights
+    margins = {n: sum((F.col(f"_t{i}") * weights[i] for i in range(n)), F.lit(0.0))
+               for n in range(every, rounds + 1, every)}
+    scored = scored.select("label", *[m.alias(f"m{n}") for n, m in margins.items()]).persist()
+    try:
+        rows = [(n, binary_scores(scored, f"m{n}", "label")["areaUnderROC"]) for n in margins]
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame(rows, "rounds int, auc double")

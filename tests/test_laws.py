@@ -239,3 +239,12 @@ def test_document_vectors_hold_the_triples(spark, sf001):
         assert r.features.size == 20000
         got[r.doc_id] = dict(zip(r.features.indices.tolist(), r.features.values.tolist()))
     assert got == want
+
+
+def test_boosting_curve_points_are_truncated_models(spark, sf001):
+    curve = {r.rounds: r.auc for r in learners.boosting_rounds_curve(spark, sf001, rounds=20, every=10).collect()}
+    ten = {r.name: r.value for r in learners.gradient_boosted_collider(spark, sf001, rounds=10).collect()}
+    twenty = {r.name: r.value for r in learners.gradient_boosted_collider(spark, sf001, rounds=20).collect()}
+    assert sorted(curve) == [10, 20]
+    assert curve[10] == pytest.approx(ten["areaUnderROC"], abs=1e-12)
+    assert curve[20] == pytest.approx(twenty["areaUnderROC"], abs=1e-12)
