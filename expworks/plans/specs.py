@@ -196,6 +196,18 @@ def _stage(component: dict):
     return stage
 
 
+def resolve_output(out_dir: str, location: str) -> str:
+    """A document's output location inside out_dir. Only the relative part is
+    normalised, so a scheme such as hdfs:// in out_dir is kept; a location that
+    climbs out of out_dir is an error."""
+    import posixpath
+
+    rel = posixpath.normpath(location.lstrip("/"))
+    if rel == ".." or rel.startswith("../"):
+        raise ValueError(f"output location {location!r} leaves the run folder")
+    return f"{out_dir.rstrip('/')}/{rel}"
+
+
 def build_experiment(doc: dict, data_dir: str, out_dir: str, registry: dict | None = None):
     """An Experiment from a document: the reader's table is looked up by file name in
     data_dir, and writer locations are resolved inside out_dir. A registry maps extra
@@ -227,8 +239,8 @@ def build_experiment(doc: dict, data_dir: str, out_dir: str, registry: dict | No
         if custom is not None:
             return custom
         p = component["parameters"]
-        location = os.path.normpath(f"{out_dir}/{str(p['location']).lstrip('./')}")
-        return SparkWriter(p.get("format", "csv"), location, p.get("options", {}), p.get("coalesce"))
+        return SparkWriter(p.get("format", "csv"), resolve_output(out_dir, str(p["location"])),
+                           p.get("options", {}), p.get("coalesce"))
 
     def stage(component: dict):
         return make(component) or _stage(component)

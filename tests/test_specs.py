@@ -134,3 +134,15 @@ def test_custom_components_in_every_slot(spark, sf001):
     assert 0.0 <= rows["brier"] <= 1.0 and rows["auc"] > 0.6
     total = spark.read.parquet(f"{sf001}/collider_events.parquet").count()
     assert rows["trainCount"] + rows["testCount"] == total
+
+
+def test_output_locations_stay_in_the_run_folder():
+    import pytest
+
+    from expworks.plans.specs import resolve_output
+
+    assert resolve_output("hdfs://nn:8020/w/runs", "./metrics/run000/app-metrics.csv") == \
+        "hdfs://nn:8020/w/runs/metrics/run000/app-metrics.csv"
+    assert resolve_output("/w/runs/", "/a/b.csv") == "/w/runs/a/b.csv"
+    with pytest.raises(ValueError):
+        resolve_output("/w/runs", "../elsewhere")
