@@ -270,14 +270,27 @@ def build_experiment(doc: dict, data_dir: str, out_dir: str, registry: dict | No
     )
 
 
-def run_document(spark: SparkSession, doc_or_path: str, data_dir: str, out_dir: str, registry: dict | None = None):
-    """Validate, then run one document (inline text or a file path)."""
-    from expworks.plans.workflow import run_experiment
+def document_text(spark: SparkSession, doc_or_path: str) -> str:
+    """The text of a document given inline or as a file path."""
+    from expworks.session import path_exists
 
-    text = doc_or_path
+    if doc_or_path.lstrip().startswith("{"):
+        return doc_or_path
     if os.path.isfile(doc_or_path):
         with open(doc_or_path, encoding="utf-8") as fh:
-            text = fh.read()
+            return fh.read()
+    if "://" in doc_or_path or doc_or_path.startswith("/"):
+        if path_exists(spark, doc_or_path):
+            return spark.read.text(doc_or_path, wholetext=True).first()["value"]
+    return doc_or_path
+
+
+def run_document(spark: SparkSession, doc_or_path: str, data_dir: str, out_dir: str, registry: dict | None = None):
+    """Validate, then run one document: inline JSON text, a local file path, or the
+    path of a file on any Hadoop-compatible file system."""
+    from expworks.plans.workflow import run_experiment
+
+    text = document_text(spark, doc_or_path)
     errors = validate_document(text)
     if errors:
         raise ValueError(f"invalid experiment document: {errors}")
