@@ -128,7 +128,8 @@ def silhouette(df: DataFrame, features: str, cluster: str, max_clusters: int = 1
     other clusters; s(i) = (b - a) / max(a, b), and 0 when A has one row.
     Means use sum |x - y|^2 = n|x|^2 - 2 x.S + Q with per-cluster sums S and Q,
     so the cost is one aggregation plus one pass; only the per-cluster sums
-    (clusters x dimensions) reach the driver, checked against max_clusters.
+    (clusters x dimensions) reach the driver, checked against max_clusters, and
+    their broadcast is destroyed once the mean is computed.
     """
     import numpy as np
     import pandas as pd
@@ -174,7 +175,11 @@ def silhouette(df: DataFrame, features: str, cluster: str, max_clusters: int = 1
             yield pd.DataFrame({"s": s})
 
     per_row = data.mapInPandas(score, schema=T.StructType([T.StructField("s", T.DoubleType())]))
-    return per_row.agg(F.avg("s").alias("value")).select(F.lit("silhouette").alias("name"), "value")
+    try:
+        value = per_row.agg(F.avg("s")).first()[0]
+    finally:
+        bc.destroy()
+    return spark.createDataFrame([("silhouette", value)], REPORT_SCHEMA)
 
 
 ship_by_value(__name__)
