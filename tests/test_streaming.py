@@ -52,3 +52,18 @@ def test_url_counts_restart(spark, sf001, tmp_path):
     assert _same(after, once)
     total = after.agg(F.sum("rows") + F.sum("late_dropped")).first()[0]
     assert total == urls.count()
+
+
+def test_app_summary_restart(spark, sf001, tmp_path):
+    lines = spark.read.parquet(os.path.join(sf001, "event_log_lines.parquet"))
+    chunk = F.floor((F.col("line_no") - 1) / 250)
+    n_chunks = lines.agg(F.max(chunk)).first()[0] + 1
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(lines, landing, chunk, range(0, 1), ["app_id", "line_no"])
+    eventlog_stream.stream_app_run_summary(spark, landing, out)
+    _land(lines, landing, chunk, range(1, n_chunks), ["app_id", "line_no"])
+    resumed = eventlog_stream.stream_app_run_summary(spark, landing, out)
+    landing2, out2 = str(tmp_path / "landing2"), str(tmp_path / "out2")
+    lines.repartition(1).sortWithinPartitions("app_id", "line_no").write.parquet(landing2)
+    once = eventlog_stream.stream_app_run_summary(spark, landing2, out2)
+    assert _same(resumed, once)
