@@ -108,14 +108,20 @@ class FeatureCompactor:
     """
 
     def __init__(self, indices_col: str = "feat_idx", values_col: str = "feat_val", output_col: str = "compact",
-                 max_features: int = URL_FEATURE_SPACE):
+                 max_features: int = URL_FEATURE_SPACE, min_rows: int = 1):
         self.indices_col, self.values_col, self.output_col = indices_col, values_col, output_col
-        self.max_features = max_features
+        self.max_features, self.min_rows = max_features, min_rows
 
     def fit(self, df: DataFrame) -> "FeatureCompactorModel":
+        """Learn the features present in at least min_rows rows of df (indices are
+        distinct within a row, so a feature's row count is its number of entries)."""
         import numpy as np
 
-        used = df.select(F.explode(self.indices_col).alias("i")).distinct()
+        entries = df.select(F.explode(self.indices_col).alias("i"))
+        if self.min_rows <= 1:
+            used = entries.distinct()
+        else:
+            used = entries.groupBy("i").count().filter(F.col("count") >= self.min_rows).select("i")
         n_used = used.count()
         if n_used > self.max_features:
             raise ValueError(f"{n_used} distinct feature indices exceed the feature space of {self.max_features}")

@@ -272,3 +272,30 @@ def boosting_rounds_curve(spark: SparkSession, data_dir: str, rounds: int = 50,
     finally:
         scored.unpersist()
     return spark.createDataFrame(rows, "rounds int, auc double")
+
+
+def url_feature_pruning(spark: SparkSession, data_dir: str, min_rows=(1, 2, 5)) -> DataFrame:
+    """The URL linear SVM fitted on the features seen in at least k training rows, for
+    each k: kept features and held-out AUC and accuracy, to choose how far the very
+    sparse token space can be pruned before learning. k = 1 keeps every seen feature,
+    which is the model of the URL experiment."""
+    data = url_examples(load(spark, data_dir, "url_vectors"))
+    train, test = keyed_train_test(data, "url_id")
+    train, test = train.persist(), test.persist()
+    rows = []
+    try:
+        for k in min_rows:
+            compactor = FeatureCompactor(min_rows=k).fit(train)
+            svm = LinearSVC(maxIter=20, regParam=0.01, featuresCol="compact", standardization=False)
+            scored = svm.fit(compactor.transform(train)).transform(compactor.transform(test)).select(
+                "label", "prediction", class1("rawPrediction").alias("margin")).persist()
+            try:
+                auc = binary_scores(scored, "margin", "label")["areaUnderROC"]
+                acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
+            finally:
+                scored.unpersist()
+            rows.append((int(k), compactor.size, auc, acc))
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return spark.createDataFrame(rows, "min_rows int, kept_features bigint, auc double, accuracy double")

@@ -248,3 +248,14 @@ def test_boosting_curve_points_are_truncated_models(spark, sf001):
     assert sorted(curve) == [10, 20]
     assert curve[10] == pytest.approx(ten["areaUnderROC"], abs=1e-12)
     assert curve[20] == pytest.approx(twenty["areaUnderROC"], abs=1e-12)
+
+
+def test_url_feature_pruning(spark, sf001):
+    from expworks.plans import experiments
+
+    rows = sorted(learners.url_feature_pruning(spark, sf001).collect(), key=lambda r: r.min_rows)
+    kept = [r.kept_features for r in rows]
+    assert kept == sorted(kept, reverse=True) and kept[0] > kept[-1]
+    full = {r.name: r.value for r in experiments.url_reputation_svm_experiment(spark, sf001).collect()}
+    assert rows[0].auc == pytest.approx(full["auc"], abs=1e-12)
+    assert rows[0].accuracy == pytest.approx(full["accuracy"], abs=1e-12)
