@@ -9,11 +9,15 @@ whole pair, and a list of equal pairs is far shorter. The size where pairs stop
 is chosen by comparing the number of pairs with the expected length of the lists.
 
 A list of n sets is not compared pair by pair. Each set is first compared with the list's
-leader; linked sets form components; and only sets of one list that are still in different
-components are then compared with each other. Thus a text copied thousands of times with
+leader, and linked sets form components. In lists that still hold several components, each
+component gets a leader; this is repeated as long as it adds a tenth to the links. Only then are sets of different components in
+one list compared with each other. Thus a text copied thousands of times with
 small changes costs about one comparison per copy, yet every pair is either compared or
 known to be connected, and the components are exact.
 
+Before texts are fetched for a comparison, a parity bitmap of PARITY_BITS bits per set rules
+out most pairs: two sets differ in at least as many shingles as their bitmaps in bits.
+
 Defined results: texts without words have an empty set and link with nothing. A text with
 fewer words than a shingle is one shingle. Rows that repeat a doc_id are one document: its
 links are those of all its texts. A null doc_id has its set's size but no component.
@@ -36,9 +40,10 @@ from expworks.llm.word_hashes import mix, shingle_sets, slices
 from expworks.sources.tables import load
 
 SHINGLE, THRESHOLD = 5, Fraction(4, 5)
-COUNTERS = 1 << 20  # counters for frequent shingles, shared by all shingles with equal leading bits
+COUNTERS = 1 << 22  # counters for frequent shingles, shared by all shingles with equal leading bits
 SAMPLED = 1 << 10  # one shingle in so many is counted exactly, to learn how long the lists are
-SETS = "doc_id long, n_shingles long, set_id long, set_check long, frequent array<int>, sampled array<long>"
+PARITY_BITS = 1024
+SETS = "doc_id long, n_shingles long, set_id long, set_check long, parity array<long>, frequent array<int>, often array<int>, sampled array<long>"
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
@@ -50,22 +55,38 @@ def document_sets(docs: DataFrame) -> DataFrame:
             for part in slices(batch):
                 sets = shingle_sets(part.column("text"), SHINGLE)
                 every = np.concatenate([*sets, np.zeros(0, np.uint64)]).astype(np.uint64)
-                counts += np.bincount(every >> np.uint64(44), minlength=COUNTERS)
+                counts += np.bincount(every >> np.uint64(42), minlength=COUNTERS)
                 sampled = every[every % np.uint64(SAMPLED) == 0].view(np.int64)
                 ids = np.array([[mix(s).sum(dtype=np.uint64), (s * (s >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64)] for s in sets], np.uint64)
-                yield _rows(part.column("doc_id"), [len(s) for s in sets], ids.view(np.int64), None, None)
-                yield _rows(pa.nulls(1, pa.int64()), [None], np.zeros((1, 2), np.int64), None, [sampled])
-        often = np.flatnonzero(counts > 32 + 4 * counts.mean()).astype(np.int32)
-        yield _rows(pa.nulls(1, pa.int64()), [None], np.zeros((1, 2), np.int64), [often], None)
-
-    def _rows(doc_id, sizes, ids, frequent, sampled):
-        lists = [pa.array(x, pa.list_(t)) if x else pa.nulls(len(sizes), pa.list_(t)) for x, t in ((frequent, pa.int32()), (sampled, pa.int64()))]
+                yield _rows(part.column("doc_id"), [len(s) for s in sets], ids.view(np.int64), [parity(s) for s in sets], (None, None), None)
+                yield _rows(pa.nulls(1, pa.int64()), [None], np.zeros((1, 2), np.int64), None, (None, None), [sampled])
+        frequent = np.flatnonzero(counts > 6 + 4 * counts.mean())
+        yield _rows(pa.nulls(1, pa.int64()), [None], np.zeros((1, 2), np.int64), None, ([frequent], [counts[frequent]]), None)
+
+    def _rows(doc_id, sizes, ids, parities, frequent, sampled):
+        lists = [pa.array(x, pa.list_(t)) if x else pa.nulls(len(sizes), pa.list_(t))
+                 for x, t in ((parities, pa.int64()), *((f, pa.int32()) for f in frequent), (sampled, pa.int64()))]
         return pa.RecordBatch.from_arrays([doc_id, pa.array(sizes, pa.int64()), pa.array(ids[:, 0]), pa.array(ids[:, 1]), *lists],
-                                          ["doc_id", "n_shingles", "set_id", "set_check", "frequent", "sampled"])
+                                          ["doc_id", "n_shingles", "set_id", "set_check", "parity", "frequent", "often", "sampled"])
 
     return written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, SETS), "shingle-sets")
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of PARITY_BITS bits, as 64-bit words."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs(a, b) of sets whose bitmaps and sizes do not rule the threshold out."""
+    a, b = (groups.select(F.col("set_id").alias(k), F.col("parity").alias(f"{k}_parity"), F.col("size").alias(f"{k}_size")) for k in "ab")
+    differ = sum(F.bit_count(F.get("a_parity", F.lit(i)).bitwiseXOR(F.get("b_parity", F.lit(i)))) for i in range(PARITY_BITS // 64))
+    top, bottom = threshold.numerator, threshold.denominator
+    allowed = (F.col("a_size") + F.col("b_size")) * (bottom - top)
+    return pairs.join(a, "a").join(b, "b").filter(differ * (bottom + top) <= allowed).select("a", "b").distinct()
+
+
 def least_shared(size: int, threshold: Fraction) -> int:
     """How many elements a set of this size shares with any set it links to."""
     return ceil(size * threshold)
@@ -87,7 +108,7 @@ def keys_of_set(shingles: np.ndarray, frequent: np.ndarray, boundary: int, thres
     if size < 2:
         return shingles[:0]
     take = size - shared + 2
-    order = np.lexsort((shingles, frequent[(shingles >> np.uint64(44)).astype(np.int64)]))[:take]
+    order = np.lexsort((shingles, frequent[(shingles >> np.uint64(42)).astype(np.int64)]))[:take]
     first = shingles[order]
     keys = [shingles[:0]]
     if size <= boundary:
@@ -157,8 +178,11 @@ def _compare_with_leader(threshold: Fraction):
     return compare
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs(a, b) of sets whose similarity reaches the threshold."""
+def _similar(pairs: DataFrame, docs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """(a, b): the documents of those pairs(a, b) of sets whose similarity reaches the threshold."""
+    involved = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+    nodes = written(groups.join(involved, "set_id").select("set_id", "node"), "compared-sets")
+    texts = written(docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node"), "set-texts")
     top, bottom = threshold.numerator, threshold.denominator
 
     @F.arrow_udf("boolean")
@@ -171,49 +195,60 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFra
         return pa.array(answers, pa.bool_())
 
     a, b = (texts.select(F.col("set_id").alias(k), F.col("node").alias(f"{k}_node"), F.col("text").alias(f"{k}_text")) for k in "ab")
-    return pairs.join(a, "a").join(b, "b").filter(linked("a_text", "b_text")).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+    both = pairs.join(a, "a").join(b, "b").repartition(pairs.sparkSession.sparkContext.defaultParallelism * 2, "a", "b")
+    found = both.filter(linked("a_text", "b_text"))
+    return written(found.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), "similar-sets")
 
 
-def _pairs_across(lists: DataFrame, components: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets in one list that no chain of links connects yet."""
-    told = lists.join(nodes, "set_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    told = told.select("key", "set_id", "size", "component")
+def _mixed_lists(lists: DataFrame, components: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, set_id, size, component) of the lists whose sets are in different components."""
+    told = lists.join(groups.select("set_id", "node"), "set_id").join(components, "node", "left")
+    told = told.select("key", "set_id", "size", F.coalesce("component", "node").alias("component"))
     mixed = told.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key")
-    left = written(told.join(mixed, "key"), "mixed-lists")
-    right = left.select(F.col("key").alias("k"), F.col("set_id").alias("b"), F.col("size").alias("m"), F.col("component").alias("other"))
-    close = (F.col("size") <= F.col("m")) & (F.col("size") * threshold.denominator >= F.col("m") * threshold.numerator)
-    across = left.join(right, (F.col("key") == F.col("k")) & (F.col("component") != F.col("other")) & close)
+    return written(told.join(mixed, "key"), "mixed-lists")
+
+
+def _pairs_across(mixed: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
+    """(a, b): sets of one list in different components, one from each table, of sizes that allow a link."""
+    other = others.select(F.col("key").alias("k"), F.col("set_id").alias("b"), F.col("size").alias("m"), F.col("component").alias("other"))
+    close = F.least("size", "m") * threshold.denominator >= F.greatest("size", "m") * threshold.numerator
+    across = mixed.join(other, (F.col("key") == F.col("k")) & (F.col("component") != F.col("other")) & close)
     return across.select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
 
 
 def similar_components(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of docs(doc_id, text)."""
     described = document_sets(docs)
-    sets = described.filter("n_shingles is not null").drop("frequent", "sampled")
-    counts = described.select(F.explode("frequent").alias("c")).groupBy("c").count().collect()
-    frequent = np.zeros(COUNTERS, np.int32)
+    sets = described.filter("n_shingles is not null").select("doc_id", "n_shingles", "set_id", "set_check")
+    counts = described.select(F.explode(F.arrays_zip("frequent", "often")).alias("f")).groupBy("f.frequent").agg(F.sum("f.often")).collect()
+    frequent = np.zeros(COUNTERS, np.uint8)
     for c, n in counts:
-        frequent[c] = n
+        frequent[c] = int(n).bit_length()
     length = described.select(F.explode("sampled").alias("s")).groupBy("s").count().agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0]
     boundary = choose_boundary(min(length or 1.0, 100.0), threshold)
 
-    groups = sets.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id", "set_check").agg(F.min("doc_id").alias("node"))
+    groups = described.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id", "set_check").agg(
+        F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("size"), F.any_value("parity").alias("parity"))
     groups = written(groups, "equal-sets")
     posted = _posted_keys(docs, frequent, boundary, threshold).repartition("key").sortWithinPartitions("key", "size", "set_id")
     met = written(posted.mapInArrow(_compare_with_leader(threshold), "key long, set_id long, size int, leader long"), "lists")
     pairs = met.filter("leader is not null").select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
     lists = met.filter("leader is null").select("key", "set_id", "size").distinct()
 
-    pairs = written(pairs, "pairs")
-    involved = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    nodes = groups.join(involved, "set_id").select("set_id", "node")
-    texts = written(docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node"), "set-texts")
-
+    compared = written(pairs, "pairs")
+    pairs = written(_may_be_similar(compared, groups, threshold), "close-pairs")
     same = sets.filter("n_shingles > 0").join(groups, ["set_id", "set_check"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b")).filter("a != b").distinct()
-    links = written(_similar(pairs, texts, threshold), "similar-sets")
-    components = connected_components(links)
-    further = _pairs_across(lists, components, groups.select("set_id", "node"), threshold).join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(written(_similar(further, texts, threshold), "similar-sets"))
+    links = _similar(pairs, docs, groups, threshold)
+    leading, turn = True, 0
+    while leading:
+        mixed = _mixed_lists(lists, connected_components(links), groups)
+        leader = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "size")).alias("first")
+        leaders = mixed.groupBy("key", "component").agg(leader).select("key", "component", "first.set_id", "first.size")
+        further = written(_may_be_similar(_pairs_across(mixed, leaders, threshold), groups, threshold), "close-pairs")
+        found = _similar(further, docs, groups, threshold)
+        leading, turn, links = found.count() * 10 > links.count(), turn + 1, links.unionByName(found)
+    rest = written(_may_be_similar(_pairs_across(mixed, mixed, threshold), groups, threshold).join(compared, ["a", "b"], "left_anti"), "close-pairs")
+    links = links.unionByName(_similar(rest, docs, groups, threshold))
     components = connected_components(links.unionByName(same))
     found = sets.join(components, F.col("doc_id") == F.col("node"), "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -10,7 +10,7 @@ earlier text, and the words it covers can go.
 
 Most suffixes occur once and need not travel. Every sequence of ``length`` words is marked
 by the smallest hash among its ANCHOR-word parts, and equal sequences have equal marks. So
-only the marks are compared first, about one for every six words, and only documents with a
+only the marks are compared first, about one for every five words, and only documents with a
 mark known elsewhere send those suffixes that bear it. Suffixes that repeat within a batch
 of documents are decided there and spread over all tasks, hence a passage in a third of
 all documents burdens no single task.
@@ -34,7 +34,7 @@ from expworks.llm.tables import written
 from expworks.llm.word_hashes import slices, window_hashes, word_hashes
 from expworks.sources.tables import load
 
-LENGTH, ANCHOR = 13, 4
+LENGTH, ANCHOR = 13, 6
 PREFIXES = (1, 2, 4)  # lengths to choose from; the whole path where even the longest is frequent
 COUNTERS = 1 << 16
 
