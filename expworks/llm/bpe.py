@@ -77,11 +77,28 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, identity)
 
 
+class KnownParts(dict):
+    """Ids of the matches seen before; a new match is encoded when it is first asked for."""
+
+    def __init__(self, model: bytes):
+        import sentencepiece
+
+        self.encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
+
+    def __missing__(self, part: str) -> list[int]:
+        ids = self.encode(_stand_ins(part.encode()))
+        if len(part) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[part] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts inside a worker; the sentencepiece processor is built on first use."""
 
     def __init__(self, model: bytes):
-        self.model, self.known, self.processor = model, {}, None
+        self.model, self.known = model, None
 
     def __getstate__(self):
         return self.model
@@ -90,29 +107,15 @@ class Encoder:
         self.__init__(model)
 
     def __call__(self, texts: list[str | None]) -> pa.Array:
-        if self.processor is None:
+        if self.known is None:
             import regex
-            import sentencepiece
 
-            self.split = regex.compile(PATTERN).findall
-            self.processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        ids, ends = [], [0]
+            self.split, self.known = regex.compile(PATTERN).findall, KnownParts(self.model)
+        ids, ends = [np.zeros(0, np.int32)], [0]
         for text in texts:
-            parts = self.split(text or "")
-            new = [p for p in dict.fromkeys(parts) if p not in self.known]
-            if new:
-                found = dict(zip(new, self.processor.encode([_stand_ins(p.encode()) for p in new], num_threads=1)))
-                if len(self.known) + len(new) > REMEMBERED:
-                    found |= {p: self.known[p] for p in set(parts) if p in self.known}
-                    self.known = {}
-                self.known.update(found)
-            own = np.fromiter(chain.from_iterable(map(self.known.__getitem__, parts)), np.int32)
-            for p in new:
-                if len(p) > SHORT:
-                    del self.known[p]
-            ids.append(own)
-            ends.append(ends[-1] + len(own))
-        return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.concatenate(ids or [np.zeros(0, np.int32)])))
+            ids.append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, self.split(text or ""))), np.int32))
+            ends.append(ends[-1] + len(ids[-1]))
+        return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.concatenate(ids)))
 
 
 def encode(text: Column, tokens: list[bytes]) -> Column:
