@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from expworks.session import work_root
+
 
 def position_in_group(df: DataFrame, group: str, order: list[Column], out: str = "pos") -> DataFrame:
     """Add `out`: 0-based position of each row within its group under `order`
@@ -21,7 +23,9 @@ def position_in_group(df: DataFrame, group: str, order: list[Column], out: str =
     partitions + groups rows, and is broadcast; this suits a few large groups (such
     as the columns of a category index), not millions of small ones, for which a
     window partitioned by the group is the better plan."""
-    sorted_df = df.orderBy(F.col(group), *order).withColumn("_part", F.spark_partition_id())
+    work_root(df.sparkSession)
+    # Kept once: sorting again could place the partition bounds differently.
+    sorted_df = df.orderBy(F.col(group), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)) - 1)
     sizes = sorted_df.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))

@@ -76,7 +76,7 @@ def lda_topics(spark: SparkSession, data_dir: str, k: int = 8, top: int = 10) ->
     work_root(spark)
     docs = document_vectors(load(spark, data_dir, "word_triples"), VOCABULARY_SIZE).persist()
     try:
-        model = LDA(k=k, maxIter=20, seed=SEED, featuresCol="features", checkpointInterval=10).fit(docs)
+        model = LDA(k=k, maxIter=20, seed=SEED, subsamplingRate=1.0, featuresCol="features", checkpointInterval=10).fit(docs)
     finally:
         docs.unpersist()
     topics = model.describeTopics(top).select(

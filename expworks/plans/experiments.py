@@ -111,14 +111,8 @@ def drug_review_rating_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
     from expworks.operators.features import ColumnRenamer
 
-    from expworks.functions.keyed import key_unit
-
     reviews = load(spark, data_dir, "drug_reviews")
-    sizes = reviews.agg(
-        F.greatest(F.countDistinct("drug_name"), F.countDistinct("condition")).alias("widest"),
-        F.count_if(key_unit(F.col("review_id"), SEED) < 0.8).alias("train_rows"),
-    ).first()
-    widest, min_leaf = int(sizes["widest"]), max(1, int(0.02 * sizes["train_rows"]))
+    widest = int(reviews.agg(F.greatest(F.countDistinct("drug_name"), F.countDistinct("condition"))).first()[0])
     out_dir = fresh_dir(spark, "drug_review_rating_tree")
     exp = Experiment(
         reader=reviews,
@@ -130,7 +124,7 @@ def drug_review_rating_tree(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         splitter=KeyedSplitter("review_id", [0.8, 0.2], SEED),
         estimators=[DecisionTreeClassifier(maxDepth=10, maxBins=max(32, widest + 2), seed=SEED,
-                                           minInstancesPerNode=min_leaf)],
+                                           minWeightFractionPerNode=0.02)],
         evaluators=multiclass_evaluators(),
         report_writer=csv_writer(f"{out_dir}/report"),
         metrics_level="task",
@@ -188,14 +182,17 @@ def collider_experiment(spark: SparkSession, data_dir: str, estimator=None, *, s
     from expworks.sources.tables import COLLIDER_FEATURES
 
     out_dir = out_dir or fresh_dir(spark, "collider_experiment")
+    estimator = estimator if estimator is not None else LinearSVC(maxIter=20, regParam=0.01)
+    # A tree's raw prediction counts training rows, so leaves of different size can't be ranked by it.
+    ranked_by = "probability" if estimator.hasParam("probabilityCol") else "rawPrediction"
     exp = Experiment(
         reader=lambda s: load(s, data_dir, "collider_events"),
         transformers=[VectorAssembler(inputCols=COLLIDER_FEATURES, outputCol="raw_features")],
         splitter=splitter or KeyedSplitter("event_id", [0.8, 0.2], SEED),
         preprocessors=[StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)],
-        estimators=[estimator if estimator is not None else LinearSVC(maxIter=20, regParam=0.01)],
+        estimators=[estimator],
         evaluators={
-            "auc": BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0),
+            "auc": BinaryClassificationEvaluator(rawPredictionCol=ranked_by, metricName="areaUnderROC", numBins=0),
             "accuracy": MulticlassClassificationEvaluator(metricName="accuracy"),
         },
         storage=storage,

@@ -20,11 +20,14 @@ by a small Python helper in Arrow batches) and happens before any data is read.
 from __future__ import annotations
 
 import importlib
+import inspect
 import json
 import os
 from typing import Any
 
 import pandas as pd
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +41,16 @@ _ML_PREFIX = "org.apache.spark.ml."
 
 
 def ml_class(classname: str):
-    """The PySpark class for a Spark ML class name, or None when there is none."""
+    """The PySpark stage or evaluator for a Spark ML class name, or None when there is none."""
     if not isinstance(classname, str) or not classname.startswith(_ML_PREFIX):
         return None
     module, _, name = classname[len(_ML_PREFIX):].rpartition(".")
     try:
-        return getattr(importlib.import_module(f"pyspark.ml.{module}"), name, None) if module else None
+        found = getattr(importlib.import_module(f"pyspark.ml.{module}"), name, None) if module else None
     except ImportError:
         return None
+    usable = inspect.isclass(found) and issubclass(found, (Transformer, Estimator, Evaluator)) and not inspect.isabstract(found)
+    return found if usable else None
 
 
 def _is_component(c: Any) -> bool:
@@ -71,6 +76,8 @@ def validate_document(text: str, extra_classes: tuple[str, ...] = ()) -> list[st
         if not isinstance(obj, dict) or key not in obj:
             errors.add("missing_key")
             return None
+        if obj[key] is None:
+            errors.add("bad_shape")
         return obj[key]
 
     spark_conf = need(doc, "spark")
@@ -229,7 +236,9 @@ def build_experiment(doc: dict, data_dir: str, out_dir: str, registry: dict | No
         if custom is not None:
             return custom
         p = component["parameters"]
-        location = f"{data_dir.rstrip('/')}/{os.path.basename(str(p['location']).rstrip('/'))}"
+        location = str(p["location"])
+        if data_dir is not None:
+            location = f"{data_dir.rstrip('/')}/{os.path.basename(location.rstrip('/'))}"
         return SparkReader(p.get("format", "parquet"), location, p.get("options", {}))
 
     def writer(component: dict | None):
@@ -285,13 +294,14 @@ def document_text(spark: SparkSession, doc_or_path: str) -> str:
     return doc_or_path
 
 
-def run_document(spark: SparkSession, doc_or_path: str, data_dir: str, out_dir: str, registry: dict | None = None):
+def run_document(spark: SparkSession, doc_or_path: str, data_dir: str | None, out_dir: str, registry: dict | None = None):
     """Validate, then run one document: inline JSON text, a local file path, or the
-    path of a file on any Hadoop-compatible file system."""
+    path of a file on any Hadoop-compatible file system. With a data_dir, readers take the
+    table of that name from it; without one, they read their locations as given."""
     from expworks.plans.workflow import run_experiment
 
     text = document_text(spark, doc_or_path)
-    errors = validate_document(text)
+    errors = validate_document(text, tuple(registry or ()))
     if errors:
         raise ValueError(f"invalid experiment document: {errors}")
     return run_experiment(spark, build_experiment(json.loads(text), data_dir, out_dir, registry))
@@ -312,7 +322,7 @@ def run_specs(spark: SparkSession, specs: DataFrame, data_dir: str, out_dir: str
             res = run_document(spark, row["spec_text"], data_dir, out_dir)
             reports.extend((row["spec_id"], k, float(v)) for k, v in res.values.items())
         except Exception as err:
-            failures.append((row["spec_id"], f"{type(err).__name__}: {str(err)[:500]}"))
+            failures.append((row["spec_id"], f"{type(err).__name__}: {err}"))
     rep = spark.createDataFrame(reports, "spec_id bigint, name string, value double")
     fail = spark.createDataFrame(failures, "spec_id bigint, error string")
     return rep, fail

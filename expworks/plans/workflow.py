@@ -28,6 +28,7 @@ from typing import Any
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import Evaluator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from expworks.operators.eventlog import check_level, metrics_table
 from expworks.operators.features import fuse_string_indexers
@@ -191,7 +192,9 @@ def _fit_score_evaluate(spark: SparkSession, exp: Experiment, run_id: str, level
         "resultsFirstRowSize": float(len(results.columns)),
     })
     report = spark.createDataFrame([(k, float(v)) for k, v in values.items()], REPORT_SCHEMA)
-    tables = {lvl: metrics_table(capture.lines(), lvl) for lvl in levels} if capture is not None else {}
+    # Runs of one session may overlap, and each log then holds the jobs of both.
+    own = F.col("job_group").isin(fit_group, score_group)
+    tables = {lvl: metrics_table(capture.lines(), lvl).filter(own) for lvl in levels} if capture is not None else {}
     if exp.report_writer is not None:
         exp.report_writer.write(report)
     for lvl, writer in levels.items():

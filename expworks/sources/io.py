@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -10,9 +11,6 @@ from pyspark.sql.types import StructType
 
 from expworks.session import data_files, path_exists
 
-# Formats the reader and writer know without extra packages.
-KNOWN_FORMATS = ("parquet", "orc", "json", "csv", "text", "xml", "libsvm", "noop")
-
 
 def _options(options: dict[str, Any] | None) -> dict[str, str]:
     """Spark takes option values as text; booleans become 'true' or 'false'."""
@@ -22,20 +20,25 @@ def _options(options: dict[str, Any] | None) -> dict[str, str]:
     return out
 
 
-def check_format(fmt: str) -> str:
-    name = fmt.lower()
-    if name not in KNOWN_FORMATS and "." not in name:
-        raise ValueError(f"unknown format {fmt!r}; known: {', '.join(KNOWN_FORMATS)}")
-    return name
+@contextmanager
+def installed(fmt: str):
+    """Report a format that neither Spark nor an installed connector knows as a ValueError."""
+    try:
+        yield
+    except Exception as err:
+        if "DATA_SOURCE_NOT_FOUND" in str(err):
+            raise ValueError(f"unknown format {fmt!r}: no installed connector has this name") from err
+        raise
 
 
 def read_source(spark: SparkSession, fmt: str, location: str, options: dict[str, Any] | None = None,
                 schema: StructType | str | None = None) -> DataFrame:
-    """Load one location in any Spark batch format. A declared schema skips inference."""
-    reader = spark.read.format(check_format(fmt)).options(**_options(options))
+    """Load one location in any batch format that Spark or an installed connector knows. A declared schema skips inference."""
+    reader = spark.read.format(fmt).options(**_options(options))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(location)
+    with installed(fmt):
+        return reader.load(location)
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
@@ -79,13 +82,13 @@ class SparkWriter:
     mode: str = "errorifexists"
 
     def check(self, spark: SparkSession) -> None:
-        check_format(self.format)
         if self.mode in ("error", "errorifexists") and path_exists(spark, self.location):
             raise FileExistsError(f"output folder already exists: {self.location}")
 
     def write(self, df: DataFrame) -> None:
         out = df.repartition(int(self.coalesce)) if self.coalesce else df
-        out.write.format(check_format(self.format)).options(**_options(self.options)).mode(self.mode).save(self.location)
+        with installed(self.format):
+            out.write.format(self.format).options(**_options(self.options)).mode(self.mode).save(self.location)
 
 
 def write_single_csv(df: DataFrame, folder: str, overwrite: bool = False) -> str:
