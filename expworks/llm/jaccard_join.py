@@ -9,8 +9,8 @@ whole pair, and a list of equal pairs is far shorter. The size where pairs stop
 is chosen by comparing the number of pairs with the expected length of the lists.
 
 A list of n sets is not compared pair by pair. Each set is first compared with the list's
-leader, and linked sets form components. In lists that still hold several components, each
-component gets a leader; this is repeated as long as it adds a tenth to the links. Only then are sets of different components in
+leader, and linked sets form components. In lists that still hold several components, a new
+leader is drawn from the largest, as long as this adds a tenth to the links. Only then are sets of different components in
 one list compared with each other. Thus a text copied thousands of times with
 small changes costs about one comparison per copy, yet every pair is either compared or
 known to be connected, and the components are exact.
@@ -242,8 +242,9 @@ def similar_components(docs: DataFrame, threshold: Fraction = THRESHOLD) -> Data
     leading, turn = True, 0
     while leading:
         mixed = _mixed_lists(lists, connected_components(links), groups)
-        leader = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "size")).alias("first")
-        leaders = mixed.groupBy("key", "component").agg(leader).select("key", "component", "first.set_id", "first.size")
+        drawn = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "size")).alias("drawn")
+        largest = F.max_by(F.struct("component", "drawn.set_id", "drawn.size"), F.struct("n", "component")).alias("leader")
+        leaders = mixed.groupBy("key", "component").agg(drawn, F.count(F.lit(1)).alias("n")).groupBy("key").agg(largest).select("key", "leader.*")
         further = written(_may_be_similar(_pairs_across(mixed, leaders, threshold), groups, threshold), "close-pairs")
         found = _similar(further, docs, groups, threshold)
         leading, turn, links = found.count() * 10 > links.count(), turn + 1, links.unionByName(found)
