@@ -17,17 +17,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     pre-aggregated and then joined, so no task gathers a node's neighbours.
     """
     edges = written(links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
-    before = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("n"), F.least("u", "m").alias("m"))
         hung = both.filter("v > u").join(least, F.col("u") == F.col("n")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = hung.groupBy("u").agg(F.min("v").alias("m"))
         lower = hung.join(least.withColumnRenamed("u", "n"), F.col("u") == F.col("n")).filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = written(lower.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == before:
-            break
-        before = now
     tops = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(tops)
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node below another hangs on that one alone and has none below itself."""
+    ends = edges.select(F.col("u").alias("n"), F.lit(1).alias("below")).unionByName(edges.select(F.col("v").alias("n"), F.lit(0).alias("below")))
+    nodes = ends.groupBy("n").agg(F.sum("below").alias("hangs"), F.min("below").alias("least"))
+    return nodes.filter("hangs > least").agg(F.count(F.lit(1))).first()[0] == 0

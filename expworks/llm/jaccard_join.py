@@ -239,15 +239,18 @@ def similar_components(docs: DataFrame, threshold: Fraction = THRESHOLD) -> Data
     pairs = written(_may_be_similar(compared, groups, threshold), "close-pairs")
     same = sets.filter("n_shingles > 0").join(groups, ["set_id", "set_check"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b")).filter("a != b").distinct()
     links = _similar(pairs, docs, groups, threshold)
-    leading, turn = True, 0
+    leading, turn, n_links = True, 0, links.count()
     while leading:
-        mixed = _mixed_lists(lists, connected_components(links), groups)
+        components = connected_components(links)
+        mixed = _mixed_lists(lists, components, groups)
         drawn = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "size")).alias("drawn")
         largest = F.max_by(F.struct("component", "drawn.set_id", "drawn.size"), F.struct("n", "component")).alias("leader")
         leaders = mixed.groupBy("key", "component").agg(drawn, F.count(F.lit(1)).alias("n")).groupBy("key").agg(largest).select("key", "leader.*")
         further = written(_may_be_similar(_pairs_across(mixed, leaders, threshold), groups, threshold), "close-pairs")
         found = _similar(further, docs, groups, threshold)
-        leading, turn, links = found.count() * 10 > links.count(), turn + 1, links.unionByName(found)
+        n_found = found.count()
+        leading, turn, n_links = n_found * 10 > n_links, turn + 1, n_links + n_found
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found)
     rest = written(_may_be_similar(_pairs_across(mixed, mixed, threshold), groups, threshold).join(compared, ["a", "b"], "left_anti"), "close-pairs")
     links = links.unionByName(_similar(rest, docs, groups, threshold))
     components = connected_components(links.unionByName(same))
