@@ -27,20 +27,13 @@ def sparse_vector(size: int, indices: Column, values: Column, one_based: bool =
 
 
 def vector_stats(vec: Column) -> Column:
-    """struct(nnz int, value_sum double) of a vector, read without densifying it."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("nnz", T.IntegerType()), T.StructField("value_sum", T.DoubleType())])
-
-    def stats(v):
-        if v is None:
-            return None
-        if hasattr(v, "indices"):
-            return (int(len(v.indices)), float(sum(v.values)))
-        arr = v.toArray()
-        return (int((arr != 0).sum()), float(arr.sum()))
-
-    return F.udf(stats, schema, useArrow=True)(vec)
+    """struct(nnz int, value_sum double) of a vector: its stored entries (for a dense vector,
+    those that are not zero) and their sum."""
+    raw = F.unwrap_udt(vec)
+    values = raw["values"]
+    stored = F.when(raw["indices"].isNotNull(), F.size(values)).otherwise(F.size(F.filter(values, lambda v: v != 0)))
+    total = F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+    return F.when(vec.isNotNull(), F.struct(stored.alias("nnz"), total.alias("value_sum")))
 
 
 ship_by_value(__name__)

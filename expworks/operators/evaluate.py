@@ -120,16 +120,19 @@ def regression_scores(df: DataFrame, prediction: str = "prediction", label: str
     ).select("r.name", "r.value")
 
 
-def silhouette(df: DataFrame, features: str, cluster: str, max_clusters: int = 10_000) -> DataFrame:
+BLOCK = 1000  # clusters that a batch of rows is compared with at a time
+
+
+def silhouette(df: DataFrame, features: str, cluster: str) -> DataFrame:
     """Mean silhouette with squared Euclidean distance.
 
     For row i in cluster A, a(i) is the mean squared distance to the rows of A
     (i itself included, at distance 0) and b(i) the smallest such mean over the
     other clusters; s(i) = (b - a) / max(a, b), and 0 when A has one row.
     Means use sum |x - y|^2 = n|x|^2 - 2 x.S + Q with per-cluster sums S and Q,
-    so the cost is one aggregation plus one pass; only the per-cluster sums
-    (clusters x dimensions) reach the driver, checked against max_clusters, and
-    their broadcast is destroyed once the mean is computed.
+    so the cost is one aggregation plus one pass. Only the per-cluster sums reach
+    the driver and the tasks: they are as large as the centres of the clustering
+    model itself, and rows are compared with BLOCK clusters at a time.
     """
     import numpy as np
     import pandas as pd
@@ -143,9 +146,6 @@ def silhouette(df: DataFrame, features: str, cluster: str, max_clusters: int = 1
         F.sum(F.aggregate(vector_to_array(F.col(features)), F.lit(0.0), lambda a, v: a + v * v)).alias("q"),
         F.count(F.lit(1)).alias("n"),
     )
-    n_clusters = stats_df.count()
-    if n_clusters > max_clusters:
-        raise ValueError(f"{n_clusters} clusters exceed the limit of {max_clusters}")
     rows = stats_df.select("c", vector_to_array("s").alias("s"), "q", "n").collect()
     ids = np.array([r["c"] for r in rows], dtype=np.int64)
     sums = np.array([r["s"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
@@ -162,16 +162,18 @@ def silhouette(df: DataFrame, features: str, cluster: str, max_clusters: int = 1
             x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
             own = np.array([pos[int(c)] for c in pdf["c"]])
             norms = (x * x).sum(axis=1)
-            mean_d = (norms[:, None] * cnt_[None, :] - 2.0 * x @ sums_.T + sq_[None, :]) / cnt_[None, :]
-            a = mean_d[np.arange(len(own)), own]
-            others = mean_d.copy()
-            others[np.arange(len(own)), own] = np.inf
-            b = others.min(axis=1) if others.shape[1] > 1 else np.zeros(len(own))
+            a, b = np.zeros(len(own)), np.full(len(own), np.inf)
+            for start in range(0, len(ids_), BLOCK):
+                block = slice(start, start + BLOCK)
+                mean_d = norms[:, None] + (sq_[block] - 2.0 * x @ sums_[block].T) / cnt_[block]
+                here = np.flatnonzero((own >= start) & (own < start + BLOCK))
+                a[here] = mean_d[here, own[here] - start]
+                mean_d[here, own[here] - start] = np.inf
+                b = np.minimum(b, mean_d.min(axis=1))
+            alone = (cnt_[own] <= 1) | (len(ids_) == 1)
+            b = np.where(alone, a, b)
             denom = np.maximum(a, b)
             s = np.where(denom > 0, (b - a) / np.where(denom > 0, denom, 1.0), 0.0)
-            s = np.where(cnt_[own] <= 1, 0.0, s)
-            if others.shape[1] == 1:
-                s = np.zeros(len(own))
             yield pd.DataFrame({"s": s})
 
     per_row = data.mapInPandas(score, schema=T.StructType([T.StructField("s", T.DoubleType())]))

@@ -144,11 +144,33 @@ def category_index_table(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def hot_position(vec: Column) -> Column:
-    """Position of the first 1.0 in a one-hot vector, null when the vector is all zero."""
-    from pyspark.ml.functions import vector_to_array
+    """Position of the 1.0 in a sparse one-hot vector, null when the vector is all zero."""
+    return F.get(F.unwrap_udt(vec)["indices"], F.lit(0))
 
-    pos = F.array_position(vector_to_array(vec), F.lit(1.0))
-    return F.when(pos > 0, (pos - 1).cast("int"))
+
+class CategoryCountCheck(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pass rows on unless a column has too many distinct values for a tree's maxBins.
+
+    Values are counted on the cluster, before an indexer would bring every one of them to
+    the driver. An indexer that keeps null and unseen values needs one more bin.
+    """
+
+    inputCols = Param(Params._dummy(), "inputCols", "columns to be indexed", typeConverter=TypeConverters.toListString)
+    maxBins = Param(Params._dummy(), "maxBins", "bins of the tree", typeConverter=TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, inputCols: list[str] | None = None, maxBins: int = 32):
+        super().__init__()
+        self._setDefault(maxBins=32)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        columns, bins = self.getOrDefault(self.inputCols), self.getOrDefault(self.maxBins)
+        hashes = [F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))) for c in columns]
+        for name, n in zip(columns, dataset.agg(*[F.count_distinct(h) for h in hashes]).first()):
+            if n + 1 > bins:
+                raise ValueError(f"maxBins ({bins}) is smaller than the number of values of the categorical feature {name} ({n + 1})")
+        return dataset
 
 
 class ReviewTextCleaner(Transformer, DefaultParamsReadable, DefaultParamsWritable):

@@ -122,10 +122,10 @@ class FeatureCompactor:
             used = entries.distinct()
         else:
             used = entries.groupBy("i").count().filter(F.col("count") >= self.min_rows).select("i")
-        n_used = used.count()
-        if n_used > self.max_features:
-            raise ValueError(f"{n_used} distinct feature indices exceed the feature space of {self.max_features}")
-        arr = np.array([r["i"] for r in used.orderBy("i").collect()], dtype=np.int64)
+        inside = F.col("i").between(1, self.max_features)
+        outside = F.raise_error(F.concat(F.lit("feature index outside the feature space: "), F.col("i").cast("string")))
+        checked = used.select(F.when(inside, F.col("i")).otherwise(outside.cast("int")).alias("i"))
+        arr = np.sort(checked.toPandas()["i"].to_numpy(np.int64))
         return FeatureCompactorModel(df.sparkSession, arr, self)
 
 

@@ -68,10 +68,11 @@ def seizure_tree_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def drug_review_experiment_as_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipped review experiment: five indexed text columns plus useful_count into a
     depth-10 tree with 32 bins. The indexed columns are categorical with more values
-    than bins, so fitting fails; the job then returns no rows and has written nothing."""
+    than bins, so the run fails before they are indexed; the job then returns no rows and
+    has written nothing. With few enough values it runs and returns its report."""
     from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 
-    from expworks.operators.features import ColumnRenamer
+    from expworks.operators.features import CategoryCountCheck, ColumnRenamer
     from expworks.operators.evaluate import REPORT_SCHEMA
 
     text_cols = ["review_id_text", "drug_name", "condition", "review", "review_date"]
@@ -80,6 +81,7 @@ def drug_review_experiment_as_shipped(spark: SparkSession, data_dir: str) -> Dat
         reader=lambda s: load(s, data_dir, "drug_reviews"),
         transformers=[
             SQLTransformer(statement="SELECT *, CAST(review_id AS STRING) AS review_id_text FROM __THIS__"),
+            CategoryCountCheck(inputCols=text_cols, maxBins=32),
             StringIndexer(inputCols=text_cols, outputCols=[c + "_indexed" for c in text_cols], handleInvalid="keep"),
             VectorAssembler(inputCols=[c + "_indexed" for c in text_cols] + ["useful_count"], outputCol="features"),
             ColumnRenamer(existingName="rating", newName="label"),
@@ -92,12 +94,11 @@ def drug_review_experiment_as_shipped(spark: SparkSession, data_dir: str) -> Dat
         metrics_writer=csv_writer(f"{out_dir}/metrics"),
     )
     try:
-        run_experiment(spark, exp)
-    except Exception as err:
+        return run_experiment(spark, exp).report
+    except ValueError as err:
         if "maxBins" not in str(err):
             raise
         return spark.createDataFrame([], REPORT_SCHEMA)
-    raise RuntimeError("the shipped review experiment was expected to fail on categorical bins")
 
 
 def drug_review_rating_tree(spark: SparkSession, data_dir: str) -> DataFrame:

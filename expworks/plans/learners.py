@@ -216,9 +216,15 @@ def gaussian_mixture_collider(spark: SparkSession, data_dir: str) -> DataFrame:
         prob[0].alias("p0"), prob[1].alias("p1"))
 
 
+MARGIN_BINS = 100_000  # bins per unit of the margin's arc tangent
+
+
 def isotonic_margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM margins on test URLs calibrated to probabilities by isotonic regression
-    fitted on one half of the held-out rows (second keyed hash), applied to the other half."""
+    fitted on one half of the held-out rows (second keyed hash), applied to the other half.
+
+    The fit ends on the driver, so it gets the mean label and row count of narrow margin
+    bins, at most about 3 * MARGIN_BINS whatever the number of rows; every row counts."""
     data = url_examples(load(spark, data_dir, "url_vectors"))
     train, test = keyed_train_test(data, "url_id")
     compactor = FeatureCompactor().fit(train)
@@ -226,7 +232,9 @@ def isotonic_margin_calibration(spark: SparkSession, data_dir: str) -> DataFrame
     margins = svm.transform(compactor.transform(test)).select("url_id", "label", class1("rawPrediction").alias("margin"))
     v = key_unit(F.col("url_id"), 7)
     fit_part, rest = margins.filter(v < 0.5), margins.filter(v >= 0.5)
-    iso = IsotonicRegression(isotonic=True, featuresCol="margin", labelCol="label").fit(fit_part)
+    bins = fit_part.groupBy(F.floor(F.atan("margin") * MARGIN_BINS).alias("bin")).agg(
+        F.avg("margin").alias("margin"), F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("n_rows"))
+    iso = IsotonicRegression(isotonic=True, featuresCol="margin", labelCol="label", weightCol="n_rows").fit(bins)
     return iso.transform(rest).select("url_id", "margin", F.col("prediction").alias("p_malicious"))
 
 

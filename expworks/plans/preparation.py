@@ -92,12 +92,10 @@ def one_hot_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         StringIndexer(inputCol="condition", outputCol="condition_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["condition_idx"], outputCols=["condition_vec"], dropLast=True),
     ]).fit(df)
-    from pyspark.ml.functions import vector_to_array as v2a
-
     out = model.transform(df.select("review_id", "condition").distinct())
     return out.select(
         "review_id",
-        F.size(v2a("condition_vec")).cast("int").alias("vec_size"),
+        F.unwrap_udt("condition_vec")["size"].alias("vec_size"),
         hot_position(F.col("condition_vec")).alias("hot"),
     )
 

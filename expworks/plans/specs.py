@@ -151,10 +151,12 @@ def validate_document(text: str, extra_classes: tuple[str, ...] = ()) -> list[st
                     and all(_is_number(w) and w > 0 for w in weights)):
                 errors.add("split_weights")
 
-    for c in components:
+    while components:
+        c = components.pop()
         if not _is_component(c):
             errors.add("bad_shape")
             continue
+        components.extend(v for v in c["parameters"].values() if _is_component(v))
         name = c["classname"]
         if name not in OWN_COMPONENTS and name not in extra_classes and ml_class(name) is None:
             errors.add("unknown_class")
@@ -186,10 +188,15 @@ def java_string_hash(text: str) -> int:
     return h - (1 << 32) if h & 0x80000000 else h
 
 
-def _stage(component: dict):
+def _stage(component: dict, registry: dict):
+    """The stage or evaluator of a component. A parameter may itself be a component, such as
+    the classifier of a one-vs-rest estimator."""
     from expworks.operators.features import ColumnRenamer
 
-    name, params = component["classname"], dict(component["parameters"])
+    name = component["classname"]
+    params = {k: _stage(v, registry) if _is_component(v) else v for k, v in component["parameters"].items()}
+    if name in registry:
+        return registry[name](**params)
     if name == "transformer.ColumnRenamer":
         return ColumnRenamer(**params)
     cls = ml_class(name)
@@ -252,7 +259,7 @@ def build_experiment(doc: dict, data_dir: str, out_dir: str, registry: dict | No
                            p.get("options", {}), p.get("coalesce"))
 
     def stage(component: dict):
-        return make(component) or _stage(component)
+        return _stage(component, registry)
 
     wf, metrics = doc["workflow"], doc.get("metrics", {})
     split = wf.get("splitter")

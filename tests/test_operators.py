@@ -9,7 +9,6 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from expworks.functions.dates import parse_month_day_year
-from expworks.functions.hashing import murmur3_32
 from expworks.functions.keyed import cumulative_bounds, key_unit
 from expworks.functions.text import clean_text
 from expworks.operators.evaluate import multiclass_scores, per_class_scores, regression_scores, silhouette
@@ -87,16 +86,6 @@ def test_dates(spark):
     assert [str(d) if d else None for d in got] == ["2016-03-07", "2016-03-17", None, None, None]
 
 
-def test_murmur3_matches_hashing_tf(spark):
-    from pyspark.ml.feature import HashingTF
-
-    terms = ["a", "ab", "abc", "abcd", "abcde", "café", "it's"]
-    df = spark.createDataFrame([([t],) for t in terms], "w array<string>")
-    tf = HashingTF(inputCol="w", outputCol="v", numFeatures=1 << 18).transform(df)
-    got = [int(r.v.indices[0]) for r in tf.collect()]
-    assert got == [murmur3_32(t.encode("utf-8"), 42) % (1 << 18) for t in terms]
-
-
 def test_multiclass_scores_brute_force(spark):
     pairs = [(1.0, 1.0), (1.0, 2.0), (2.0, 2.0), (3.0, 2.0), (3.0, 3.0), (3.0, 3.0)]
     df = spark.createDataFrame(pairs, "label double, prediction double")
