@@ -9,11 +9,16 @@ whole pair, and a list of equal pairs is far shorter. The size where pairs stop
 is chosen by comparing the number of pairs with the expected length of the lists.
 
 A list of n sets is not compared pair by pair. Each set is first compared with the list's
-leader, and linked sets form components. In lists that still hold several components, a new
-leader is drawn from the largest, as long as this adds a tenth to the links. Only then are sets of different components in
-one list compared with each other. Thus a text copied thousands of times with
-small changes costs about one comparison per copy, yet every pair is either compared or
-known to be connected, and the components are exact.
+smallest, and linked sets form components; only sets of different components are compared
+further. A list with more sets than its sets have shingles is heavy: comparing its pairs would
+cost more than reading its sets again. It gets a central set as leader, the one that
+meets most sets, and all others are compared with that. Of two sets that are similar but not both linked
+to the leader, one shares so little with it that the two must share a shingle outside the
+leader (or one is smaller than the leader, by an amount that the shared count tells). So the
+sets are listed anew under their shingles outside the leader, where copies with independent
+changes do not meet. Thus a text copied thousands of times with small changes costs about two
+comparisons per copy, yet every pair is compared, connected or ruled out, and the components
+are exact.
 
 Before texts are fetched for a comparison, a parity bitmap of PARITY_BITS bits per set rules
 out most pairs: two sets differ in at least as many shingles as their bitmaps in bits.
@@ -178,28 +183,81 @@ def _compare_with_leader(threshold: Fraction):
     return compare
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """(a, b): the documents of those pairs(a, b) of sets whose similarity reaches the threshold."""
+def _with_texts(pairs: DataFrame, docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """pairs(a, b) of sets, each with a document that has the set and with its text."""
     involved = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     nodes = written(groups.join(involved, "set_id").select("set_id", "node"), "compared-sets")
     texts = written(docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node"), "set-texts")
-    top, bottom = threshold.numerator, threshold.denominator
+    a, b = (texts.select(F.col("set_id").alias(k), F.col("node").alias(f"{k}_node"), F.col("text").alias(f"{k}_text")) for k in "ab")
+    return pairs.join(a, "a").join(b, "b").repartition(pairs.sparkSession.sparkContext.defaultParallelism * 2, "a", "b")
+
+
+def _is_link(shared: int, x: int, y: int, threshold: Fraction) -> bool:
+    """Whether sets of x and y elements with so many in common reach the threshold."""
+    return shared > 0 and threshold.denominator * shared >= threshold.numerator * (x + y - shared)
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """(a, b): the documents of those pairs(a, b) of sets whose similarity reaches the threshold."""
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         answers = []
         for i in range(0, len(left), 64):
             for x, y in zip(shingle_sets(left[i:i + 64], SHINGLE), shingle_sets(right[i:i + 64], SHINGLE)):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                answers.append(bottom * shared >= top * (len(x) + len(y) - shared) and shared > 0)
+                answers.append(_is_link(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), threshold))
         return pa.array(answers, pa.bool_())
 
-    a, b = (texts.select(F.col("set_id").alias(k), F.col("node").alias(f"{k}_node"), F.col("text").alias(f"{k}_text")) for k in "ab")
-    both = pairs.join(a, "a").join(b, "b").repartition(pairs.sparkSession.sparkContext.defaultParallelism * 2, "a", "b")
-    found = both.filter(linked("a_text", "b_text"))
+    found = _with_texts(pairs, docs, groups).filter(linked("a_text", "b_text"))
     return written(found.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), "similar-sets")
 
 
+def keys_outside(shingles: np.ndarray, leader: np.ndarray, leader_id: int, threshold: Fraction) -> tuple[bool, np.ndarray, list[int]]:
+    """Whether a set links to the leader, keys of its shingles outside the leader, and sizes.
+
+    Two similar sets, not both linked to the leader, have a key in common, or the size of one
+    is below the leader's and among the sizes of the other.
+    """
+    size, shared = len(shingles), len(np.intersect1d(shingles, leader, assume_unique=True))
+    linked = _is_link(shared, size, len(leader), threshold)
+    # Similar sets that share nothing outside the leader have at most this set's shared shingles in
+    # common, which limits the other set's size: it is below the leader's if this set is not linked.
+    largest = min(int(shared * (1 + threshold) / threshold) - size, len(leader) - 1)
+    sizes = [] if linked else [*range(ceil(size * threshold), largest + 1)]
+    outside = np.setdiff1d(shingles, leader, assume_unique=True)
+    return linked, mix(outside ^ mix(np.array([leader_id], np.int64).view(np.uint64))), sizes
+
+
+def _compare_with_center(led: DataFrame, docs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """For led(a, b), sets a and their leaders b: one row per set with the documents (a, b) if
+    they link and the sizes that it may link to, and rows with the (key, set_id, size) of the new lists."""
+
+    types = [pa.int64()] * 4 + [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int32())]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                texts = (shingle_sets(part.column(c), SHINGLE) for c in ("a_text", "b_text"))
+                for set_id, leader_id, node, top, x, y in zip(*(part.column(c).to_pylist() for c in ("a", "b", "a_node", "b_node")), *texts):
+                    linked, keys, sizes = keys_outside(x, y, leader_id, threshold)
+                    n = len(keys)
+                    columns = ([node if linked else None] + [None] * n, [top if linked else None] + [None] * n, [None, *keys.view(np.int64).tolist()],
+                               [set_id] * (n + 1), [len(x)] * (n + 1), [leader_id] + [None] * n, [len(y)] + [None] * n, [sizes] + [None] * n)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                                     ["a", "b", "key", "set_id", "size", "leader", "below", "sizes"])
+
+    told = "a long, b long, key long, set_id long, size int, leader long, below int, sizes array<int>"
+    return written(_with_texts(led, docs, groups).mapInArrow(compare, told), "led-sets")
+
+
+def _pairs_by_size(told: DataFrame) -> DataFrame:
+    """(a, b): sets smaller than their leader, with the sets of the same leader that name their size."""
+    small = told.filter("size < below").select("leader", "size", F.col("set_id").alias("a"))
+    other = told.select("leader", F.explode("sizes").alias("size"), F.col("set_id").alias("b"))
+    return small.join(other, ["leader", "size"]).filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def _mixed_lists(lists: DataFrame, components: DataFrame, groups: DataFrame) -> DataFrame:
     """(key, set_id, size, component) of the lists whose sets are in different components."""
     told = lists.join(groups.select("set_id", "node"), "set_id").join(components, "node", "left")
@@ -208,12 +266,25 @@ def _mixed_lists(lists: DataFrame, components: DataFrame, groups: DataFrame) ->
     return written(told.join(mixed, "key"), "mixed-lists")
 
 
-def _pairs_across(mixed: DataFrame, others: DataFrame, threshold: Fraction) -> DataFrame:
-    """(a, b): sets of one list in different components, one from each table, of sizes that allow a link."""
-    other = others.select(F.col("key").alias("k"), F.col("set_id").alias("b"), F.col("size").alias("m"), F.col("component").alias("other"))
+def _heavy_lists(mixed: DataFrame, lists: DataFrame) -> DataFrame:
+    """(key, leader, n) of the lists with more sets than these have shingles on average.
+
+    The leader is the set that meets most others there; of several, one with few keys of its own.
+    """
+    large = mixed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.avg("size").alias("mean")).filter("n > mean and n > 2").select("key", "n")
+    heavy = written(mixed.join(large, "key").select("key", "set_id", "n"), "heavy-lists")
+    met = heavy.groupBy("set_id").agg(F.sum("n").alias("met"))
+    keys = lists.join(met, "set_id").groupBy("set_id", "met").agg((-F.count(F.lit(1))).alias("few"))
+    central = F.max_by("set_id", F.struct("met", "few", "set_id")).alias("leader")
+    return heavy.join(keys, "set_id").groupBy("key").agg(central, F.any_value("n").alias("n"))
+
+
+def _pairs_across(mixed: DataFrame, threshold: Fraction) -> DataFrame:
+    """(a, b): sets of one list in different components, of sizes that allow a link."""
+    other = mixed.select(F.col("key").alias("k"), F.col("set_id").alias("b"), F.col("size").alias("m"), F.col("component").alias("other"))
     close = F.least("size", "m") * threshold.denominator >= F.greatest("size", "m") * threshold.numerator
-    across = mixed.join(other, (F.col("key") == F.col("k")) & (F.col("component") != F.col("other")) & close)
-    return across.select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct()
+    across = mixed.join(other, (F.col("key") == F.col("k")) & (F.col("set_id") < F.col("b")) & (F.col("component") != F.col("other")) & close)
+    return across.select(F.col("set_id").alias("a"), "b").distinct()
 
 
 def similar_components(docs: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
@@ -239,19 +310,24 @@ def similar_components(docs: DataFrame, threshold: Fraction = THRESHOLD) -> Data
     pairs = written(_may_be_similar(compared, groups, threshold), "close-pairs")
     same = sets.filter("n_shingles > 0").join(groups, ["set_id", "set_check"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b")).filter("a != b").distinct()
     links = _similar(pairs, docs, groups, threshold)
-    leading, turn, n_links = True, 0, links.count()
-    while leading:
+    light, by_size, before = lists.limit(0), compared.limit(0), None
+    while True:
         components = connected_components(links)
         mixed = _mixed_lists(lists, components, groups)
-        drawn = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "size")).alias("drawn")
-        largest = F.max_by(F.struct("component", "drawn.set_id", "drawn.size"), F.struct("n", "component")).alias("leader")
-        leaders = mixed.groupBy("key", "component").agg(drawn, F.count(F.lit(1)).alias("n")).groupBy("key").agg(largest).select("key", "leader.*")
-        further = written(_may_be_similar(_pairs_across(mixed, leaders, threshold), groups, threshold), "close-pairs")
-        found = _similar(further, docs, groups, threshold)
-        n_found = found.count()
-        leading, turn, n_links = n_found * 10 > n_links, turn + 1, n_links + n_found
-        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found)
-    rest = written(_may_be_similar(_pairs_across(mixed, mixed, threshold), groups, threshold).join(compared, ["a", "b"], "left_anti"), "close-pairs")
+        heavy = written(_heavy_lists(mixed, lists), "leaders")
+        entries = heavy.agg(F.sum("n")).first()[0] or 0
+        if not entries or before and entries * 10 > before * 9:  # comparing with leaders no longer shortens the lists
+            break
+        led = mixed.join(heavy, "key").filter("set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
+        told = _compare_with_center(led, docs, groups, threshold)
+        by_size = by_size.unionByName(_pairs_by_size(told))
+        light = light.unionByName(mixed.join(heavy, "key", "left_anti").select("key", "set_id", "size"))
+        links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(told.filter("a is not null").select("a", "b"))
+        lists, before = told.filter("key is not null").select("key", "set_id", "size"), entries
+    if before:
+        mixed = _mixed_lists(light.unionByName(lists).distinct(), components, groups)
+    across = _pairs_across(mixed, threshold).unionByName(by_size).distinct()
+    rest = written(_may_be_similar(across, groups, threshold).join(compared, ["a", "b"], "left_anti"), "close-pairs")
     links = links.unionByName(_similar(rest, docs, groups, threshold))
     components = connected_components(links.unionByName(same))
     found = sets.join(components, F.col("doc_id") == F.col("node"), "left")

@@ -56,6 +56,20 @@ def test_equals_brute_force(spark, seed):
     assert {tuple(r) for r in got} == brute_force(rows) and len(got) == len(rows)
 
 
+def test_many_copies_with_independent_changes_equal_brute_force(spark):
+    rng = random.Random(5)
+    base = [f"b{i}" for i in range(50)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 160):
+        copy = list(base)
+        for _ in range(rng.choice([1, 2, 2, 3])):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.choice([0, 1, 1, 2])] = [f"new{rng.randrange(300)}"]
+        rows.append((i, " ".join(copy)))
+    got = similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == brute_force(rows)
+
+
 def test_one_document_of_each_component_stays(spark):
     rows = [(i, t, "x") for i, t in made_up_rows(3)] + [(None, "no id at all here", "x"), (3, "one", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, node string")
