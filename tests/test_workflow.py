@@ -64,8 +64,10 @@ def test_preprocessor_fitted_on_train_only(spark, toy):
                preprocessors=[StandardScaler(inputCol="raw", outputCol="features", withMean=True)])
     res = run_experiment(spark, exp)
     assert res.values["trainCount"] == 200
-    scaler = res.model  # estimator chain only; the scaler lives in the preprocessing step
-    assert scaler is not None
+    # Train rows have x = 0, 2, 4, 6 and 8, forty times each.
+    spread = (8 * 200 / 199) ** 0.5
+    scaled = {r.x: r.features[0] for r in res.results.select("x", "features").distinct().collect()}
+    assert scaled == {x: pytest.approx((x - 4) / spread) for x in (1000.0, 3000.0, 5000.0, 7000.0, 9000.0)}
 
 
 def test_eager_and_lazy_scores_agree(spark, toy):
@@ -89,14 +91,22 @@ def test_outputs_single_file_and_rerun_rules(spark, sf0001):
 
 
 def test_stage_totals_match_task_totals(spark, sf0001):
-    from expworks.operators.eventlog import stage_metrics, task_metrics
+    from expworks.operators.eventlog import STAGE_SUMS
+    from expworks.plans.runlogs import stage_metrics_table, task_metrics_table
 
+    attempt = ["app_id", "stage_id", "stage_attempt"]
+    stages = stage_metrics_table(spark, sf0001).filter("task_ends > 0").select(*attempt, "task_ends", *STAGE_SUMS)
+    tasks = task_metrics_table(spark, sf0001).join(stages.select(*attempt), attempt, "left_semi")
+    totals = tasks.groupBy(*attempt).agg(F.count(F.lit(1)), *[F.coalesce(F.sum(c), F.lit(0)) for c in STAGE_SUMS])
+    assert sorted(map(tuple, stages.collect())) == sorted(map(tuple, totals.collect())) != []
+
+
+def test_stage_level_metrics_of_a_run(spark, sf0001):
     res = seizure_experiment(spark, sf0001, metrics_level="stage")
     assert res.metrics.count() > 0
     groups = {r.job_group.split("-")[0] for r in res.metrics.select("job_group").distinct().collect()}
     assert groups == {"fit", "score"}
     assert res.metrics.filter(F.col("job_group").startswith("fit-")).count() >= 1
-    assert stage_metrics is not None and task_metrics is not None
 
 
 def test_caches_released_when_fit_fails(spark, toy):
