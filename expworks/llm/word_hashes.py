@@ -37,16 +37,20 @@ def _powers(name: str, base: int, n: int) -> np.ndarray:
     return _POWERS[name][:n]
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes of all words in order, index of each text's first word and the total)."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row and where each text starts, with the total at the end."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, ends, data = texts.buffers()
     ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data else np.zeros(0, np.uint8)
-    ends = ends - ends[0]
+    return data, ends - ends[0]
+
+
+def hashes_between(data: np.ndarray, ends: np.ndarray, separators: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the words between separators, a table of 256 flags, and each word's first and last byte."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    word = ~_SPACE[data]
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    word = ~separators[data]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = ~word[:-1], ~word[1:]
     before[ends[ends < len(data)]] = True
@@ -55,7 +59,13 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     values = _VALUES[_LOWER[data] if lower else data] * _powers("up", _BASE, len(data))
     total = np.cumsum(values, dtype=np.uint64)
     own = total[last] - total[first] + values[first]
-    hashes = mix(own * _powers("down", pow(_BASE, -1, 2**64), len(data))[first] + (last - first).astype(np.uint64))
+    return mix(own * _powers("down", pow(_BASE, -1, 2**64), len(data))[first] + (last - first).astype(np.uint64)), first, last
+
+
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes of all words in order, index of each text's first word and the total)."""
+    data, ends = text_bytes(texts)
+    hashes, first, _ = hashes_between(data, ends, _SPACE, lower)
     return hashes, np.searchsorted(first, ends)
 
 
