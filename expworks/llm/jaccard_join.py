@@ -61,10 +61,9 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 sets = shingle_sets(part.column("text"), SHINGLE)
                 every = np.concatenate([*sets, np.zeros(0, np.uint64)]).astype(np.uint64)
                 counts += np.bincount(every >> np.uint64(42), minlength=COUNTERS)
-                sampled = every[every % np.uint64(SAMPLED) == 0].view(np.int64)
+                sampled = [s[s % np.uint64(SAMPLED) == 0].view(np.int64) for s in sets]
                 ids = np.array([[mix(s).sum(dtype=np.uint64), (s * (s >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64)] for s in sets], np.uint64)
-                yield _rows(part.column("doc_id"), [len(s) for s in sets], ids.view(np.int64), [parity(s) for s in sets], (None, None), None)
-                yield _rows(pa.nulls(1, pa.int64()), [None], np.zeros((1, 2), np.int64), None, (None, None), [sampled])
+                yield _rows(part.column("doc_id"), [len(s) for s in sets], ids.view(np.int64), [parity(s) for s in sets], (None, None), sampled)
         frequent = np.flatnonzero(counts > 6 + 4 * counts.mean())
         yield _rows(pa.nulls(1, pa.int64()), [None], np.zeros((1, 2), np.int64), None, ([frequent], [counts[frequent]]), None)
 
@@ -107,6 +106,17 @@ def choose_boundary(list_length: float, threshold: Fraction) -> int:
         size += 1
 
 
+def posted_list_length(described: DataFrame) -> float:
+    """How many different sets a list holds on average, from the point of view of a set in it.
+
+    Frequent shingles are left out: a set posts its rarest, so their lists are hardly ever used.
+    """
+    frequent = described.select(F.explode("frequent").alias("counter")).distinct()
+    posted = described.select("set_id", F.explode("sampled").alias("shingle")).distinct().withColumn("at", F.shiftrightunsigned("shingle", 42))
+    lists = posted.join(frequent, F.col("at") == F.col("counter"), "left_anti").groupBy("shingle").count()
+    return lists.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0] or 1.0
+
+
 def keys_of_set(shingles: np.ndarray, frequent: np.ndarray, boundary: int, threshold: Fraction) -> np.ndarray:
     """The keys under which a set meets every set it may link to but does not equal."""
     size, shared = len(shingles), least_shared(len(shingles), threshold)
@@ -295,8 +305,7 @@ def similar_components(docs: DataFrame, threshold: Fraction = THRESHOLD) -> Data
     frequent = np.zeros(COUNTERS, np.uint8)
     for c, n in counts:
         frequent[c] = int(n).bit_length()
-    length = described.select(F.explode("sampled").alias("s")).groupBy("s").count().agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0]
-    boundary = choose_boundary(min(length or 1.0, 100.0), threshold)
+    boundary = choose_boundary(posted_list_length(described), threshold)
 
     groups = described.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id", "set_check").agg(
         F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("size"), F.any_value("parity").alias("parity"))
