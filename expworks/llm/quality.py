@@ -20,6 +20,7 @@ trusted text, or no language, is measured by the quantile of all trusted documen
 from __future__ import annotations
 
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +112,7 @@ def log_probabilities(docs: DataFrame, probabilities: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("gram"), F.lit(parts))
     sums = None
     for i in range(parts):
-        table = probabilities.filter(part == i).select("gram", F.ln("p").cast("float").alias("log_p")).toArrow()
+        table = probabilities.filter(part == i).select("gram", F.ln("p").alias("log_p")).toArrow()
         order = np.argsort(table.column("gram").to_numpy())
         grams, logs = table.column("gram").to_numpy()[order], table.column("log_p").to_numpy()[order]
 
@@ -122,8 +123,9 @@ def log_probabilities(docs: DataFrame, probabilities: DataFrame) -> DataFrame:
                     every, where = np.unique(codes, return_inverse=True)
                     at = np.searchsorted(grams, every).clip(max=max(len(grams) - 1, 0))
                     log_p = np.where(grams[at] == every, logs[at], 0.0) if len(grams) else np.zeros(len(every))
-                    total = np.append(0.0, np.cumsum(log_p[where]))[first]
-                    yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in ("doc_id", "lang", "key")), pa.array(np.diff(first)), pa.array(np.diff(total))],
+                    log_p = log_p[where]
+                    total = [log_p[a:b].sum() for a, b in zip(first[:-1], first[1:])]  # the same whatever rows are near
+                    yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in ("doc_id", "lang", "key")), pa.array(np.diff(first)), pa.array(total, pa.float64())],
                                                      ["doc_id", "lang", "key", "n_bytes", "log_p"])
 
         keyed = docs.select("doc_id", "lang", F.xxhash64("text").alias("key"), "text")
@@ -136,6 +138,14 @@ def log_probabilities(docs: DataFrame, probabilities: DataFrame) -> DataFrame:
     return sums.select("doc_id", "lang", "n_bytes", "log_p")
 
 
+def _upper_quantile(perplexity: Column) -> Column:
+    """The QUANTILE of perplexities. So few that none can lie beyond it are taken as log-normal."""
+    log_p = F.ln(perplexity)
+    estimate = F.exp(F.avg(log_p) + NormalDist().inv_cdf(QUANTILE) * F.stddev(log_p))
+    found = F.percentile_approx(perplexity, F.lit(QUANTILE), F.lit(10_000))
+    return F.when(F.count(perplexity) * (1 - QUANTILE) < 1, F.greatest(found, estimate)).otherwise(found)
+
+
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """doc_id, lang, perplexity, the highest that its language allows, and kept, for every row of docs(doc_id, lang, text)."""
     docs = docs.select(F.col("doc_id").cast("long"), "lang", "text")
@@ -148,7 +158,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     evidence = (F.col("log_p") + F.lit(PRIOR_BYTES * usual)) / (F.col("n_bytes") + PRIOR_BYTES)
     told = told.withColumns({"perplexity": F.when(F.col("n_bytes") > 0, F.exp(-F.col("log_p") / F.col("n_bytes"))),
                              "judged": F.when(F.col("n_bytes") > 0, F.exp(-evidence))})
-    known, highest = told.join(trusted_ids, "doc_id", "left_semi"), F.percentile_approx("judged", F.lit(QUANTILE), F.lit(10_000)).alias("highest")
+    known, highest = told.join(trusted_ids, "doc_id", "left_semi"), _upper_quantile(F.col("judged")).alias("highest")
     overall = known.agg(highest).first()[0]
     by_language = known.groupBy(F.col("lang").alias("language")).agg(highest)
     judged = told.join(by_language, F.col("lang") == F.col("language"), "left").withColumn(
