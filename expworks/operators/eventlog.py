@@ -23,7 +23,8 @@ JOB_START = "SparkListenerJobStart"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
 TASK_END = "SparkListenerTaskEnd"
 APP_END = "SparkListenerApplicationEnd"
-USED_EVENTS = [JOB_START, STAGE_COMPLETED, TASK_END, APP_END]
+EXECUTOR_ADDED = "SparkListenerExecutorAdded"
+USED_EVENTS = [JOB_START, STAGE_COMPLETED, TASK_END, APP_END, EXECUTOR_ADDED]
 RUN_GROUP_PREFIXES = ("fit-", "score-")
 
 _L, _I, _S, _B = T.LongType(), T.IntegerType(), T.StringType(), T.BooleanType()
@@ -68,6 +69,7 @@ EVENT_SCHEMA = _struct(
         ("Stage ID", _I), ("Stage Attempt ID", _I), ("Stage Name", _S), ("Number of Tasks", _I),
         ("Submission Time", _L), ("Completion Time", _L), ("Failure Reason", _S),
     )),
+    ("Executor Info", _struct(("Total Cores", _I))),
     ("Timestamp", _L),
     ("_corrupt", _S),
 )
@@ -214,6 +216,36 @@ def stage_metrics(lines: DataFrame) -> DataFrame:
     return out.withColumns(zero).select(*STAGE_COLUMNS)
 
 
+def core_use(lines: DataFrame) -> DataFrame:
+    """How busy each application kept its cores in each fit- and score- job group.
+
+    A task runs from its launch up to its finish. Launches and finishes are added up per
+    moment, and a running total over the moments of a group, in a distributed sort, tells
+    how many tasks run. Time without tasks is what lies between the moments where the total
+    reaches zero and those where it leaves zero, so no moment has to know the next one.
+    """
+    from expworks.operators.ranking import running_total
+
+    events, group = parse_events(lines), ["app_id", "job_group"]
+    tasks = all_task_ends(events).filter(run_group(F.col("job_group"))).select(*group, "launch_time_ms", "finish_time_ms")
+    spans = tasks.groupBy(*group).agg(
+        F.min("launch_time_ms").alias("first"), (F.max("finish_time_ms") - F.min("launch_time_ms")).alias("span_ms"),
+        F.sum(F.col("finish_time_ms") - F.col("launch_time_ms")).alias("busy_ms"))
+    ends = F.array(F.struct(F.col("launch_time_ms").alias("at"), F.lit(1).alias("step")), F.struct(F.col("finish_time_ms").alias("at"), F.lit(-1).alias("step")))
+    steps = tasks.filter("finish_time_ms > launch_time_ms").select(*group, F.inline(ends)).groupBy(*group, "at").agg(F.sum("step").alias("step"))
+    running = running_total(steps.filter("step != 0"), group, "at", "step", "after").withColumn("before", F.col("after") - F.col("step"))
+    since = F.col("at") - F.col("first")
+    idle = running.join(spans.select(*group, "first"), group).groupBy(*group).agg(
+        F.max("after").alias("peak_tasks"),
+        F.sum(F.when(F.col("before") == 0, since).otherwise(0) - F.when(F.col("after") == 0, since).otherwise(0)).alias("between"))
+    cores = events.filter(F.col("event") == EXECUTOR_ADDED).groupBy("app_id").agg(F.sum(F.col("e")["Executor Info"]["Total Cores"]).alias("cores"))
+    told = spans.join(idle, group, "left").join(cores, "app_id", "left")
+    available = F.col("span_ms") * F.col("cores")
+    return told.select(*group, F.col("cores").cast("bigint").alias("cores"), "span_ms", "busy_ms",
+                       (F.col("span_ms") + F.coalesce("between", F.lit(0))).alias("idle_ms"), F.coalesce("peak_tasks", F.lit(0)).cast("bigint").alias("peak_tasks"),
+                       F.when(available > 0, F.col("busy_ms") / available).alias("core_use"))
+
+
 def metrics_table(lines: DataFrame, level: str) -> DataFrame:
     """Task- or stage-level metrics table; any other level is an error."""
     check_level(level)

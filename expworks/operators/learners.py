@@ -8,7 +8,9 @@ from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,7 +134,7 @@ class FeatureCompactor:
 class FeatureCompactorModel:
     def __init__(self, spark, used, params: FeatureCompactor):
         self.size = int(len(used))
-        self.params = params
+        self.used, self.params = used, params
         self._bc = spark.sparkContext.broadcast(used)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -156,13 +158,18 @@ class FeatureCompactorModel:
         return df.withColumn(p.output_col, udf(F.col(p.indices_col), F.col(p.values_col)))
 
 
-class FeatureCompactorStage(Estimator):
-    """Pipeline stage form of FeatureCompactor, for preprocessor lists."""
-
+class _CompactorParams(Params):
     indicesCol = Param(Params._dummy(), "indicesCol", "1-based feature indices", TypeConverters.toString)
     valuesCol = Param(Params._dummy(), "valuesCol", "feature values", TypeConverters.toString)
     outputCol = Param(Params._dummy(), "outputCol", "output vector column", TypeConverters.toString)
 
+    def _compactor(self) -> FeatureCompactor:
+        return FeatureCompactor(*(self.getOrDefault(p) for p in (self.indicesCol, self.valuesCol, self.outputCol)))
+
+
+class FeatureCompactorStage(Estimator, _CompactorParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage form of FeatureCompactor, for preprocessor lists."""
+
     @keyword_only
     def __init__(self, *, indicesCol: str = "feat_idx", valuesCol: str = "feat_val", outputCol: str = "compact"):
         super().__init__()
@@ -170,14 +177,48 @@ class FeatureCompactorStage(Estimator):
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "CompactedFeatures":
-        g = self.getOrDefault
-        return CompactedFeatures(FeatureCompactor(g(self.indicesCol), g(self.valuesCol), g(self.outputCol)).fit(dataset))
+        return self._copyValues(CompactedFeatures(self._compactor().fit(dataset)))
+
 
+class CompactedFeatures(Model, _CompactorParams, MLReadable, MLWritable):
+    """A fitted FeatureCompactorStage. Saved, it is its parameters and a table of the features in use."""
 
-class CompactedFeatures(Model):
     def __init__(self, fitted: FeatureCompactorModel | None = None):
         super().__init__()
         self.fitted = fitted
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.fitted.transform(dataset)
+
+    def write(self) -> MLWriter:
+        return _CompactedWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _CompactedReader()
+
+
+class _CompactedWriter(MLWriter):
+    def __init__(self, model: CompactedFeatures):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        import pandas as pd
+
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        used = pd.DataFrame({"feature": self.model.fitted.used})
+        self.sparkSession.createDataFrame(used, "feature bigint").write.parquet(f"{path}/features")
+
+
+class _CompactedReader(MLReader):
+    def load(self, path: str) -> CompactedFeatures:
+        import numpy as np
+
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = CompactedFeatures()
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        used = self.sparkSession.read.parquet(f"{path}/features").toPandas()["feature"].to_numpy(np.int64)
+        model.fitted = FeatureCompactorModel(self.sparkSession, np.sort(used), model._compactor())
+        return model

@@ -1,4 +1,4 @@
-"""Dense positions of rows within groups, computed without putting a group in one task.
+"""Positions and running totals of rows within groups, computed without putting a group in one task.
 
 A window partitioned by the group would hold a whole group in one task. Here the
 rows are range-partitioned by (group, order) with a distributed sort, each sorted
@@ -36,3 +36,19 @@ def position_in_group(df: DataFrame, group: str, order: list[Column], out: str =
     ).select("_part", group, "_offset")
     return local.join(F.broadcast(offsets), ["_part", group]).withColumn(
         out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")
+
+
+def running_total(df: DataFrame, group: list[str], order: str, value: str, out: str) -> DataFrame:
+    """Add `out`: the sum of `value` over the rows of a group up to this one, by ascending `order`.
+
+    `order` must be unique within a group. Each sorted partition adds up its own rows; what
+    earlier partitions hold of a group comes from a table of one row per (partition, group).
+    """
+    work_root(df.sparkSession)
+    # Kept once: sorting again could place the partition bounds differently.
+    placed = df.orderBy(*group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = placed.withColumn("_local", F.sum(value).over(Window.partitionBy("_part", *group).orderBy(order)))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part", *group).agg(F.sum(value).alias("_sum")).withColumn("_offset", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+    joined = local.join(offsets.drop("_sum"), ["_part", *group])
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")

@@ -43,6 +43,20 @@ class HashSplitter:
         return [df.filter(u < self.share), df.filter(u >= self.share)]
 
 
+class GroupSplitter:
+    """Splitter slot: all rows of a group on one side, train when u(group, seed) < share.
+
+    The group is the key up to its first ``separator``, or all of it, such as the subject of a recording.
+    """
+
+    def __init__(self, key: str, separator: str = "-", share: float = 0.8, seed: int = 42):
+        self.key, self.separator, self.share, self.seed = key, separator, float(share), seed
+
+    def split(self, df: DataFrame) -> list[DataFrame]:
+        u = key_unit(F.substring_index(F.col(self.key), self.separator, 1), self.seed)
+        return [df.filter(u < self.share), df.filter(u >= self.share)]
+
+
 class ParquetWriter:
     """Writer slot: a Parquet folder that must not exist yet."""
 
@@ -87,14 +101,14 @@ class BrierScore:
         return float(results.agg(F.avg((p1 - F.col(self.label)) ** 2)).first()[0])
 
 
-def custom_components_document(out_name: str) -> str:
+def custom_components_document(location: str) -> str:
     """A document whose every slot names a user component."""
     feats = [c for c in COLLIDER_FEATURES if c != "m_bb"] + ["log_m_bb"]
     return json.dumps({
         "spark": {},
         "execution": {"storage": "MEMORY_AND_DISK", "lazily": False},
         "metrics": {"applicative": {"writer": {"classname": "user.ParquetWriter",
-                                               "parameters": {"location": out_name}}}},
+                                               "parameters": {"location": location}}}},
         "workflow": {
             "reader": {"classname": "user.TableReader", "parameters": {"table": "collider_events"}},
             "transformers": [
@@ -119,17 +133,17 @@ def custom_components_document(out_name: str) -> str:
 def custom_component_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run report of an experiment whose reader, splitter, writer, one stage and one
     evaluator are user components; the report is also written by the user writer."""
-    from expworks.plans.specs import build_experiment
-    from expworks.plans.workflow import run_experiment
+    from functools import partial
+
+    from expworks.plans.specs import run_document
     from expworks.session import fresh_dir
 
-    out_dir = fresh_dir(spark, "custom_components")
     registry = {
-        "user.TableReader": lambda **p: TableReader(data_dir, **p),
+        "user.TableReader": partial(TableReader, data_dir),
         "user.HashSplitter": HashSplitter,
-        "user.ParquetWriter": lambda location: ParquetWriter(f"{out_dir}/{location}"),
+        "user.ParquetWriter": ParquetWriter,
         "user.LogScaler": LogScaler,
         "user.BrierScore": BrierScore,
     }
-    doc = json.loads(custom_components_document("report"))
-    return run_experiment(spark, build_experiment(doc, data_dir, out_dir, registry)).report
+    document = custom_components_document(f"{fresh_dir(spark, 'custom_components')}/report")
+    return run_document(spark, document, registry=registry).report

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from expworks.operators.eventlog import (
-    STAGE_COMPLETED, TASK_END, all_task_ends, check_level, parse_events, run_group, stage_jobs,
+    STAGE_COMPLETED, TASK_END, all_task_ends, check_level, core_use, parse_events, run_group, stage_jobs,
     stage_metrics, task_metrics,
 )
 from expworks.sources.tables import load
@@ -28,6 +28,11 @@ def stage_metrics_table(spark: SparkSession, data_dir: str, level: str = "stage"
     return stage_metrics(event_lines(spark, data_dir))
 
 
+def core_use_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run kept its cores busy while fitting and scoring, to size the next cluster."""
+    return core_use(event_lines(spark, data_dir))
+
+
 def executor_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application and executor: run-task counts and time, and the executor's mean
     task time over the application's median executor."""

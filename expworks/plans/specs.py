@@ -10,7 +10,7 @@ A document is one JSON object:
 where a component C is {"classname": ..., "parameters": {...}}. Stages and
 evaluators name Spark ML classes by their fully qualified JVM names; the runner's
 own components are reader.SparkReader, splitter.RandomSplitter, writer.SparkWriter
-and transformer.ColumnRenamer. The ``spark`` block is accepted but not applied:
+and transformer.ColumnRenamer. A caller may register more, such as a splitter of its own. The ``spark`` block is accepted but not applied:
 the caller owns the session.
 
 Validation runs as a Spark job over a table of documents (each document checked
@@ -61,8 +61,24 @@ def _is_number(v: Any) -> bool:
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
-def validate_document(text: str, extra_classes: tuple[str, ...] = ()) -> list[str]:
-    """Sorted error codes of one specification document; empty when valid."""
+def component_slot(component: Any) -> str | None:
+    """The slot of an experiment that a user's class fits; None for a plain function, which may build anything."""
+    component = getattr(component, "func", component)  # a class with some arguments bound
+    if not inspect.isclass(component):
+        return None
+    if issubclass(component, (Transformer, Estimator)):
+        return "stage"
+    methods = {"read": "reader", "split": "splitter", "write": "writer", "evaluate": "evaluator", "__call__": "evaluator"}
+    return next((slot for method, slot in methods.items() if any(method in vars(c) for c in component.__mro__)), None)
+
+
+def validate_document(text: str, registry: dict[str, Any] | None = None) -> list[str]:
+    """Sorted error codes of one specification document; empty when valid.
+
+    ``registry`` maps the class names of a user's own components to these. A component
+    named in a slot that it does not fit gives ``wrong_slot``; its parameters are its own.
+    """
+    registry = registry or {}
     try:
         doc = json.loads(text)
     except (ValueError, TypeError):
@@ -70,7 +86,7 @@ def validate_document(text: str, extra_classes: tuple[str, ...] = ()) -> list[st
     if not isinstance(doc, dict):
         return ["malformed_json"]
     errors: set[str] = set()
-    components: list[Any] = []
+    components: list[tuple[str, Any]] = []
 
     def need(obj: Any, key: str) -> Any:
         if not isinstance(obj, dict) or key not in obj:
@@ -108,7 +124,7 @@ def validate_document(text: str, extra_classes: tuple[str, ...] = ()) -> list[st
                 if not isinstance(app, dict):
                     errors.add("bad_shape")
                 elif "writer" in app:
-                    components.append(app["writer"])
+                    components.append(("writer", app["writer"]))
             sm = metrics.get("spark")
             if sm is not None:
                 if not isinstance(sm, dict):
@@ -117,7 +133,7 @@ def validate_document(text: str, extra_classes: tuple[str, ...] = ()) -> list[st
                     if sm.get("level") not in ("task", "stage"):
                         errors.add("bad_level")
                     if "writer" in sm:
-                        components.append(sm["writer"])
+                        components.append(("writer", sm["writer"]))
 
     workflow = doc.get("workflow")
     if "workflow" in doc and not isinstance(workflow, dict):
@@ -125,7 +141,7 @@ def validate_document(text: str, extra_classes: tuple[str, ...] = ()) -> list[st
     wf = workflow if isinstance(workflow, dict) else {}
     reader = need(wf, "reader")
     if reader is not None:
-        components.append(reader)
+        components.append(("reader", reader))
     for key in STAGE_LISTS:
         stages = need(wf, key)
         if stages is None:
@@ -133,32 +149,35 @@ def validate_document(text: str, extra_classes: tuple[str, ...] = ()) -> list[st
         if not isinstance(stages, list):
             errors.add("bad_shape")
         else:
-            components.extend(stages)
+            components.extend(("stage", c) for c in stages)
     evaluators = need(wf, "evaluators")
     if evaluators is not None:
         if not isinstance(evaluators, dict):
             errors.add("bad_shape")
         else:
-            components.extend(evaluators.values())
+            components.extend(("evaluator", c) for c in evaluators.values())
             if any(name in RESERVED_NAMES for name in evaluators):
                 errors.add("reserved_name")
     splitter = wf.get("splitter")
     if splitter is not None:
-        components.append(splitter)
-        if _is_component(splitter):
+        components.append(("splitter", splitter))
+        if _is_component(splitter) and splitter["classname"] not in registry:
             weights = splitter["parameters"].get("weights")
             if not (isinstance(weights, list) and len(weights) == 2
                     and all(_is_number(w) and w > 0 for w in weights)):
                 errors.add("split_weights")
 
     while components:
-        c = components.pop()
+        slot, c = components.pop()
         if not _is_component(c):
             errors.add("bad_shape")
             continue
-        components.extend(v for v in c["parameters"].values() if _is_component(v))
+        components.extend(("stage", v) for v in c["parameters"].values() if _is_component(v))
         name = c["classname"]
-        if name not in OWN_COMPONENTS and name not in extra_classes and ml_class(name) is None:
+        if name in registry:
+            if component_slot(registry[name]) not in (None, slot):
+                errors.add("wrong_slot")
+        elif name not in OWN_COMPONENTS and ml_class(name) is None:
             errors.add("unknown_class")
     return sorted(errors)
 
@@ -210,22 +229,25 @@ def _stage(component: dict, registry: dict):
     return stage
 
 
-def resolve_output(out_dir: str, location: str) -> str:
-    """A document's output location inside out_dir. Only the relative part is
-    normalised, so a scheme such as hdfs:// in out_dir is kept; a location that
-    climbs out of out_dir is an error."""
+def resolve_output(out_dir: str | None, location: str) -> str:
+    """Where a document's output goes. A location with a scheme, such as hdfs://, is used as
+    given, and so is every location without an out_dir. Others lie inside out_dir; one that
+    climbs out of it is an error."""
     import posixpath
 
+    if out_dir is None or "://" in location:
+        return location
     rel = posixpath.normpath(location.lstrip("/"))
     if rel == ".." or rel.startswith("../"):
         raise ValueError(f"output location {location!r} leaves the run folder")
     return f"{out_dir.rstrip('/')}/{rel}"
 
 
-def build_experiment(doc: dict, data_dir: str, out_dir: str, registry: dict | None = None):
+def build_experiment(doc: dict, data_dir: str | None, out_dir: str | None, registry: dict | None = None):
     """An Experiment from a document: the reader's table is looked up by file name in
-    data_dir, and writer locations are resolved inside out_dir. A registry maps extra
-    class names to user-supplied components (reader, splitter, writer, stage, evaluator)."""
+    data_dir, and writer locations are resolved inside out_dir; without these folders both
+    are used as given. A registry maps extra class names to user-supplied components
+    (reader, splitter, writer, stage, evaluator)."""
     from expworks.operators.split import RandomSplitter
     from expworks.plans.workflow import Experiment
     from expworks.sources.io import SparkReader, SparkWriter
@@ -301,14 +323,16 @@ def document_text(spark: SparkSession, doc_or_path: str) -> str:
     return doc_or_path
 
 
-def run_document(spark: SparkSession, doc_or_path: str, data_dir: str | None, out_dir: str, registry: dict | None = None):
+def run_document(spark: SparkSession, doc_or_path: str, data_dir: str | None = None, out_dir: str | None = None,
+                 registry: dict | None = None):
     """Validate, then run one document: inline JSON text, a local file path, or the
     path of a file on any Hadoop-compatible file system. With a data_dir, readers take the
-    table of that name from it; without one, they read their locations as given."""
+    table of that name from it; without one, they read their locations as given. In the same
+    way, outputs go into out_dir or, without one, to the locations as given."""
     from expworks.plans.workflow import run_experiment
 
     text = document_text(spark, doc_or_path)
-    errors = validate_document(text, tuple(registry or ()))
+    errors = validate_document(text, registry)
     if errors:
         raise ValueError(f"invalid experiment document: {errors}")
     return run_experiment(spark, build_experiment(json.loads(text), data_dir, out_dir, registry))
@@ -335,6 +359,52 @@ def run_specs(spark: SparkSession, specs: DataFrame, data_dir: str, out_dir: str
     return rep, fail
 
 
+def run_catalogue(spark: SparkSession, specs: DataFrame, out_dir: str) -> DataFrame:
+    """One row per document of specs(spec_id, spec_text), with what its run wrote.
+
+    The report and the execution metrics are read back from the places that the document
+    names, in their formats. An output that it does not ask for gives nulls. The list of
+    documents is configuration, and each adds two small files to the plan.
+    """
+    from functools import reduce
+
+    from expworks.sources.io import read_source
+
+    described, reports, metrics = [], [], []
+    for row in specs.select("spec_id", "spec_text").toLocalIterator():
+        doc = json.loads(row["spec_text"])
+        wf, asked = doc["workflow"], doc["metrics"]
+        level = (asked.get("spark") or {}).get("level")
+        location = str(wf["reader"]["parameters"].get("location", "")).rstrip("/")
+        learner = wf["estimators"][-1]["classname"].rpartition(".")[2] if wf["estimators"] else None
+        described.append((row["spec_id"], os.path.basename(location), learner, doc["execution"]["storage"], doc["execution"]["lazily"], level))
+
+        def written(part: str, spec_id=row["spec_id"], asked=asked) -> DataFrame | None:
+            writer = (asked.get(part) or {}).get("writer")
+            if writer is None:
+                return None
+            p = writer["parameters"]
+            found = read_source(spark, p.get("format", "csv"), resolve_output(out_dir, str(p["location"])), p.get("options", {}))
+            return found.select(F.lit(spec_id).cast("bigint").alias("spec_id"), "*")
+
+        report, measured = written("applicative"), written("spark")
+        if report is not None:
+            reports.append(report.select("spec_id", "name", F.col("value").cast("double").alias("value")))
+        if measured is not None:
+            metrics.append(measured.select("spec_id", F.col("executor_run_time_ms").cast("bigint").alias("ms")))
+
+    out = spark.createDataFrame(described, "spec_id bigint, table_name string, learner string, storage string, lazily boolean, metrics_level string")
+    empty = spark.createDataFrame([], "spec_id bigint, name string, value double, ms bigint")
+    rows = reduce(DataFrame.unionByName, reports, empty.select("spec_id", "name", "value"))
+    names = {"trainCount": ("train_count", "bigint"), "testCount": ("test_count", "bigint"), "fitTime": ("fit_ms", "double"), "transformTime": ("transform_ms", "double")}
+    own = [F.max(F.when(F.col("name") == name, F.col("value"))).cast(kind).alias(column) for name, (column, kind) in names.items()]
+    score = F.when(~F.col("name").isin(*RESERVED_NAMES), F.struct("name", "value"))
+    report = rows.groupBy("spec_id").agg(*own, F.array_sort(F.collect_list(score)).alias("scores"))
+    cost = reduce(DataFrame.unionByName, metrics, empty.select("spec_id", "ms")).groupBy("spec_id").agg(
+        F.count(F.lit(1)).alias("metric_rows"), F.coalesce(F.sum("ms"), F.lit(0)).alias("executor_run_ms"))
+    return out.join(report, "spec_id", "left").join(cost, "spec_id", "left")
+
+
 def validate_experiment_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity and error codes of every specification document; invalid documents
     are also written, with their codes, to a quarantine table."""
@@ -359,6 +429,27 @@ def run_experiment_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports
 
 
+def compare_spec_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every finished run wrote: settings, part sizes, times, scores and executor time."""
+    from expworks.session import fresh_dir
+    from expworks.sources.tables import load
+
+    out_dir, specs = fresh_dir(spark, "compared_runs"), load(spark, data_dir, "experiment_specs")
+    reports, _ = run_specs(spark, specs, data_dir, out_dir)
+    return run_catalogue(spark, specs.join(reports.select("spec_id").distinct(), "spec_id", "left_semi"), out_dir)
+
+
+def experiment_failures_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid document whose run stopped, with the whole error; also written beside the runs' outputs."""
+    from expworks.session import fresh_dir
+    from expworks.sources.tables import load
+
+    out_dir = fresh_dir(spark, "spec_runs")
+    _, failures = run_specs(spark, load(spark, data_dir, "experiment_specs"), data_dir, out_dir)
+    failures.write.parquet(f"{out_dir}/failed_runs")
+    return spark.read.parquet(f"{out_dir}/failed_runs")
+
+
 def spec_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each specification document would run: validity, the table it reads, its
     splitter and learner classes, evaluator names, storage level, eagerness and metrics

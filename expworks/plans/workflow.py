@@ -94,6 +94,17 @@ class RunResult:
     model: PipelineModel
     results: DataFrame
     metrics: DataFrame | None = None
+    chain: PipelineModel | None = None  # transformers, preprocessors and estimators as fitted, for new rows
+
+
+def save_chain(chain: PipelineModel, path: str) -> None:
+    """Save a fitted chain, own stages included, to a new folder on any file system."""
+    chain.write().save(path)
+
+
+def load_chain(path: str) -> PipelineModel:
+    """A saved chain, ready to score new rows."""
+    return PipelineModel.load(path)
 
 
 def _read(spark: SparkSession, reader: Any) -> DataFrame:
@@ -110,6 +121,12 @@ def fit_transform_chain(stages: list, fit_on: DataFrame) -> PipelineModel:
     return Pipeline(stages=fuse_string_indexers(list(stages))).fit(fit_on)
 
 
+def _check_parts(counts: dict[str, float]) -> None:
+    for part in ("train", "test"):
+        if counts[f"{part}Count"] == 0:
+            raise ValueError(f"the experiment cannot be scored: the {part} part is empty")
+
+
 def _evaluate(ev: Any, results: DataFrame) -> float:
     if isinstance(ev, Evaluator):
         return float(ev.evaluate(results))
@@ -123,7 +140,12 @@ def run_experiment(spark: SparkSession, exp: Experiment) -> RunResult:
     level = storage_level(exp.storage)
 
     raw = _read(spark, exp.reader)
-    data = fit_transform_chain(exp.transformers, raw).transform(raw) if exp.transformers else raw
+    prepared: list = []
+    data = raw
+    if exp.transformers:
+        fitted = fit_transform_chain(exp.transformers, raw)
+        prepared += fitted.stages
+        data = fitted.transform(raw)
 
     splitter = exp.splitter
     parts = splitter.split(data) if splitter is not None else [data, data]
@@ -132,11 +154,14 @@ def run_experiment(spark: SparkSession, exp: Experiment) -> RunResult:
     train, test = parts
     if exp.preprocessors:
         pre = fit_transform_chain(exp.preprocessors, train)
+        prepared += pre.stages
         train, test = pre.transform(train), pre.transform(test)
 
     cached: list[DataFrame] = []
     try:
-        return _fit_score_evaluate(spark, exp, run_id, level, train, test, cached)
+        result = _fit_score_evaluate(spark, exp, run_id, level, train, test, cached)
+        result.chain = PipelineModel([*prepared, *result.model.stages])
+        return result
     finally:
         for df in cached:
             df.unpersist()
@@ -151,6 +176,7 @@ def _fit_score_evaluate(spark: SparkSession, exp: Experiment, run_id: str, level
             cached.append(df)
         counts["trainCount"] = float(train.count())
         counts["testCount"] = float(test.count())
+        _check_parts(counts)
 
     levels = exp.metric_levels()
     capture = None
@@ -181,8 +207,7 @@ def _fit_score_evaluate(spark: SparkSession, exp: Experiment, run_id: str, level
     if exp.lazily:
         counts["trainCount"] = float(train.count())
         counts["testCount"] = float(test.count())
-    if counts["testCount"] == 0:
-        raise ValueError("the experiment produced no result rows: the test part is empty")
+        _check_parts(counts)
     values = {name: _evaluate(ev, results) for name, ev in exp.evaluators.items()}
     values.update({
         "fitTime": fit_ms,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
 from expworks.plans.specs import validate_document
 
 
@@ -146,3 +148,49 @@ def test_output_locations_stay_in_the_run_folder():
     assert resolve_output("/w/runs/", "/a/b.csv") == "/w/runs/a/b.csv"
     with pytest.raises(ValueError):
         resolve_output("/w/runs", "../elsewhere")
+
+
+class OddRows:
+    """A made-up splitter without parameters."""
+
+    def split(self, df):
+        return [df.filter("event_id % 2 = 1"), df.filter("event_id % 2 = 0")]
+
+
+def test_user_components_and_locations_as_given(spark, sf0001, tmp_path):
+    from expworks.plans.specs import run_document
+
+    doc = json.loads(_runnable("x"))
+    doc["workflow"]["splitter"] = comp("lab.OddRows")
+    doc["workflow"]["reader"]["parameters"]["location"] = f"{sf0001}/collider_events.parquet"
+    for part in ("applicative", "spark"):
+        doc["metrics"][part]["writer"]["parameters"]["location"] = f"file://{tmp_path}/out/{part}"
+    assert validate_document(json.dumps(doc)) == ["split_weights", "unknown_class"]
+    assert validate_document(json.dumps(doc), {"lab.OddRows": OddRows}) == []
+    result = run_document(spark, json.dumps(doc), registry={"lab.OddRows": OddRows})
+    rows = {r.event_id % 2 for r in result.results.select("event_id").collect()}
+    assert rows == {0}
+    assert spark.read.option("header", True).csv(str(tmp_path / "out" / "applicative")).count() == 6
+    assert spark.read.option("header", True).csv(str(tmp_path / "out" / "spark")).count() > 0
+    doc["workflow"]["estimators"] = [comp("lab.OddRows")]
+    assert validate_document(json.dumps(doc), {"lab.OddRows": OddRows}) == ["wrong_slot"]
+
+
+def test_catalogue_of_finished_runs(spark, sf0001, tmp_path):
+    from expworks.plans.specs import run_catalogue, run_specs
+
+    plain = json.loads(_runnable("b"))
+    del plain["workflow"]["splitter"], plain["metrics"]["spark"], plain["metrics"]["applicative"]
+    specs = spark.createDataFrame([(1, _runnable("a")), (2, json.dumps(plain))], "spec_id long, spec_text string")
+    reports, failures = run_specs(spark, specs, sf0001, str(tmp_path))
+    assert failures.isEmpty()
+    told = {r.spec_id: r for r in run_catalogue(spark, specs, str(tmp_path)).collect()}
+    scores = {r.name: r.value for r in reports.filter("spec_id = 1").collect()}
+    first = told[1]
+    assert (first.table_name, first.learner, first.metrics_level) == ("collider_events.parquet", "LogisticRegression", "stage")
+    assert first.train_count + first.test_count == 150 and first.fit_ms == scores["fitTime"]
+    assert [tuple(s) for s in first.scores] == [("auc", scores["auc"])]
+    written = spark.read.option("header", True).csv(f"{tmp_path}/a/metrics.csv")
+    assert first.metric_rows == written.count() > 0
+    assert first.executor_run_ms == written.agg(F.sum("executor_run_time_ms")).first()[0]
+    assert told[2].train_count is None and told[2].scores is None and told[2].metric_rows is None
