@@ -122,6 +122,7 @@ def _task_columns() -> list[Column]:
         ti["Index"].alias("task_index"),
         ti["Executor ID"].alias("executor_id"),
         ti["Host"].alias("host"),
+        ti["Locality"].alias("locality"),
         ti["Launch Time"].alias("launch_time_ms"),
         ti["Finish Time"].alias("finish_time_ms"),
         (ti["Finish Time"] - ti["Launch Time"]).alias("duration_ms"),

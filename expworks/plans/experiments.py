@@ -62,6 +62,27 @@ def seizure_tree_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return seizure_experiment(spark, data_dir).report
 
 
+def seizure_spectrum_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seizure tree on frequency coefficients instead of samples: every scored recording
+    with its spectrum. Report and task metrics are written as for the other experiments."""
+    from pyspark.ml.feature import DCT
+    from pyspark.ml.functions import vector_to_array
+
+    out_dir = fresh_dir(spark, "seizure_spectrum_experiment")
+    exp = Experiment(
+        reader=lambda s: load(s, data_dir, "eeg_segments"),
+        transformers=[NumberedAssembler(prefix="x", count=178, labelSource="y", labelCol="label", outputCol="samples"),
+                      DCT(inputCol="samples", outputCol="features")],
+        splitter=KeyedSplitter("segment_id", [0.8, 0.2], SEED),
+        estimators=[DecisionTreeClassifier(maxDepth=10, maxBins=32, impurity="gini", seed=SEED)],
+        evaluators=multiclass_evaluators(),
+        report_writer=csv_writer(f"{out_dir}/report"),
+        metrics_level="task", metrics_writer=csv_writer(f"{out_dir}/metrics"),
+    )
+    return run_experiment(spark, exp).results.select(
+        "segment_id", F.col("label").cast("int").alias("label"), vector_to_array("features").alias("spectrum"), "prediction")
+
+
 # ---------------------------------------------------------------------------
 # Review experiments
 

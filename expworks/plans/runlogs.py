@@ -3,6 +3,8 @@ anomalies and task-duration percentiles of the experiment runs."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,41 @@ def core_use_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     return core_use(event_lines(spark, data_dir))
 
 
+TIME_FACTORS = ["scoring", "remote", "input_mb", "shuffle_read_mb", "spilled_mb"]
+
+
+def fit_task_times(tasks: DataFrame) -> dict[str, float]:
+    """Factors on a task's duration under a Weibull model of tasks(duration_ms, successful, *TIME_FACTORS).
+
+    A task that did not succeed was cut short, so it only tells that it would have taken longer."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import AFTSurvivalRegression
+
+    data = VectorAssembler(inputCols=TIME_FACTORS, outputCol="features").transform(tasks.select(
+        F.col("duration_ms").cast("double").alias("label"), F.col("successful").cast("double").alias("censor"), *TIME_FACTORS)).persist()
+    try:
+        if data.filter("censor = 1").isEmpty():
+            return {}
+        model = AFTSurvivalRegression(maxIter=500, tol=1e-9).fit(data)
+    finally:
+        data.unpersist()
+    return {"base": math.exp(model.intercept), "sigma": model.scale, **{name: math.exp(b) for name, b in zip(TIME_FACTORS, model.coefficients)}}
+
+
+def task_time_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What makes fit and score tasks take longer: by how much one more unit multiplies their time."""
+    tasks = all_task_ends(parse_events(event_lines(spark, data_dir))).filter(run_group(F.col("job_group")) & (F.col("duration_ms") > 0))
+
+    def megabytes(*columns: str):
+        return sum(F.coalesce(c, F.lit(0)) for c in columns) / 1e6
+
+    told = tasks.select(
+        "duration_ms", F.coalesce("successful", F.lit(False)).alias("successful"), F.col("job_group").startswith("score-").cast("double").alias("scoring"),
+        F.coalesce((F.col("locality") == "ANY").cast("double"), F.lit(0.0)).alias("remote"), megabytes("input_bytes").alias("input_mb"),
+        megabytes("shuffle_read_bytes").alias("shuffle_read_mb"), megabytes("memory_bytes_spilled", "disk_bytes_spilled").alias("spilled_mb"))
+    return spark.createDataFrame(list(fit_task_times(told).items()), "term string, factor double")
+
+
 def executor_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application and executor: run-task counts and time, and the executor's mean
     task time over the application's median executor."""

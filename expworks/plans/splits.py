@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from expworks.functions.keyed import key_unit
 from expworks.operators.split import NoSplitter, RandomSplitter, with_keyed_part
 from expworks.sources.tables import COLLIDER_FEATURES, load
 
@@ -130,3 +131,34 @@ SELECT event_id, CASE WHEN u < 0.8 THEN 'train' ELSE 'test' END AS part,
        CASE WHEN sl = 0 THEN 0.0 ELSE (lepton_pt - ml) / sl END AS z_lepton_pt
 FROM t, s
 """
+
+
+def leakage(rows: DataFrame, key: str, answer: str, match: list) -> DataFrame:
+    """(test_rows, leaked_rows, answered_rows, leaked_share): test rows that match a training row in
+    ``match``, and those where all such training rows carry the row's own answer.
+
+    Both sides are counted per distinct match first, so a value in many rows is joined once."""
+    u = key_unit(F.col(key), 42)
+    told = rows.select((u < 0.8).alias("train"), F.struct(*match).alias("m"), F.col(answer).alias("answer"))
+    train = told.filter("train").groupBy("m").agg(F.min("answer").alias("low"), F.max("answer").alias("high"))
+    test = told.filter("not train").groupBy("m", "answer").agg(F.count(F.lit(1)).alias("n"))
+    found = test.join(train, "m", "left")
+    known = F.col("low").isNotNull()
+    own = known & (F.col("low") == F.col("answer")) & (F.col("high") == F.col("answer"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in
+            (("test_rows", F.col("n")), ("leaked_rows", F.when(known, F.col("n"))), ("answered_rows", F.when(own, F.col("n"))))]
+    return found.agg(*sums).withColumn("leaked_share", F.when(F.col("test_rows") > 0, F.col("leaked_rows") / F.col("test_rows")))
+
+
+def test_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows of each experiment's split whose answer could be looked up among the training rows."""
+    from functools import reduce
+
+    tables = {
+        "eeg_segments": ("segment_id", "y", [F.substring_index("segment_id", "-", 1)]),
+        "drug_reviews": ("review_id", "rating", ["review"]),
+        "collider_events": ("event_id", "label", COLLIDER_FEATURES),
+        "url_vectors": ("url_id", "label", ["feat_idx", "feat_val"]),
+    }
+    found = [leakage(load(spark, data_dir, name), *how).select(F.lit(name).alias("table_name"), "*") for name, how in tables.items()]
+    return reduce(DataFrame.unionByName, found)
