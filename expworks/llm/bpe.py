@@ -94,6 +94,9 @@ class KnownParts(dict):
         return ids
 
 
+_KNOWN: dict[bytes, KnownParts] = {}  # of this worker's last model; it outlives a task
+
+
 class Encoder:
     """Encodes texts inside a worker; the sentencepiece processor is built on first use."""
 
@@ -110,7 +113,10 @@ class Encoder:
         if self.known is None:
             import regex
 
-            self.split, self.known = regex.compile(PATTERN).findall, KnownParts(self.model)
+            if self.model not in _KNOWN:
+                _KNOWN.clear()
+                _KNOWN[self.model] = KnownParts(self.model)
+            self.split, self.known = regex.compile(PATTERN).findall, _KNOWN[self.model]
         ids, ends = [np.zeros(0, np.int32)], [0]
         for text in texts:
             ids.append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, self.split(text or ""))), np.int32))
@@ -139,6 +145,20 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
     return data(ids)
 
 
+def encode_and_decode(text: Column, tokens: list[bytes]) -> Column:
+    """struct of ids, as ``encode`` gives them, and decoded, the bytes that these ids stand for."""
+    encoder = Encoder(sentencepiece_model(tokens))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts.to_pylist()).cast(pa.list_(pa.int32()))
+        ends, flat = ids.offsets.to_pylist(), ids.values.to_numpy()
+        decoded = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The rank file in a tokenizer folder, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
@@ -152,9 +172,9 @@ def encode_documents(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text decoded from them."""
     tokens = read_tokens(tokenizer_file())
-    coded = encode_documents(load(spark, data_dir, "documents").select("doc_id", "text"), tokens)
-    ids = F.col("token_ids")
-    return coded.withColumn("decoded", decode(ids, tokens)).select(
+    coded = load(spark, data_dir, "documents").select("doc_id", encode_and_decode(F.col("text"), tokens).alias("coded"))
+    ids = F.col("coded.ids")
+    return coded.select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("coded.decoded"), 256).alias("decoded_sha256"))
