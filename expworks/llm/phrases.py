@@ -2,8 +2,9 @@
 
 A text is cut into pieces at punctuation and line ends, and a phrase is a run of words inside one
 piece. From every word the WORDS words that begin there are counted, once for all the phrases they
-start with. A task counts them in a trie over word ids: its upper levels are plain nodes, below
-which hash containers hold the rest and burst into a node when they grow too large. When the trie
+start with. A task counts them in a trie over word ids: it branches on the leading bits of the first
+word's id, below which hash containers hold whole rows, and a container that grows too large bursts
+into a node that branches on the second word. When the trie
 is full, its largest subtrees are spilled as sorted runs. Each run goes to partitions by prefix, is
 merged there with the others, and the counts of all longer and shorter phrases are sums over
 neighbouring rows.
@@ -35,8 +36,9 @@ from expworks.llm.word_hashes import hashes_between, mix, slices, text_bytes, wo
 from expworks.sources.tables import load
 
 WORDS = 5
-CAPACITY, BURST = 1_000_000, 20_000  # different rows in a task's trie, and in one hash container
-PART_WORDS = 3_000_000  # words of the corpus for each part that is merged at once
+CAPACITY, BURST = 500_000, 20_000  # different rows in a task's trie, and in one hash container
+FIRST_SHIFT, SECOND_SHIFT = 54, 58  # bits of an id below those that the trie branches on
+PART_WORDS = 1_500_000  # words of the corpus for each part that is merged at once
 HOT = 1000
 _BREAK = np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -71,6 +73,20 @@ def word_table(docs: DataFrame) -> DataFrame:
     return written(counted.groupBy("id", "lang", "word").agg(F.sum("n").alias("n")), "phrase-words")
 
 
+def phrase_starts(ids: np.ndarray, text: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """A row of WORDS ids for each word that begins a phrase, filled up with zeros where the phrase must end."""
+    follows = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
+    follows = np.concatenate([follows, np.zeros(WORDS, bool)])
+    start = np.flatnonzero(follows)
+    rows = np.zeros((len(start), WORDS), np.uint64)
+    goes_on = np.ones(len(start), bool)
+    padded = np.concatenate([ids, np.zeros(WORDS, np.uint64)])
+    for k in range(WORDS):
+        rows[:, k] = np.where(goes_on, padded[start + k], 0)
+        goes_on &= follows[start + k]
+    return rows
+
+
 class PhraseTrie:
     """Counts rows of WORDS word ids; sorted runs come out when it is full and at the end."""
 
@@ -79,19 +95,21 @@ class PhraseTrie:
         self.capacity, self.burst, self.size = capacity, burst, 0
 
     def add(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows = np.ascontiguousarray(rows[np.lexsort((rows[:, 1], rows[:, 0]))])
-        keys = rows.view(f"V{rows.itemsize * WORDS}").ravel().tolist()
-        for word, a, b in _groups(rows[:, 0], 0, len(rows)):
-            below = self.root.get(word)
-            if below is None:
-                below = self.root[word] = Counter()
+        if not len(rows):
+            return
+        first, second = (rows[:, 0] >> np.uint64(FIRST_SHIFT)).astype(np.uint16), (rows[:, 1] >> np.uint64(SECOND_SHIFT)).astype(np.uint16)
+        order = np.lexsort((second, first))
+        first, second = first[order], second[order]
+        keys = np.ascontiguousarray(rows[order]).view(f"V{rows.itemsize * WORDS}").ravel().tolist()
+        for branch, a, b in _groups(first, 0, len(first)):
+            below = self.root.setdefault(branch, Counter())
             if isinstance(below, Counter):
                 self.size += _count(below, keys[a:b])
                 if len(below) > self.burst:
-                    self.root[word] = self._burst(below)
+                    self.root[branch] = self._burst(below)
             else:
-                for second, c, d in _groups(rows[:, 1], a, b):
-                    self.size += _count(below.setdefault(second, Counter()), keys[c:d])
+                for inner, c, d in _groups(second, a, b):
+                    self.size += _count(below.setdefault(inner, Counter()), keys[c:d])
         if self.size > self.capacity:
             yield self.spill(self.capacity // 2)
 
@@ -99,21 +117,21 @@ class PhraseTrie:
     def _burst(container: Counter) -> dict[int, Counter]:
         node: dict[int, Counter] = {}
         for key, n in container.items():
-            node.setdefault(int.from_bytes(key[8:16], "little"), Counter())[key] = n
+            node.setdefault(int.from_bytes(key[8:16], "little") >> SECOND_SHIFT, Counter())[key] = n
         return node
 
     def spill(self, keep: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Take out the largest subtrees until ``keep`` rows are left: (rows in order, counts)."""
-        sizes = {word: len(b) if isinstance(b, Counter) else sum(map(len, b.values())) for word, b in self.root.items()}
+        sizes = {branch: len(b) if isinstance(b, Counter) else sum(map(len, b.values())) for branch, b in self.root.items()}
         keys, counts = [], []
-        for word in sorted(sizes, key=sizes.__getitem__, reverse=True):
+        for branch in sorted(sizes, key=sizes.__getitem__, reverse=True):
             if self.size <= keep:
                 break
-            below = self.root.pop(word)
+            below = self.root.pop(branch)
             for container in [below] if isinstance(below, Counter) else below.values():
                 keys += container.keys()
                 counts += container.values()
-            self.size -= sizes[word]
+            self.size -= sizes[branch]
         return np.frombuffer(b"".join(keys), np.uint64).reshape(-1, WORDS), np.array(counts, np.int64)
 
 
@@ -127,11 +145,7 @@ def _groups(column: np.ndarray, start: int, end: int) -> Iterator[tuple[int, int
 def _count(container: Counter, keys: list[bytes]) -> int:
     """Count the keys; how many of them are new."""
     before = len(container)
-    if len(keys) < 4:
-        for key in keys:
-            container[key] = container.get(key, 0) + 1
-    else:
-        container.update(keys)
+    container.update(keys)
     return len(container) - before
 
 
@@ -199,11 +213,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 ids, _, _, text, piece = word_ids(part.column("text"), part.column("lang"))
-                rows = np.zeros((len(ids), WORDS), np.uint64)
-                for k in range(min(WORDS, len(ids))):
-                    n = len(ids) - k
-                    rows[:n, k] = np.where((piece[:n] == piece[k:]) & (text[:n] == text[k:]), ids[k:], 0)
-                for spilled in trie.add(rows):
+                for spilled in trie.add(phrase_starts(ids, text, piece)):
                     yield from packed(*spilled)
         if trie.size:
             yield from packed(*trie.spill())
