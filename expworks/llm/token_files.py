@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ from expworks.sources.tables import load
 
 VOCABULARY_FILE, END_ID = "word_bpe_49k.json", 2
 SHARD_BYTES = 64 << 20
+REMEMBERED, SHORT = 500_000, 64  # words that a worker keeps the ids of, and their greatest length
 MAGIC = b"TOKENS01"
 HEADER = ("shard", "tokens", "documents", "without_key", "keys", "levels", "id_bytes")
 ROOM = 2  # bits of a hash level for each key that reaches it
@@ -81,15 +83,13 @@ class PerfectHash:
         return out
 
 
-def pack_shard(number: int, doc_ids: np.ndarray, without_key: int, ids: list[np.ndarray]) -> bytes:
+def pack_shard(number: int, doc_ids: np.ndarray, without_key: int, payload: np.ndarray, lengths: np.ndarray) -> bytes:
     """The bytes of a shard file; doc_ids ascend and the first ``without_key`` of them do not count."""
     keys, record = np.unique(doc_ids[without_key:], return_index=True)
     keys = keys.view(np.uint64)
     index = PerfectHash.of(keys)
-    slots = index.slots(keys)
-    by_slot = np.argsort(slots)
-    payload = np.concatenate([*ids, np.zeros(0, ids[0].dtype if ids else np.uint16)])
-    starts = np.cumsum([0, *map(len, ids)])
+    by_slot = np.argsort(index.slots(keys))
+    starts = np.concatenate([[0], np.cumsum(lengths)])
     sizes = np.array([len(level) for level in index.levels], np.int64)
     header = [number, len(payload), len(doc_ids), without_key, len(keys), len(sizes), payload.itemsize]
     return b"".join([MAGIC, np.array(header, np.int64).tobytes(), payload.tobytes(), starts.astype(np.int64).tobytes(), doc_ids.tobytes(),
@@ -134,22 +134,54 @@ class Shard:
         return np.concatenate([np.zeros(0, np.int64), *map(np.arange, first, end)])
 
 
+_LOADED: dict[str, tuple] = {}  # this worker's last vocabulary and the words it knows; they outlive a task
+
+
 class Tokenizer:
-    """Encodes texts inside a worker; the vocabulary is loaded on first use."""
+    """Encodes texts inside a worker; the vocabulary is loaded on first use.
+
+    White space separates tokens and is dropped, so the ids of a text are those of its words in turn.
+    Each different word of a slice is looked up once, and short ones are remembered.
+    """
 
     def __init__(self, vocabulary: str, end_id: int):
         self.vocabulary, self.end_id, self.loaded = vocabulary, end_id, None
 
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+    def _load(self) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
+        import tokenizers
+
+        if self.vocabulary not in _LOADED:
+            _LOADED.clear()
+            _LOADED[self.vocabulary] = tokenizers.Tokenizer.from_str(self.vocabulary), {}
+        self.loaded, self.known = _LOADED[self.vocabulary]
+        self.loaded.encode_special_tokens = True
+        self.kind = np.dtype(np.uint16 if max(self.loaded.get_vocab_size(), self.end_id + 1) <= 1 << 16 else np.uint32)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        new = [w for w in words if w not in self.known]
+        found = dict(zip(new, (np.array(e.ids, self.kind).tobytes() for e in self.loaded.encode_batch_fast(new, add_special_tokens=False))))
+        ids = [self.known.get(w) or found.get(w, b"") for w in words]
+        if len(self.known) + len(found) > REMEMBERED:
+            self.known.clear()
+        self.known.update((w, i) for w, i in found.items() if len(w) <= SHORT)
+        return ids
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text with the end id, and how many each text has."""
         if self.loaded is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
-            import tokenizers
-
-            self.loaded = tokenizers.Tokenizer.from_str(self.vocabulary)
-            self.loaded.encode_special_tokens = True
-            self.kind = np.uint16 if max(self.loaded.get_vocab_size(), self.end_id + 1) <= 1 << 16 else np.uint32
-        found = self.loaded.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
-        return [np.array([*e.ids, self.end_id], self.kind) for e in found]
+            self._load()
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        ids = self._ids(words.dictionary.to_pylist())
+        size = np.array([len(i) for i in ids], np.int64) // self.kind.itemsize
+        word = words.indices.to_numpy()
+        n = size[word]
+        to = np.cumsum(n)
+        flat = np.frombuffer(b"".join(ids), self.kind)
+        flat = flat[np.repeat((np.cumsum(size) - size)[word] - to + n, n) + np.arange(n.sum())]
+        ends = np.concatenate([[0], to])[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return np.insert(flat, ends, self.end_id), np.diff(ends, prepend=0) + 1
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int = END_ID, shard_bytes: int = SHARD_BYTES) -> None:
@@ -157,20 +189,24 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
     encode = Tokenizer(vocabulary, end_id)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, without_key, ids, size = [], 0, [], 0
-        number = TaskContext.get().partitionId() << 32
+        held: list[tuple] = []
+        number, size = TaskContext.get().partitionId() << 32, 0
+
+        def packed() -> pa.RecordBatch:
+            doc_ids, null, payload, lengths = zip(*held)
+            shard = pack_shard(number, np.concatenate(doc_ids), sum(null), np.concatenate(payload), np.concatenate(lengths))
+            return pa.RecordBatch.from_arrays([pa.array([shard], pa.binary())], ["shard"])
+
         for batch in batches:
             for part in slices(batch):
                 doc_ids = part.column("doc_id")
-                without_key += doc_ids.null_count
-                keys.append(doc_ids.fill_null(0).to_numpy(zero_copy_only=False))
-                ids += encode(part.column("text").to_pylist())
-                size = size + sum(i.nbytes for i in ids[-part.num_rows:])
+                held.append((doc_ids.fill_null(0).to_numpy(zero_copy_only=False), doc_ids.null_count, *encode(part.column("text"))))
+                size += held[-1][2].nbytes
                 if size >= shard_bytes:
-                    yield pa.RecordBatch.from_arrays([pa.array([pack_shard(number, np.concatenate(keys), without_key, ids)], pa.binary())], ["shard"])
-                    keys, without_key, ids, size, number = [], 0, [], 0, number + 1
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.array([pack_shard(number, np.concatenate(keys), without_key, ids)], pa.binary())], ["shard"])
+                    yield packed()
+                    held, number, size = [], number + 1, 0
+        if held:
+            yield packed()
 
     # The row number lets a range of rows with one doc_id be split between tasks.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
