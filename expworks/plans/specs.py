@@ -72,13 +72,14 @@ def component_slot(component: Any) -> str | None:
     return next((slot for method, slot in methods.items() if any(method in vars(c) for c in component.__mro__)), None)
 
 
-def validate_document(text: str, registry: dict[str, Any] | None = None) -> list[str]:
+def validate_document(text: str, registry: dict[str, Any] | tuple[str, ...] = ()) -> list[str]:
     """Sorted error codes of one specification document; empty when valid.
 
     ``registry`` maps the class names of a user's own components to these. A component
     named in a slot that it does not fit gives ``wrong_slot``; its parameters are its own.
+    Names alone may be given too; they fit any slot.
     """
-    registry = registry or {}
+    registry = registry if isinstance(registry, dict) else dict.fromkeys(registry)
     try:
         doc = json.loads(text)
     except (ValueError, TypeError):
@@ -332,7 +333,7 @@ def run_document(spark: SparkSession, doc_or_path: str, data_dir: str | None = N
     from expworks.plans.workflow import run_experiment
 
     text = document_text(spark, doc_or_path)
-    errors = validate_document(text, registry)
+    errors = validate_document(text, registry or {})
     if errors:
         raise ValueError(f"invalid experiment document: {errors}")
     return run_experiment(spark, build_experiment(json.loads(text), data_dir, out_dir, registry))
