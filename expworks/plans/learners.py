@@ -22,6 +22,7 @@ from expworks.functions.keyed import key_unit
 from expworks.functions.text import clean_text
 from expworks.functions.vectors import sparse_vector
 from expworks.operators.evaluate import binary_scores, regression_scores, report_rows
+from expworks.operators.importance import permutation_importance
 from expworks.operators.learners import FeatureCompactor, class1, keyed_train_test, url_examples
 from expworks.plans.reviews import VOCABULARY_TERMS
 from expworks.session import work_root
@@ -93,6 +94,14 @@ def random_forest_collider(spark: SparkSession, data_dir: str) -> DataFrame:
     return _collider_report(spark, data_dir, RandomForestClassifier(numTrees=50, maxDepth=8, seed=SEED))
 
 
+def collider_attribute_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 28 collision attributes by how much the random forest's held-out area under ROC needs them."""
+    train, test = keyed_train_test(load(spark, data_dir, "collider_events"), "event_id")
+    forest = RandomForestClassifier(numTrees=50, maxDepth=8, seed=SEED)
+    model = Pipeline(stages=[VectorAssembler(inputCols=COLLIDER_FEATURES, outputCol="features"), forest]).fit(train)
+    return permutation_importance(model, test, "event_id", COLLIDER_FEATURES, class1("probability"))
+
+
 def gradient_boosted_collider(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
     """Held-out quality of gradient-boosted trees (depth 5, step 0.1, logistic loss).
 

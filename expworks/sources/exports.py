@@ -54,8 +54,8 @@ def read_word_triples(spark: SparkSession, path: str) -> DataFrame:
     then 'docID wordID count' lines.
 
     The header is checked against the body in one aggregation before the triples are
-    returned: the job fails when the number of triple lines differs from the header,
-    or a word id falls outside 1..vocabulary size.
+    returned: the job fails when the number of different documents or of triple lines
+    differs from the header, or a word id falls outside 1..vocabulary size.
     """
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("pos"),
@@ -64,15 +64,18 @@ def read_word_triples(spark: SparkSession, path: str) -> DataFrame:
     header = [int(r["t"][0]) for r in lines.filter(F.size("t") == 1).orderBy("pos").limit(3).collect()]
     if len(header) != 3:
         raise ValueError(f"expected three header lines, found {len(header)}")
-    _, vocab_size, n_lines = header
+    n_docs, vocab_size, n_lines = header
     triples = lines.filter(F.size("t") == 3).select(
         F.col("t")[0].cast("bigint").alias("doc_id"),
         F.col("t")[1].cast("int").alias("word_id"),
         F.col("t")[2].cast("int").alias("cnt"),
     )
-    check = triples.agg(F.count(F.lit(1)).alias("n"), F.min("word_id").alias("lo"), F.max("word_id").alias("hi")).first()
+    check = triples.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("doc_id").alias("docs"),
+                        F.min("word_id").alias("lo"), F.max("word_id").alias("hi")).first()
     if check["n"] != n_lines:
         raise ValueError(f"header promises {n_lines} triple lines, the body has {check['n']}")
+    if check["docs"] != n_docs:
+        raise ValueError(f"header promises {n_docs} documents, the body has {check['docs']}")
     if check["n"] and (check["lo"] < 1 or check["hi"] > vocab_size):
         raise ValueError(f"word ids {check['lo']}..{check['hi']} fall outside 1..{vocab_size}")
     return triples

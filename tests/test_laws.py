@@ -167,7 +167,7 @@ def test_word_triples_header_checked(spark, tmp_path):
     from expworks.sources.exports import read_word_triples
 
     # Made-up bag-of-words exports: one consistent, one whose header promises four lines,
-    # one with a word id outside the vocabulary.
+    # one whose header promises three documents, one with a word id outside the vocabulary.
     good = tmp_path / "good.txt"
     good.write_text("2\n10\n3\n1 2 1\n1 3 4\n2 10 1\n")
     assert read_word_triples(spark, str(good)).count() == 3
@@ -175,6 +175,10 @@ def test_word_triples_header_checked(spark, tmp_path):
     short.write_text("2\n10\n4\n1 2 1\n1 3 4\n2 10 1\n")
     with pytest.raises(ValueError):
         read_word_triples(spark, str(short))
+    fewer = tmp_path / "fewer.txt"
+    fewer.write_text("3\n10\n3\n1 2 1\n1 3 4\n2 10 1\n")
+    with pytest.raises(ValueError, match="3 documents"):
+        read_word_triples(spark, str(fewer))
     outside = tmp_path / "outside.txt"
     outside.write_text("2\n10\n3\n1 2 1\n1 11 4\n2 10 1\n")
     with pytest.raises(ValueError):
