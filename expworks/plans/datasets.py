@@ -27,8 +27,9 @@ def training_set_profile(name: str, rows: DataFrame, used: Column, label: str |
     total = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "repeats", "nonzero")]
     balance = [F.count("label").alias("classes"), F.max("n").alias("top")] if label else [
         F.lit(None).cast("long").alias("classes"), F.lit(None).cast("long").alias("top")]
-    # The filter holds for every row; it keeps _copies, so that both branches share one shuffle of the rows.
-    attributes = different.filter("_copies > 0").select(F.explode("used").alias("a")).agg(F.count_distinct("a").alias("attributes"))
+    # The filter holds for every row; it keeps _copies, so that both branches share one shuffle of the
+    # rows. A plain explode would filter the rows before that shuffle, and they would be shuffled twice.
+    attributes = different.filter("_copies > 0").select(F.explode_outer("used").alias("a")).agg(F.count_distinct("a").alias("attributes"))
     parts = classes.agg(*total, *balance).unionByName(attributes, allowMissingColumns=True)
     cells = F.col("instances").cast("double") * F.col("attributes_used")
     return parts.agg(F.max("n").alias("instances"), F.max("repeats").alias("repeats"), F.max("attributes").alias("attributes_used"),
