@@ -10,9 +10,10 @@ Letters and digits count, in lower case; everything between them is one space. B
 of any size are handled in blocks of bounded length, so a worker's automaton stays small;
 documents are only read, never moved.
 
-Defined results: null or empty documents leak nothing. Items of fewer than MIN_LENGTH
-characters are left out, since ordinary text contains them by chance. Items that repeat
-under several ids are each reported.
+Defined results: null or empty documents leak nothing, and neither do items without letters and
+digits. Ordinary text resembles short items by chance, so those of fewer than MIN_LENGTH
+characters must occur unchanged and as whole words. Items that repeat under several ids are each
+reported.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ class LeakFinder:
     """Finds the items of one block in texts; its automaton is built on first use in a worker."""
 
     def __init__(self, items: list[tuple[int, str | None]], error_rate: float = ERROR_RATE):
-        self.items = [(i, t) for i, t in ((i, normalized(t)) for i, t in items) if len(t) >= MIN_LENGTH]
+        self.items = [(i, t) for i, t in ((i, normalized(t)) for i, t in items) if t]
         self.error_rate, self.automaton = error_rate, None
 
     def _build(self) -> None:
@@ -81,7 +82,7 @@ class LeakFinder:
         self.automaton.make_automaton()
 
     def budget(self, text: str) -> int:
-        return int(len(text) * self.error_rate)
+        return int(len(text) * self.error_rate) if len(text) >= MIN_LENGTH else 0
 
     def __call__(self, text: str | None) -> list[dict]:
         """item_id and distance of every item that the text contains."""
@@ -93,6 +94,10 @@ class LeakFinder:
         for end, (length, places) in self.automaton.iter(text):
             for n, offset in places:
                 start, item = end + 1 - length - offset, self.items[n][1]
+                if len(item) < MIN_LENGTH:
+                    if text[start - 1:start] in ("", " ") and text[end + 1:end + 2] in ("", " "):
+                        best[n] = 0
+                    continue
                 allowed = self.budget(item)
                 near = tried.setdefault(n, {})
                 zone = start // (allowed + 1)

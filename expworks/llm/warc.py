@@ -4,8 +4,10 @@ Every file begins with a skippable frame that holds the dictionary, built from a
 the records; each record follows as a Zstandard frame of its own, so one record can be read
 without the others. Spark's text writer puts the frames into files, which gives the archive
 atomic commits and any file system that Spark can write to. The writer's line separator is
-an empty skippable frame: readers of the format pass over it, and Spark's text reader
-splits large archives at it.
+a skippable frame with random letters, new for every archive: readers of the format pass over
+it, Spark's text reader splits large archives at it, and no page can hold it, not even a page
+that holds another archive. It stands behind the dictionary of every file, where the reader
+finds it.
 
 A payload of at least ``smallest`` bytes is stored once, in the response with the smallest
 page id; other records with the same payload become revisits that name it. Only the digests
@@ -18,6 +20,7 @@ id; rows that repeat the smallest page id of a payload are all responses.
 from __future__ import annotations
 
 import re
+import secrets
 import struct
 from collections.abc import Iterator
 
@@ -31,7 +34,8 @@ from expworks.session import fresh_dir
 from expworks.sources.tables import load
 
 DICTIONARY_FRAME = struct.pack("<I", 0x184D2A5D)
-EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0)  # ASCII bytes, so it can serve as a line separator
+SEPARATOR_LETTERS = 16
+SEPARATOR_START = struct.pack("<II", 0x184D2A50, SEPARATOR_LETTERS)  # ASCII bytes, so it can begin a line separator
 DICTIONARY_BYTES = 64 * 1024
 SAMPLE_RECORDS, SAMPLE_LENGTH = 500, 32 * 1024  # bounds of the records the dictionary is built from
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -94,6 +98,7 @@ def write_archive(pages: DataFrame, path: str, smallest: int = 100) -> None:
     date = pages.sparkSession.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")).first()[0]
     samples = [record(r.page_id, r.url, bytes(r.payload), "0" * 64, None, date) for r in sample.limit(2 * SAMPLE_RECORDS).collect()]
     dictionary = build_dictionary(samples)
+    separator = SEPARATOR_START.decode() + secrets.token_hex(SEPARATOR_LETTERS // 2)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
@@ -106,15 +111,32 @@ def write_archive(pages: DataFrame, path: str, smallest: int = 100) -> None:
 
     ready = with_references(rows, smallest).select("page_id", "url", "payload", "payload_digest", "refers_to")
     ready.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.option(
-        "lineSep", EMPTY_FRAME.decode()).text(path)
+        "lineSep", separator).text(path)
+
+
+def leading_frames(spark: SparkSession, path: str) -> tuple[bytes, str] | None:
+    """The dictionary and the separator that every file of an archive begins with; None for an empty archive."""
+    file = spark.read.format("binaryFile").load(path).filter("length > 0").select("path").first()
+    if file is None:
+        return None
+    place = spark._jvm.org.apache.hadoop.fs.Path(file.path)
+    stream = place.getFileSystem(spark._jsc.hadoopConfiguration()).open(place)
+    try:
+        size = struct.unpack("<I", bytes(stream.readNBytes(8))[4:])[0]
+        dictionary = bytes(stream.readNBytes(size))
+        return dictionary, bytes(stream.readNBytes(len(SEPARATOR_START) + SEPARATOR_LETTERS)).decode()
+    finally:
+        stream.close()
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of an archive folder, see RECORD; revisits have no payload of their own."""
-    rows = spark.read.option("lineSep", EMPTY_FRAME.decode()).text(path).select(F.col("value").cast("binary").alias("frame"))
+    found = leading_frames(spark, path)
+    if found is None:
+        return spark.createDataFrame([], RECORD)
+    dictionary, separator = found
+    rows = spark.read.option("lineSep", separator).text(path).select(F.col("value").cast("binary").alias("frame"))
     leading = F.substring("frame", 1, 4) == F.lit(bytearray(DICTIONARY_FRAME))
-    found = rows.filter(leading).distinct().first()
-    dictionary = bytes(found.frame)[8:] if found else b""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))

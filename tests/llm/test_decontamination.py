@@ -46,12 +46,13 @@ def test_distance_and_search_equal_brute_force():
 def test_tables_in_one_and_many_blocks(spark, monkeypatch):
     docs = spark.createDataFrame(
         [(1, "x " + ITEM.upper() + " y", "a"), (2, None, "b"), (3, "", "c"), (4, "clean " * 30_000, "d"), (5, ITEM.replace("rivers", "riverz"), "e"),
-         (5, ITEM.replace("rivers", "riverz"), "e"), (None, "short item", "f")], "doc_id long, text string, item_id string")
+         (5, ITEM.replace("rivers", "riverz"), "e"), (None, "A short, item!", "f"), (6, "short items or a short-itemed list", "g")], "doc_id long, text string, item_id string")
     items = spark.createDataFrame([(0, ITEM), (0, ITEM), (1, None), (2, ""), (3, "short item"), (4, ITEM + " " + ITEM)], "item_id long, text string")
     for size in (decontamination.BLOCK_CHARACTERS, 40):
         monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", size)
-        assert sorted(map(tuple, find_leaks(docs, items).collect())) == [(1, 0, 0), (5, 0, 1), (5, 0, 1)]
+        told = sorted(map(tuple, find_leaks(docs, items).collect()), key=str)
+        assert told == [(1, 0, 0), (5, 0, 1), (5, 0, 1), (None, 3, 0)]
         stay = drop_leaky(docs, items)
-        assert stay.columns == docs.columns and sorted(r.item_id for r in stay.collect()) == ["b", "c", "d", "f"]
+        assert stay.columns == docs.columns and sorted(r.item_id for r in stay.collect()) == ["b", "c", "d", "g"]
     assert find_leaks(docs, items.filter(F.lit(False))).collect() == []
     assert find_leaks(docs.filter(F.lit(False)), items).collect() == []

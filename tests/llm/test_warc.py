@@ -44,3 +44,16 @@ def test_whole_table_and_empty_table(spark, sf0001, tmp_path):
     assert archive_pages(spark, sf0001).count() == pages.count()
     write_archive(pages.limit(0), str(tmp_path / "none"))
     assert read_archive(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_pages_that_hold_separators_and_archives(spark, tmp_path):
+    # Most pages hold the start of a separator, and then a whole archive is put into a page of another.
+    odd = "P*M\x18\x10\0\0\0"
+    rows = [(i, "u", f"{odd}{i}{odd}" + "P*M\x18\0\0\0\0" * (i % 3)) for i in range(600)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    write_archive(pages.coalesce(2), str(tmp_path / "a"))
+    assert {r.page_id: bytes(r.payload).decode() for r in read_archive(spark, str(tmp_path / "a")).collect()} == {r[0]: r[2] for r in rows}
+    files = [open(f, "rb").read() for f in glob.glob(str(tmp_path / "a" / "part-*"))]
+    held = [(i, "u", data.decode("latin-1")) for i, data in enumerate(files * 20)]
+    write_archive(spark.createDataFrame(held, "page_id long, url string, html string").coalesce(2), str(tmp_path / "b"), smallest=10**9)
+    assert {r.page_id: bytes(r.payload).decode() for r in read_archive(spark, str(tmp_path / "b")).collect()} == {r[0]: r[2] for r in held}
