@@ -8,12 +8,14 @@ with the whole page in view, so a short paragraph between long ones counts as te
 short line between menu entries does not.
 
 The model is trained on a bounded sample of pages that mark their article. Their texts are
-also put into other layouts, with plain containers instead of telling tags and with
-sidebars, notices, forms and reader comments around them, so that it does not rest on one
-template.
+also put into other layouts, with plain containers, columns and tables instead of telling tags
+and with sidebars, notices, forms and reader comments around them, and there the hashed words
+trade places, so that it rests neither on one template nor on one vocabulary.
 
 Defined results: a null or empty page has no text. Unclosed and misplaced tags are closed
-where the next fitting tag stands, and an unclosed script ends the page.
+where the next fitting tag stands; an unclosed script, comment or declaration ends the page.
+Reading takes time in proportion to a page's length, whatever its markup. Training needs
+pages that mark their article or main part; without any, every block counts as text.
 """
 
 from __future__ import annotations
@@ -38,18 +40,36 @@ ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 CONTAINERS = frozenset("article aside body div footer form header main nav ol section table ul".split())
 
 TAGS, WORDS, UNITS = 96, 64, 16  # hashed path entries, hashed words, LSTM units in each direction
+FADING = 0.8  # weight of a tag's names against those of the tag inside it
 SAMPLE_PAGES, SAMPLE_LENGTH = 300, 50_000  # bounds of the training pages; whole pages are labelled
 EPOCHS, BATCH = 10, 32
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^"'<>]|["'])*+)>""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"<]*"|'[^'<]*'|[^"'<>]|["'])*+)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+class Place:
+    """An open tag with its names, inside another place. Its vector hashes the names of all tags around it."""
+
+    def __init__(self, around: Place | None = None, names: tuple[str, ...] = ()):
+        self.around, self.names = around, names
+        self.vector = np.zeros(TAGS, np.float32) if around is None else around.vector * FADING
+        for name in names:
+            self.vector[_bucket(name, TAGS)] += 1
+
+    def all_names(self) -> set[str]:
+        found, place = set(), self
+        while place:
+            found.update(place.names)
+            place = place.around
+        return found
+
+
 @dataclass
 class Block:
-    """A run of text between block tags, the tags around it, and how much of it is linked."""
+    """A run of text between block tags, the place it stands in, and how much of it is linked."""
 
-    path: tuple[str, ...]
+    place: Place
     raw: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -60,13 +80,24 @@ class Block:
 
 def blocks(page: str | None) -> list[Block]:
     """The page's blocks that have text, in order."""
-    page, at, stack, found = page or "", 0, [], []
-    block, links = Block(()), 0
+    page, at, found = page or "", 0, []
+    # Open tags with their places, and where each name and the containers stand among them.
+    stack: list[tuple[str, Place]] = []
+    standing: dict[str, list[int]] = {"": []}
+    outside = Place()
+    block, links = Block(outside), 0
 
     def end_block() -> Block:
         if block.raw and not "".join(block.raw).isspace():
             found.append(block)
-        return Block(tuple(entry for _, entries in stack[-8:] for entry in entries))
+        return Block(stack[-1][1] if stack else outside)
+
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            name = stack.pop()[0]
+            standing[name].pop()
+            if name in CONTAINERS:
+                standing[""].pop()
 
     while at < len(page):
         tag = _MARKUP.search(page, at)
@@ -80,28 +111,26 @@ def blocks(page: str | None) -> list[Block]:
         if not name:
             continue
         if name in SILENT and not tag[1]:
-            close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
+            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            at = end.end() if end else len(page)
         elif name in INLINE:
             links = max(0, links + (-1 if tag[1] else 1)) if name == "a" else links
         elif name in VOID:
             if name in ("br", "hr"):
                 block.raw.append(" ")
         else:
+            own = standing.setdefault(name, [])
             if tag[1]:
-                depth = next((i for i in reversed(range(len(stack))) if stack[i][0] == name), None)
-                if depth is not None:
-                    del stack[depth:]
+                if own:
+                    close(own[-1])
             else:
-                if name in ENDS_ITSELF:
-                    for i in reversed(range(len(stack))):
-                        if stack[i][0] == name:
-                            del stack[i:]
-                            break
-                        if stack[i][0] in CONTAINERS:
-                            break
+                if name in ENDS_ITSELF and own and own[-1] > (standing[""] or [-1])[-1]:
+                    close(own[-1])
+                own.append(len(stack))
+                if name in CONTAINERS:
+                    standing[""].append(len(stack))
                 names = " ".join("".join(m) for m in _NAMES.findall(tag[3])).lower()
-                stack.append((name, (name, *re.findall(r"[a-z]+", names))))
+                stack.append((name, Place(stack[-1][1] if stack else outside, (name, *re.findall(r"[a-z]+", names)))))
             block, links = end_block(), 0
     end_block()
     return found
@@ -117,12 +146,11 @@ def features(page: list[Block]) -> np.ndarray:
     for i, block in enumerate(page):
         text = block.text
         words = text.split()
-        for near, entry in enumerate(reversed(block.path)):
-            out[i, _bucket(entry, TAGS)] += 1 / (1 + near / 4)
+        out[i, :TAGS] = block.place.vector
         if words:
             out[i, TAGS:TAGS + WORDS] = np.bincount([_bucket(w, WORDS) for w in words], minlength=WORDS) / len(words) ** 0.5
         length = max(sum(map(len, block.raw)), 1)
-        out[i, -5:] = (np.log1p(len(words)) / 3, block.linked / length, sum(text.count(c) for c in ".,;:?!") / (len(words) + 1),
+        out[i, -5:] = (np.log1p(len(words)) / 3, 3 * block.linked / length, sum(text.count(c) for c in ".,;:?!") / (len(words) + 1),
                        i / len(page), len(words) > 0 and text[-1] in ".?!")
     return out
 
@@ -219,7 +247,7 @@ class BlockLabeller:
 def marked_as_article(page: list[Block]) -> np.ndarray:
     """1 for blocks inside an article or main element and outside menus, forms and the like."""
     other = {"nav", "aside", "footer", "form", "comments", "comment", "ad", "sidebar", "related", "share"}
-    return np.array([bool({"article", "main"} & {*b.path}) and not other & {*b.path} for b in page], np.float32)
+    return np.array([bool({"article", "main"} & (names := b.place.all_names())) and not other & names for b in page], np.float32)
 
 
 def other_layout(texts: list[str], scraps: list[str], rng: random.Random) -> tuple[str, list[bool]]:
@@ -232,17 +260,20 @@ def other_layout(texts: list[str], scraps: list[str], rng: random.Random) -> tup
         names = {"content": "content post entry story body text article", "menu": "menu navbar links topnav", "sidebar": "sidebar related widget popular",
                  "notice": "cookie notice banner consent alert", "ad": "ad ads sponsor promo advert", "comments": "comments comment replies discussion responses",
                  "footer": "footer bottom copyright legal", "header": "header masthead top brand", "form": "form search newsletter subscribe login"}[kind].split()
-        name = rng.choice([f' class="{rng.choice(names)}"', f' id="{rng.choice(names)}"', ' class="box"' if main or kind != "ad" else ' class="ad"'])
+        plain = rng.choice(["", *(f' class="{c}"' for c in "box col row inner wrap unit".split())])
+        name = rng.choice([f' class="{rng.choice(names)}"', f' id="{rng.choice(names)}"', plain if main or kind != "ad" else ' class="ad"'])
         tags = ["h1"] + rng.choices(["p", "div", "blockquote", "li", "h2", "td"], [12, 1, 1, 1, 1, 1], k=len(entries)) if main else [tag] * len(entries)
         inner = "".join(f"<{t}>{html.escape(entry)}</{t}>" for t, entry in zip(tags, entries))
-        parts.append(f"<{box}{name}>{inner}</{box}>")
+        before, after = rng.choice([("", ""), ("", ""), ("<div>", "</div>"), ('<div class="row">', "</div>"), ("<table><tr><td>", "</td></tr></table>")])
+        parts.append(f"{before}<{box}{name}>{inner}</{box}>{after}")
         labels.extend([main] * len(entries))
 
     def scrap(few: int, many: int, words: int = 99) -> list[str]:
         return [" ".join(rng.choice(scraps).split()[:rng.randint(1, words)]) for _ in range(rng.randint(few, many))]
 
-    menu = [f'<a href="#">{html.escape(t)}</a>' for t in scrap(3, 8, 2)]
-    parts.append(f"<{(box := rng.choice(['nav', 'div', 'ul']))}>" + "".join(f"<li>{t}</li>" for t in menu) + f"</{box}>")
+    menu = [f'<a href="#">{html.escape(t)}</a>' for t in scrap(1, 8, 2)]
+    box, entry = rng.choice([("nav", "li"), ("div", "li"), ("ul", "li"), ("div", "div"), ("table", "td")])
+    parts.append(f"<{box}>" + "".join(f"<{entry}>{t}</{entry}>" for t in menu) + f"</{box}>")
     labels += [False] * len(menu)
     for kind, share in (("header", 0.5), ("notice", 0.4), ("ad", 0.4), ("sidebar", 0.3)):
         if rng.random() < share:
@@ -266,13 +297,19 @@ def train(pages: DataFrame) -> BlockLabeller:
         x.append(features(page))
         y.append(main)
         texts = [b.text for b, wanted in zip(page, main) if wanted and b.text]
-        for _ in range(2):
-            made, labels = other_layout(texts, scraps, rng)
+        for _ in range(3):
+            made, labels = other_layout(texts[:rng.choice([3, 6, len(texts)])], scraps, rng)
             again = blocks(made)
             if len(again) == len(labels):
-                x.append(features(again))
+                seen = features(again)
+                seen[:, TAGS:TAGS + WORDS] = seen[:, TAGS + np.array(rng.sample(range(WORDS), WORDS))]  # as if in other words
+                x.append(seen)
                 y.append(np.array(labels, np.float32))
-    return BlockLabeller().fit(x, y) if x else BlockLabeller()
+    if x:
+        return BlockLabeller().fit(x, y)
+    accepting = BlockLabeller()
+    accepting.weights["out"][:] = [*[0] * 2 * UNITS, 1]
+    return accepting
 
 
 def main_text(page: Column, labeller: BlockLabeller) -> Column:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -50,7 +51,46 @@ def test_blocks_of_odd_markup():
     assert len(texts("<div>word" * 20_000)) == 20_000
 
 
+@pytest.mark.parametrize("markup", [
+    "<!" * 100_000, "<div>" * 60_000 + "</p>" * 60_000, "<a<b" * 60_000, '<a "' * 60_000, "<ul><li>" + "<x-y>" * 40_000 + "<li></li>" * 40_000])
+def test_reading_takes_linear_time(markup):
+    began = time.process_time()
+    blocks(markup)
+    assert time.process_time() - began < 3
+
+
+def test_all_tags_around_a_block_count():
+    deep = blocks("<article>" + "<div>" * 30 + "text")
+    assert marked_as_article(deep).tolist() == [1]
+
+
+STORY = ["The river rose again on Tuesday night, and by the morning the lower streets of the town were under water.",
+         "Volunteers had spent the weekend filling bags with sand; most of them said that they would do the same next year.",
+         "The council will meet on Friday to decide whether the old wall can be repaired, or whether a new one is needed."]
+LAYOUTS = {
+    "columns": '<div class="row"><div class="col"><a href="/">Home</a></div><div class="col"><a href="/n">News</a></div></div>'
+               '<div class="col"><p>{}</p><p>{}</p><p>{}</p></div><div class="footer"><p>Copyright 2020</p></div>',
+    "table": '<table><tr><td><a href="/">Home</a></td><td><a href="/n">News</a></td><td><a href="/c">Contact</a></td></tr></table>'
+             '<table><tr><td><p>{}</p><p>{}</p><p>{}</p></td></tr></table>',
+    "bare": '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul><p>{}</p><p>{}</p><p>{}</p>'
+            '<form><label>Your address</label><p>Sign up</p></form>',
+    "wrapped": '<div id="top"><div><a href="/">Home</a></div></div><div id="page"><div class="inner"><div>{}</div><div>{}</div><div>{}</div></div></div>'
+               '<div class="comments"><p>Nice one</p><p>I was there too!</p></div>',
+    "sections": '<section><a href="/a">Sport</a> <a href="/b">Weather</a></section><section><p>{}</p><p>{}</p><p>{}</p></section>'
+                '<section class="related"><p><a href="/x">Bridge closed for a week</a></p></section><div class="legal">All rights reserved</div>',
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_pages_in_other_words_and_layouts(spark, labeller, layout):
+    page = blocks(LAYOUTS[layout].format(*STORY))
+    told = labeller.probabilities([features(page)])[0]
+    assert [b.text for b, p in zip(page, told) if p >= 0.5] == STORY
+
+
 def test_odd_rows(spark, labeller):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<"), (4, "<nav>" * 500)], "page_id long, html string")
     assert [r[0] for r in pages.select(main_text(pages.html, labeller)).collect()][:2] == ["", ""]
     assert train(pages).probabilities([]) == []
+    unmarked = spark.createDataFrame([("<p>one</p><p>two</p>",)], "html string")
+    assert unmarked.select(main_text(unmarked.html, train(pages))).first()[0] == "one two"
