@@ -21,7 +21,9 @@ comparisons per copy, yet every pair is compared, connected or ruled out, and th
 are exact.
 
 Before texts are fetched for a comparison, a parity bitmap of PARITY_BITS bits per set rules
-out most pairs: two sets differ in at least as many shingles as their bitmaps in bits.
+out most pairs: two sets differ in at least as many shingles as their bitmaps in bits. Larger
+sets fill such a bitmap, so they have a second one with a bit or more per shingle, which is read
+for the pairs that the first leaves.
 
 Defined results: texts without words have an empty set and link with nothing. A text with
 fewer words than a shingle is one shingle. Rows that repeat a doc_id are one document: its
@@ -36,7 +38,7 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from expworks.llm.components import connected_components
@@ -48,7 +50,8 @@ SHINGLE, THRESHOLD = 5, Fraction(4, 5)
 COUNTERS = 1 << 22  # counters for frequent shingles, shared by all shingles with equal leading bits
 SAMPLED = 1 << 10  # one shingle in so many is counted exactly, to learn how long the lists are
 PARITY_BITS = 1024
-SETS = "doc_id long, n_shingles long, set_id long, set_check long, parity array<long>, frequent array<int>, often array<int>, sampled array<long>"
+PAIRS_PER_COPY = 1000  # a text that is compared more often is sent to several tasks
+SETS = "doc_id long, n_shingles long, set_id long, set_check long, parity array<long>, wide array<long>, frequent array<int>, often array<int>, sampled array<long>"
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
@@ -63,32 +66,54 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 counts += np.bincount(every >> np.uint64(42), minlength=COUNTERS)
                 sampled = [s[s % np.uint64(SAMPLED) == 0].view(np.int64) for s in sets]
                 ids = np.array([[mix(s).sum(dtype=np.uint64), (s * (s >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64)] for s in sets], np.uint64)
-                yield _rows(part.column("doc_id"), [len(s) for s in sets], ids.view(np.int64), [parity(s) for s in sets], (None, None), sampled)
+                yield _rows(part.column("doc_id"), [len(s) for s in sets], ids.view(np.int64), [parity(s) for s in sets], [wide_parity(s) for s in sets], (None, None), sampled)
         frequent = np.flatnonzero(counts > 6 + 4 * counts.mean())
-        yield _rows(pa.nulls(1, pa.int64()), [None], np.zeros((1, 2), np.int64), None, ([frequent], [counts[frequent]]), None)
+        yield _rows(pa.nulls(1, pa.int64()), [None], np.zeros((1, 2), np.int64), None, None, ([frequent], [counts[frequent]]), None)
 
-    def _rows(doc_id, sizes, ids, parities, frequent, sampled):
+    def _rows(doc_id, sizes, ids, parities, wide, frequent, sampled):
         lists = [pa.array(x, pa.list_(t)) if x else pa.nulls(len(sizes), pa.list_(t))
-                 for x, t in ((parities, pa.int64()), *((f, pa.int32()) for f in frequent), (sampled, pa.int64()))]
+                 for x, t in ((parities, pa.int64()), (wide, pa.int64()), *((f, pa.int32()) for f in frequent), (sampled, pa.int64()))]
         return pa.RecordBatch.from_arrays([doc_id, pa.array(sizes, pa.int64()), pa.array(ids[:, 0]), pa.array(ids[:, 1]), *lists],
-                                          ["doc_id", "n_shingles", "set_id", "set_check", "parity", "frequent", "often", "sampled"])
+                                          ["doc_id", "n_shingles", "set_id", "set_check", "parity", "wide", "frequent", "often", "sampled"])
 
     return written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, SETS), "shingle-sets")
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls on each of PARITY_BITS bits, as 64-bit words."""
-    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+def parity(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of these bits, as 64-bit words."""
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def wide_parity(shingles: np.ndarray) -> np.ndarray | None:
+    """The bitmap of a set with more than PARITY_BITS shingles: as many bits, rounded up to a power of two."""
+    return parity(shingles, 1 << (len(shingles) - 1).bit_length()) if len(shingles) > PARITY_BITS else None
+
+
+def differing_bits(a: Column, b: Column) -> Column:
+    """In how many bits two wide bitmaps differ; null where a set has none.
+
+    Half a bitmap laid over the other half is the bitmap of half the width, so sets on both
+    sides of a power of two can be compared.
+    """
+    def folded(wide: Column, other: Column) -> Column:
+        half = (F.size(wide) / 2).cast("int")
+        halves = F.zip_with(F.slice(wide, 1, half), F.slice(wide, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(wide) > F.size(other), halves).otherwise(wide)
+
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
+
+
 def _may_be_similar(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs(a, b) of sets whose bitmaps and sizes do not rule the threshold out."""
     a, b = (groups.select(F.col("set_id").alias(k), F.col("parity").alias(f"{k}_parity"), F.col("size").alias(f"{k}_size")) for k in "ab")
     differ = sum(F.bit_count(F.get("a_parity", F.lit(i)).bitwiseXOR(F.get("b_parity", F.lit(i)))) for i in range(PARITY_BITS // 64))
     top, bottom = threshold.numerator, threshold.denominator
     allowed = (F.col("a_size") + F.col("b_size")) * (bottom - top)
-    return pairs.join(a, "a").join(b, "b").filter(differ * (bottom + top) <= allowed).select("a", "b").distinct()
+    close = written(pairs.join(a, "a").join(b, "b").filter(differ * (bottom + top) <= allowed).select("a", "b", allowed.alias("allowed")).distinct(), "near-pairs")
+    a, b = (groups.select(F.col("set_id").alias(k), F.col("wide").alias(f"{k}_wide")) for k in "ab")
+    beyond = differing_bits(F.col("a_wide"), F.col("b_wide")) * (bottom + top) > F.col("allowed")
+    return close.join(a, "a").join(b, "b").filter(~F.coalesce(beyond, F.lit(False))).select("a", "b").distinct()
 
 
 def least_shared(size: int, threshold: Fraction) -> int:
@@ -199,7 +224,12 @@ def _with_texts(pairs: DataFrame, docs: DataFrame, groups: DataFrame) -> DataFra
     nodes = written(groups.join(involved, "set_id").select("set_id", "node"), "compared-sets")
     texts = written(docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node"), "set-texts")
     a, b = (texts.select(F.col("set_id").alias(k), F.col("node").alias(f"{k}_node"), F.col("text").alias(f"{k}_text")) for k in "ab")
-    return pairs.join(a, "a").join(b, "b").repartition(pairs.sparkSession.sparkContext.defaultParallelism * 2, "a", "b")
+    # Only ids are dealt anew. A set that meets many others is sent in several copies, so no task gets all its pairs.
+    copies = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / PAIRS_PER_COPY).alias("copies"))
+    b = b.join(copies, "b").select(*b.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"))
+    dealt = pairs.join(copies, "b").select("a", "b", F.pmod(F.xxhash64("a"), "copies").alias("copy"))
+    dealt = dealt.repartition(pairs.sparkSession.sparkContext.defaultParallelism * 2, "a", "b")
+    return dealt.join(a, "a").join(b, ["b", "copy"]).select("a", "b", "a_node", "a_text", "b_node", "b_text")
 
 
 def _is_link(shared: int, x: int, y: int, threshold: Fraction) -> bool:
@@ -258,7 +288,7 @@ def _compare_with_center(led: DataFrame, docs: DataFrame, groups: DataFrame, thr
                                                      ["a", "b", "key", "set_id", "size", "leader", "below", "sizes"])
 
     told = "a long, b long, key long, set_id long, size int, leader long, below int, sizes array<int>"
-    return written(_with_texts(led, docs, groups).mapInArrow(compare, told), "led-sets")
+    return written(_with_texts(written(led, "led-pairs"), docs, groups).mapInArrow(compare, told), "led-sets")
 
 
 def _pairs_by_size(told: DataFrame) -> DataFrame:
@@ -308,7 +338,7 @@ def similar_components(docs: DataFrame, threshold: Fraction = THRESHOLD) -> Data
     boundary = choose_boundary(posted_list_length(described), threshold)
 
     groups = described.filter("n_shingles > 0 and doc_id is not null").groupBy("set_id", "set_check").agg(
-        F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("size"), F.any_value("parity").alias("parity"))
+        F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("size"), F.any_value("parity").alias("parity"), F.any_value("wide").alias("wide"))
     groups = written(groups, "equal-sets")
     posted = _posted_keys(docs, frequent, boundary, threshold).repartition("key").sortWithinPartitions("key", "size", "set_id")
     met = written(posted.mapInArrow(_compare_with_leader(threshold), "key long, set_id long, size int, leader long"), "lists")

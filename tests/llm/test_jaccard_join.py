@@ -4,10 +4,11 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from expworks.llm.jaccard_join import keep_one_of_each, similar_components
+from expworks.llm.jaccard_join import THRESHOLD, _may_be_similar, keep_one_of_each, parity, similar_components, wide_parity
 
 
 def shingles(text):
@@ -82,3 +83,12 @@ def test_one_document_of_each_component_stays(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string").filter(F.lit(False))
     assert similar_components(docs, Fraction(1, 2)).collect() == []
+
+
+def test_bitmaps_tell_long_texts_apart_and_keep_similar_ones(spark):
+    values = np.random.default_rng(7).integers(0, 2**63, 12000, dtype=np.uint64)
+    sets = [values[:4000], values[300:4300], values[3000:7000], values[:4500], values[7000:11500]]  # two widths of bitmap
+    rows = [(i, len(s), parity(s).tolist(), wide_parity(s).tolist()) for i, s in enumerate(sets)]
+    groups = spark.createDataFrame(rows, "set_id long, size int, parity array<long>, wide array<long>")
+    pairs = groups.select(F.col("set_id").alias("a")).join(groups.select(F.col("set_id").alias("b")), F.col("a") < F.col("b"))
+    assert {tuple(r) for r in _may_be_similar(pairs, groups, THRESHOLD).collect()} == {(0, 1), (0, 3), (1, 3)}
