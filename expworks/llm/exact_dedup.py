@@ -71,10 +71,16 @@ def exact_copies(docs: DataFrame, chunk_hash: Callable[[Column], Column] = F.xxh
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of docs that stay, with all their columns."""
-    kept = exact_copies(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    keyed = docs.withColumn("_text", F.sha2(single_spaced(F.col("text")), 256))
-    stay = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_sha")), "left_semi")
-    return stay.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    # One key for the join and for repeated rows, so that the texts are shuffled once.
+    kept = exact_copies(docs).filter("kept").select(_row_key(F.col("text_sha256")).alias("_key"))
+    keyed = docs.withColumn("_key", _row_key(F.sha2(single_spaced(F.col("text")), 256)))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+
+def _row_key(text_sha256: Column) -> Column:
+    """doc_id and text in one binary value; a null doc_id leaves the text's digest alone."""
+    doc_id = F.coalesce(F.concat(F.lit(":"), F.col("doc_id").cast("string")), F.lit(""))
+    return F.concat(F.unhex(text_sha256), doc_id.cast("binary"))
 
 
 def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
