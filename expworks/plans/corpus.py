@@ -44,19 +44,19 @@ def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact documents and estimated distinct words per size band ('short' <= 8 words) and overall."""
-    pairs = load(spark, data_dir, "word_triples").select("doc_id", "word_id").distinct()
-    bands = pairs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("w")).select(
-        "doc_id", F.when(F.col("w") <= 8, F.lit("short")).otherwise(F.lit("long")).alias("band"))
-    per_band = pairs.join(bands, "doc_id").groupBy("band").agg(
-        F.countDistinct("doc_id").alias("n_docs"),
-        F.approx_count_distinct("word_id", rsd).alias("approx_words"),
-    )
-    overall = pairs.agg(
-        F.countDistinct("doc_id").alias("n_docs"), F.approx_count_distinct("word_id", rsd).alias("approx_words")
-    ).select(F.lit("all").alias("band"), "n_docs", "approx_words")
-    return per_band.unionByName(overall).select("band", F.col("n_docs").cast("bigint"),
-                                                F.col("approx_words").cast("bigint"))
+    """Exact documents and estimated distinct words per size band ('short' <= 8 words) and overall.
+
+    The triples are shuffled once, by document. What is left for the estimates is one row per
+    band and word with the number of documents listed under it, each under one of its words.
+    """
+    docs = load(spark, data_dir, "word_triples").groupBy("doc_id").agg(F.collect_set(F.struct("word_id")).alias("words"))
+    band = F.when(F.col("doc_id").isNotNull(), F.when(F.size("words") <= 8, "short").otherwise("long"))
+    words = docs.select(band.alias("band"), F.posexplode("words").alias("at", "word")).groupBy("band", "word.word_id").agg(
+        F.count(F.when(F.col("at") == 0, F.col("band"))).alias("n_docs"))
+    sizes = [F.coalesce(F.sum("n_docs"), F.lit(0)).alias("n_docs"), F.approx_count_distinct("word_id", rsd).alias("approx_words")]
+    overall = words.agg(*sizes).select(F.lit("all").alias("band"), "n_docs", "approx_words")
+    # Triples without a document have no band and count no documents. Filtering by n_docs lets both parts share one shuffle.
+    return words.groupBy("band").agg(*sizes).filter("n_docs > 0").unionByName(overall)
 
 
 def frequent_word_sets(spark: SparkSession, data_dir: str, min_support: float = 0.02) -> DataFrame:

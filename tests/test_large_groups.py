@@ -11,7 +11,7 @@ from expworks.operators import evaluate
 from expworks.operators.features import CategoryCountCheck
 from expworks.operators.learners import FeatureCompactor
 from expworks.operators.similarity import near_duplicate_pairs, pairs_across_groups
-from expworks.plans import experiments, learners
+from expworks.plans import corpus, experiments, learners
 from expworks.plans.specs import build_experiment, validate_document
 
 
@@ -81,3 +81,12 @@ def test_a_component_as_a_parameter():
     assert validate_document(json.dumps(good)) == []
     assert build_experiment(good, None, "out").estimators[0].getClassifier().getMaxIter() == 3
     assert validate_document(json.dumps(document("org.apache.spark.ml.classification.Deep"))) == ["unknown_class"]
+
+
+def test_distinct_words_are_estimated_without_a_sketch_for_every_document(spark, tmp_path):
+    rows = [(1, w, 1) for w in range(1, 6)] + [(2, w, 1) for w in range(3, 30)] + [(3, 1, 2), (3, 1, 2), (None, 77, 1)]
+    spark.createDataFrame(rows, "doc_id long, word_id int, cnt int").write.parquet(str(tmp_path / "word_triples.parquet"))
+    got = corpus.approx_distinct_words(spark, str(tmp_path))
+    assert {tuple(r) for r in got.collect()} == {("short", 2, 5), ("long", 1, 27), ("all", 3, 30)}
+    sketches = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "approx_count_distinct" in line]
+    assert len(sketches) == 2 and not any("doc_id" in line for line in sketches)
