@@ -1,4 +1,4 @@
-"""Vector construction from index/value arrays (Arrow-batched, no dense expansion)."""
+"""Vector construction from index/value arrays (no dense expansion)."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ def sparse_vector(size: int, indices: Column, values: Column, one_based: bool =
     """A sparse vector of a fixed size from parallel index and value arrays.
 
     Indices must be strictly increasing. With one_based, index i lands at position
-    i - 1. Vectors are built in Arrow batches and never expanded to dense form.
+    i - 1. Vectors are never expanded to dense form, and they are built a hundred rows at a
+    time: an Arrow batch of 10,000 rows would hold all their entries as Python objects.
     """
     shift = 1 if one_based else 0
 
@@ -22,7 +23,7 @@ def sparse_vector(size: int, indices: Column, values: Column, one_based: bool =
             return None
         return Vectors.sparse(size, [int(i) - shift for i in idx], [float(v) for v in val])
 
-    return F.udf(build, VectorUDT(), useArrow=True)(indices, values)
+    return F.udf(build, VectorUDT(), useArrow=False)(indices, values)
 
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from expworks.operators import evaluate
 from expworks.operators.features import CategoryCountCheck
-from expworks.operators.learners import FeatureCompactor
+from expworks.operators.learners import FeatureCompactor, url_examples
 from expworks.operators.similarity import near_duplicate_pairs, pairs_across_groups
 from expworks.plans import corpus, experiments, learners
 from expworks.plans.specs import build_experiment, validate_document
@@ -90,3 +90,14 @@ def test_distinct_words_are_estimated_without_a_sketch_for_every_document(spark,
     assert {tuple(r) for r in got.collect()} == {("short", 2, 5), ("long", 1, 27), ("all", 3, 30)}
     sketches = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "approx_count_distinct" in line]
     assert len(sketches) == 2 and not any("doc_id" in line for line in sketches)
+
+
+def test_sparse_vectors_are_built_in_small_batches(spark):
+    urls = spark.createDataFrame([("u1", 1, [2, 9], [1.0, 0.5]), ("u2", -1, [9], [2.0])],
+                                 "url_id string, label int, feat_idx array<int>, feat_val array<double>")
+    compact = FeatureCompactor().fit(urls).transform(urls).select("url_id", "compact")
+    whole = url_examples(urls).select("url_id", "features")
+    assert {r.url_id: r.compact.toArray().tolist() for r in compact.collect()} == {"u1": [1.0, 0.5], "u2": [0.0, 2.0]}
+    assert {r.url_id: r.features.indices.tolist() for r in whole.collect()} == {"u1": [1, 8], "u2": [8]}
+    for vectors in (compact, whole):  # an Arrow batch would hold up to 10,000 rows as Python objects
+        assert "ArrowEvalPython" not in vectors._jdf.queryExecution().executedPlan().toString()
