@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
 
@@ -40,6 +41,21 @@ def test_report_rows(spark, toy):
     assert v["resultsFirstRowSize"] == len(res.results.columns)
 
 
+def test_only_what_is_read_is_cached_and_one_table_only_once(spark, toy, monkeypatch):
+    cached, persist = [], type(toy).persist
+    monkeypatch.setattr(type(toy), "persist", lambda df, *level: cached.append(df.columns) or persist(df, *level))
+    res = run_experiment(spark, _exp(
+        toy, splitter=None, preprocessors=[StandardScaler(inputCol="features", outputCol="scaled")],
+        estimators=[KMeans(k=2, featuresCol="scaled", seed=1)], evaluators={"silhouette": ClusteringEvaluator(featuresCol="scaled")}))
+    assert cached == [["scaled"], ["scaled", "prediction"]]
+    assert res.results.columns == ["k", "x", "label", "features", "scaled", "prediction"]
+    assert res.values["trainCount"] == res.values["testCount"] == 400 and res.values["resultsFirstRowSize"] == 6
+
+    cached.clear()
+    run_experiment(spark, _exp(toy, evaluators={"rows": lambda results: float(results.select("k").count())}))
+    assert cached[0] == cached[1] == ["k", "x", "label", "features"]
+
+
 def test_reserved_and_three_way_split_fail(spark, toy):
     with pytest.raises(ValueError):
         run_experiment(spark, _exp(toy, evaluators={"fitTime": MulticlassClassificationEvaluator()}))
