@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, BisectingKMeans, KMeans
+import numpy as np
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from expworks.operators.corpus import clean_triples, document_arrays, document_vectors, document_word_sets
+from expworks.operators.topics import learn_topics
 from expworks.plans.workflow import Experiment, run_experiment
 from expworks.session import work_root
 from expworks.sources.tables import VOCABULARY_SIZE, load
@@ -73,21 +75,15 @@ def frequent_word_sets(spark: SparkSession, data_dir: str, min_support: float =
 
 def lda_topics(spark: SparkSession, data_dir: str, k: int = 8, top: int = 10) -> DataFrame:
     """Top words of k LDA topics learned from the document count vectors."""
-    work_root(spark)
-    docs = document_vectors(load(spark, data_dir, "word_triples"), VOCABULARY_SIZE).persist()
+    docs = document_arrays(load(spark, data_dir, "word_triples")).persist()
     try:
-        model = LDA(k=k, maxIter=20, seed=SEED, subsamplingRate=1.0, featuresCol="features", checkpointInterval=10).fit(docs)
+        topics = learn_topics(docs, VOCABULARY_SIZE, k, steps=20, seed=SEED)
     finally:
         docs.unpersist()
-    topics = model.describeTopics(top).select(
-        F.col("topic").cast("int").alias("topic"),
-        F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"),
-    )
+    rows = [(t, rank, int(w) + 1, float(weights[w])) for t, weights in enumerate(topics)
+            for rank, w in enumerate(np.argsort(-weights, kind="stable")[:top], 1)]
+    top_words = spark.createDataFrame(rows, "topic int, rank int, word_id int, weight double")
     vocab = load(spark, data_dir, "vocabulary")
-    top_words = topics.select(
-        "topic", (F.col("pos") + 1).cast("int").alias("rank"),
-        (F.col("tw.termIndices") + 1).cast("int").alias("word_id"), F.col("tw.termWeights").alias("weight"),
-    )
     # k x top rows, bounded by the parameters, so this side is the one broadcast.
     return vocab.join(F.broadcast(top_words), "word_id").select("topic", "rank", "word", "weight")
 
