@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_by_worker(key: Any, make: Callable[[], Any]) -> Any:
+    """What make() gives, kept by this Python worker for its later tasks until another key is asked for.
+
+    Each task gets the library's functions by value, with module variables of its own. What is
+    kept there is made anew by every task, while the last task's still takes up memory.
+    """
+    kept = vars(sys).setdefault("_kept_by_worker", {})
+    if key not in kept:
+        kept.clear()
+        kept[key] = make()
+    return kept[key]
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays as it is."""
     return F.translate(text, _UPPER, _UPPER.lower())

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from expworks.llm.tables import written
+from expworks.llm.tables import kept_by_worker, written
 from expworks.llm.word_hashes import mix, slices
 from expworks.session import fresh_dir
 from expworks.sources.tables import load
@@ -41,6 +41,7 @@ from expworks.sources.tables import load
 VOCABULARY_FILE, END_ID = "word_bpe_49k.json", 2
 SHARD_BYTES = 64 << 20
 REMEMBERED, SHORT = 500_000, 64  # words that a worker keeps the ids of, and their greatest length
+SEPARATOR, TOGETHER = "\x01", 512  # words are encoded so many at a time, with this word between them
 MAGIC = b"TOKENS01"
 HEADER = ("shard", "tokens", "documents", "without_key", "keys", "levels", "id_bytes")
 ROOM = 2  # bits of a hash level for each key that reaches it
@@ -92,7 +93,7 @@ def pack_shard(number: int, doc_ids: np.ndarray, without_key: int, payload: np.n
     starts = np.concatenate([[0], np.cumsum(lengths)])
     sizes = np.array([len(level) for level in index.levels], np.int64)
     header = [number, len(payload), len(doc_ids), without_key, len(keys), len(sizes), payload.itemsize]
-    return b"".join([MAGIC, np.array(header, np.int64).tobytes(), payload.tobytes(), starts.astype(np.int64).tobytes(), doc_ids.tobytes(),
+    return b"".join([MAGIC, np.array(header, np.int64).tobytes(), memoryview(payload), starts.astype(np.int64).tobytes(), doc_ids.tobytes(),
                      sizes.tobytes(), *(np.packbits(level).tobytes() for level in index.levels),
                      fingerprints(keys)[by_slot].tobytes(), (record + without_key)[by_slot].astype(np.uint32).tobytes()])
 
@@ -134,14 +135,12 @@ class Shard:
         return np.concatenate([np.zeros(0, np.int64), *map(np.arange, first, end)])
 
 
-_LOADED: dict[str, tuple] = {}  # this worker's last vocabulary and the words it knows; they outlive a task
-
-
 class Tokenizer:
     """Encodes texts inside a worker; the vocabulary is loaded on first use.
 
     White space separates tokens and is dropped, so the ids of a text are those of its words in turn.
-    Each different word of a slice is looked up once, and short ones are remembered.
+    Each different word of a slice is looked up once, and short ones are remembered: when half of
+    the room is full, words that were not seen since it was last full are forgotten.
     """
 
     def __init__(self, vocabulary: str, end_id: int):
@@ -151,21 +150,37 @@ class Tokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         import tokenizers
 
-        if self.vocabulary not in _LOADED:
-            _LOADED.clear()
-            _LOADED[self.vocabulary] = tokenizers.Tokenizer.from_str(self.vocabulary), {}
-        self.loaded, self.known = _LOADED[self.vocabulary]
+        self.loaded, self.known = kept_by_worker(
+            ("token files", self.vocabulary), lambda: (tokenizers.Tokenizer.from_str(self.vocabulary), [{}, {}]))
         self.loaded.encode_special_tokens = True
+        separator = self.loaded.encode(SEPARATOR, add_special_tokens=False).ids
+        self.separator = separator[0] if len(separator) == 1 else -1
         self.kind = np.dtype(np.uint16 if max(self.loaded.get_vocab_size(), self.end_id + 1) <= 1 << 16 else np.uint32)
 
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word; a call of its own for each would take twice the time."""
+        for start in range(0, len(words), TOGETHER):
+            some = words[start:start + TOGETHER]
+            joined, = self.loaded.encode_batch_fast([f" {SEPARATOR} ".join(some)], add_special_tokens=False)
+            ids = np.array(joined.ids, self.kind)
+            ends = np.flatnonzero(ids == self.separator)
+            if len(ends) == len(some) - 1:
+                data, ends = ids.tobytes(), ends * ids.itemsize
+                yield from (data[i:j] for i, j in zip([0, *(ends + ids.itemsize).tolist()], [*ends.tolist(), len(data)]))
+            else:  # a word holds the separator
+                yield from (np.array(e.ids, self.kind).tobytes() for e in self.loaded.encode_batch_fast(some, add_special_tokens=False))
+
     def _ids(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.known]
-        found = dict(zip(new, (np.array(e.ids, self.kind).tobytes() for e in self.loaded.encode_batch_fast(new, add_special_tokens=False))))
-        ids = [self.known.get(w) or found.get(w, b"") for w in words]
-        if len(self.known) + len(found) > REMEMBERED:
-            self.known.clear()
-        self.known.update((w, i) for w, i in found.items() if len(w) <= SHORT)
-        return ids
+        recent, older = self.known
+        ids = [recent.get(w) for w in words]
+        missing = [w for w, i in zip(words, ids) if i is None]
+        found = {w: older[w] for w in missing if w in older}
+        new = [w for w in missing if w not in found]
+        found.update(zip(new, self._encode(new)))
+        if len(recent) + len(found) > REMEMBERED // 2:
+            self.known[:] = {}, recent
+        self.known[0].update((w, i) for w, i in found.items() if len(w) <= SHORT)
+        return [found[w] if i is None else i for w, i in zip(words, ids)]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text with the end id, and how many each text has."""
@@ -193,9 +208,14 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
         number, size = TaskContext.get().partitionId() << 32, 0
 
         def packed() -> pa.RecordBatch:
-            doc_ids, null, payload, lengths = zip(*held)
-            shard = pack_shard(number, np.concatenate(doc_ids), sum(null), np.concatenate(payload), np.concatenate(lengths))
-            return pa.RecordBatch.from_arrays([pa.array([shard], pa.binary())], ["shard"])
+            # At most two copies of the ids are in memory at a time, and Arrow takes the shard's bytes as they are.
+            doc_ids, null, payload, lengths = (list(column) for column in zip(*held))
+            held.clear()
+            ids = np.concatenate(payload)
+            payload.clear()
+            shard = pack_shard(number, np.concatenate(doc_ids), sum(null), ids, np.concatenate(lengths))
+            ends = pa.py_buffer(np.array([0, len(shard)], np.int32))
+            return pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), 1, [None, ends, pa.py_buffer(shard)])], ["shard"])
 
         for batch in batches:
             for part in slices(batch):
@@ -204,7 +224,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
                 size += held[-1][2].nbytes
                 if size >= shard_bytes:
                     yield packed()
-                    held, number, size = [], number + 1, 0
+                    number, size = number + 1, 0
         if held:
             yield packed()
 

@@ -1,12 +1,21 @@
 """Token files: round trip, keyed access and the perfect hash."""
 
+import os
+import sys
+import tracemalloc
+import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from expworks.llm.token_files import END_ID, PerfectHash, document_token_files, read_token_files, read_vocabulary, write_token_files
+from expworks.llm.tables import kept_by_worker
+from expworks.llm.token_files import (
+    END_ID, PerfectHash, Shard, Tokenizer, document_token_files, pack_shard, read_token_files, read_vocabulary, write_token_files,
+)
 from expworks.session import fresh_dir
 from expworks.sources.tables import load
 
@@ -58,3 +67,35 @@ def test_an_empty_table(spark):
     path = fresh_dir(spark, "token-test")
     write_token_files(docs, read_vocabulary(), path)
     assert read_token_files(spark, path).agg(F.count("*")).first()[0] == 0
+
+
+def test_a_worker_keeps_its_vocabulary_between_tasks(spark):
+    def told(batches):
+        for _ in batches:
+            made = kept_by_worker("vocabulary of this test", lambda: uuid.uuid4().hex)
+            yield pa.RecordBatch.from_pydict({"worker": [os.getpid()], "made": [made]})
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    try:
+        seen = [r for _ in range(6) for r in spark.range(0, 4, 1, 4).mapInArrow(told, "worker long, made string").collect()]
+    finally:
+        cloudpickle.unregister_pickle_by_value(sys.modules[__name__])
+    assert len({r.worker for r in seen}) == len({r.made for r in seen}) < len(seen)
+
+
+def test_a_shard_is_packed_without_spare_copies_of_its_ids():
+    payload = np.zeros(8 << 20, np.uint16)
+    tracemalloc.start()
+    try:
+        shard = pack_shard(0, np.arange(4), 0, payload, np.full(4, 2 << 20))
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * payload.nbytes
+    finally:
+        tracemalloc.stop()
+    assert Shard(shard).ids(3).tolist() == [0] * (2 << 20)
+
+
+def test_words_with_the_separator_are_encoded_like_others(plain):
+    words = ["one", "\x01", "two\x01three", "", "Four,"]
+    found = Tokenizer(read_vocabulary(), END_ID)(pa.array([" ".join(words), None, "\x01", "five"]))
+    texts = [plain(t) for t in (" ".join(words), None, "\x01", "five")]
+    assert found[0].tolist() == sum(texts, []) and found[1].tolist() == [len(t) for t in texts]
