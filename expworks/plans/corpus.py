@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from expworks.operators.corpus import clean_triples, document_arrays, document_vectors, document_word_sets
 from expworks.operators.topics import learn_topics
 from expworks.plans.workflow import Experiment, run_experiment
-from expworks.session import work_root
+from expworks.session import fresh_dir
 from expworks.sources.tables import VOCABULARY_SIZE, load
 
 SEED = 42
@@ -90,13 +90,13 @@ def lda_topics(spark: SparkSession, data_dir: str, k: int = 8, top: int = 10) ->
 
 def bisecting_kmeans_documents(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Leaf cluster of every document from repeated two-way k-means splits."""
-    work_root(spark)
-    docs = document_vectors(load(spark, data_dir, "word_triples"), VOCABULARY_SIZE).persist()
-    try:
-        model = BisectingKMeans(k=k, maxIter=20, seed=SEED, minDivisibleClusterSize=1.0).fit(docs)
-        return model.transform(docs).select("doc_id", F.col("prediction").cast("int").alias("cluster")).checkpoint()
-    finally:
-        docs.unpersist()
+    # Over a table that isn't cached, the learner caches the vectors themselves; from a cached one it would
+    # decode them anew in each of its many passes. It reads twice and counts on the same order, so from files.
+    path = fresh_dir(spark, "document-vectors")
+    document_vectors(load(spark, data_dir, "word_triples"), VOCABULARY_SIZE).write.parquet(path)
+    docs = spark.read.parquet(path)
+    model = BisectingKMeans(k=k, maxIter=20, seed=SEED, minDivisibleClusterSize=1.0).fit(docs)
+    return model.transform(docs).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
 
 
 def bag_of_words_kmeans_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

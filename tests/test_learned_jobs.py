@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.sql import functions as F
 
 from expworks.functions.keyed import key_unit
+from expworks.plans import corpus
 from expworks.plans.experiments import seizure_spectrum_experiment
 from expworks.plans.recommend import DrugRecommender, recommend_drugs_by_condition
 from expworks.plans.reviews import expected_useful_counts, reviews_more_useful_than_expected
@@ -96,3 +98,19 @@ def test_leaked_rows_equal_brute_force(spark):
     leaked, answered = sum(m is not None for _, m in test), sum(m == {y} for y, m in test)
     assert tuple(leakage(table, "id", "y", ["a", "b"]).first()) == (len(test), leaked, answered, leaked / len(test))
     assert tuple(leakage(table.limit(0), "id", "y", ["a", "b"]).first()) == (0, 0, 0, None)
+
+
+def test_document_clusters_are_learned_from_vectors_cached_by_the_learner(spark, tmp_path, monkeypatch):
+    triples = [(d, 1 + w + 50 * (d % 2), 1) for d in range(20) for w in range(5)]
+    spark.createDataFrame(triples, "doc_id bigint, word_id int, cnt int").write.parquet(str(tmp_path / "word_triples.parquet"))
+    cached, fit = [], BisectingKMeans.fit
+
+    def watched(learner, docs):
+        cached.append(docs.storageLevel.useMemory or docs.storageLevel.useDisk)
+        return fit(learner, docs)
+
+    monkeypatch.setattr(BisectingKMeans, "fit", watched)
+    found = {r.doc_id: r.cluster for r in corpus.bisecting_kmeans_documents(spark, str(tmp_path), k=2).collect()}
+    assert cached == [False]  # over a cached table the learner would decode every vector in each pass
+    assert len(found) == 20 and found[0] != found[1]
+    assert all(found[d] == found[d % 2] for d in found)
